@@ -13,8 +13,8 @@ from actigrid.functions.text import collapse_spaces
 
 # Relative time text: S, M:S or H:M:S whole-number fields, optional fraction after '.', ',' or ';'.
 OFFSET_PATTERN = r"^[0-9]+(:[0-9]+){0,2}([.,;][0-9]+)?$"
-# Clock text: hours, minutes, optional seconds, optional AM/PM marker.
-CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?( ?([AP]M))?$"
+# Clock text: hours, minutes, optional seconds, optional AM/PM marker after one space.
+CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?( ([AP]M))?$"
 
 
 def _col(c) -> Column:
@@ -27,15 +27,17 @@ def parse_offset(c) -> Column:
     '7;25' -> 7.25, '02:03,5' -> 123.5, '1:02:03.5' -> 3723.5. Hours are unbounded.
     """
     t = F.trim(_col(c))
+    ok = t.rlike(OFFSET_PATTERN)
     whole = F.regexp_extract(t, r"^([0-9:]+)", 1)
     frac = F.regexp_extract(t, r"[.,;]([0-9]+)$", 1)
     base60 = F.aggregate(
         F.split(whole, ":"),
-        F.lit(0.0).cast("double"),
-        lambda acc, x: acc * 60 + x.cast("double"),
+        F.lit(0).cast("decimal(38,0)"),
+        lambda acc, x: (acc * 60 + x.try_cast("decimal(38,0)")).cast("decimal(38,0)"),
     )
-    fraction = F.when(frac != "", F.concat(F.lit("0."), frac).cast("double")).otherwise(F.lit(0.0))
-    return F.when(t.rlike(OFFSET_PATTERN), base60 + fraction).cast("double")
+    # Whole seconds and fraction are joined as decimal text so the double is correctly rounded.
+    text = F.concat(base60.cast("string"), F.lit("."), F.when(frac != "", frac).otherwise(F.lit("0")))
+    return F.when(ok, text.cast("double"))
 
 
 def parse_clock_seconds(c) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from actigrid.functions import parse_clock_seconds
+from actigrid.functions import add_seconds, parse_clock_seconds
 
 KEYS = ["id", "do"]
 
@@ -43,25 +43,20 @@ def normalize_session_log(log: DataFrame) -> DataFrame:
     """One row per (id, do): start_ts, stop_ts, entries and conflict.
 
     ``conflict`` is true when the session's rows give more than one distinct
-    (start_ts, stop_ts); both instants are then NULL.
+    (start_ts, stop_ts); both instants are then NULL. One aggregation: the least and
+    greatest (start, stop) pair differ exactly when there is more than one.
     """
-    inst = session_instants(log)
-    per_value = inst.groupBy(*KEYS, "start_ts", "stop_ts").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_value.groupBy(*KEYS)
-        .agg(
-            F.sum("_n").cast("bigint").alias("entries"),
-            F.count(F.lit(1)).alias("_distinct"),
-            F.first("start_ts").alias("_start"),
-            F.first("stop_ts").alias("_stop"),
-        )
-        .select(
-            *KEYS,
-            F.when(F.col("_distinct") == 1, F.col("_start")).alias("start_ts"),
-            F.when(F.col("_distinct") == 1, F.col("_stop")).alias("stop_ts"),
-            "entries",
-            (F.col("_distinct") > 1).alias("conflict"),
-        )
+    pair = F.struct(F.col("start_ts").alias("s"), F.col("stop_ts").alias("e"))
+    agg = session_instants(log).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("entries"), F.min(pair).alias("_lo"), F.max(pair).alias("_hi")
+    )
+    conflict = ~F.col("_lo").eqNullSafe(F.col("_hi"))
+    return agg.select(
+        *KEYS,
+        F.when(~conflict, F.col("_lo.s")).alias("start_ts"),
+        F.when(~conflict, F.col("_lo.e")).alias("stop_ts"),
+        F.col("entries").cast("bigint").alias("entries"),
+        conflict.alias("conflict"),
     )
 
 
@@ -70,12 +65,32 @@ def attach_session_start(events: DataFrame, sessions: DataFrame, cols=("start_ts
 
     ``sessions`` must hold one row per key (as :func:`normalize_session_log` gives), so
     the join never multiplies events. ``conflict`` is false for sessions absent from
-    the log. The optimiser broadcasts the session side when its measured size allows.
+    the log. Adaptive execution broadcasts the session side when its measured size is
+    under the broadcast threshold and falls back to a sort-merge join otherwise.
     """
     right = sessions.select(*KEYS, *cols, "conflict")
     return events.join(right, KEYS, "left").withColumn("conflict", F.coalesce(F.col("conflict"), F.lit(False)))
 
 
+def anchor_offsets(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Start events with a non-negative offset, anchored at their session's logged start.
+
+    ``event_ts`` = start_ts + offset_s (to the microsecond); ``date`` its date; ``tenths``
+    the offset in whole tenths of a second. Instants are NULL for sessions that are
+    absent from the log, conflicting or without a start.
+    """
+    ev = events.where(
+        F.col("id").isNotNull() & F.col("do").isNotNull() & F.col("offset_s").isNotNull() & (F.col("offset_s") >= 0)
+    )
+    joined = attach_session_start(ev, sessions)
+    return joined.withColumns(
+        {
+            "event_ts": add_seconds("start_ts", "offset_s"),
+            "tenths": F.floor(F.col("offset_s") * 10 + F.lit(1e-6)).cast("bigint"),
+        }
+    ).withColumn("date", F.to_date("event_ts"))
+
+
 def number_repeat_sessions(log: DataFrame) -> DataFrame:
     """Name repeated log entries of a session by start time: '_a', '_b', '_b1', '_b2', ...
 
