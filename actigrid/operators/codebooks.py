@@ -4,10 +4,10 @@ A codebook row is (label, match, code, roll-ups...). ``match`` is 'prefix' or 'e
 Prefix entries win over exact ones, and among prefixes the longest wins; the matched
 *entry* supplies every roll-up, so one code may carry different roll-ups.
 
-Codebooks are small, fixed vocabularies. They are read once (behind a row limit that
-proves their size) and compiled into a ``CASE`` chain plus a map literal, so a lookup is
-a projection evaluated inside whole-stage code generation: no join and no shuffle,
-however large the event table grows.
+Codebooks are small vocabularies. Their size is proven before use (a bounded fetch
+that refuses more than :data:`MAX_CODEBOOK_ROWS` rows). Exact entries are then joined
+with a broadcast hash join, which keeps the event side's partitioning and never
+shuffles it; the few prefix entries become one short ``CASE`` expression.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest codebook compiled into an expression; beyond this a join would be needed.
+# Largest codebook accepted for a broadcast lookup.
 MAX_CODEBOOK_ROWS = 5000
 
 
@@ -23,6 +23,10 @@ class CodebookTooLarge(ValueError):
     """The codebook exceeds :data:`MAX_CODEBOOK_ROWS`."""
 
 
+def _match_kind() -> Column:
+    return F.lower(F.trim(F.col("match")))
+
+
 def load_codebook(codebook: DataFrame, columns: list[str]) -> list[dict]:
     """Fetch a codebook's rows, refusing one larger than :data:`MAX_CODEBOOK_ROWS`."""
     rows = codebook.select("label", "match", *columns).limit(MAX_CODEBOOK_ROWS + 1).collect()
@@ -31,55 +35,58 @@ def load_codebook(codebook: DataFrame, columns: list[str]) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
-def codebook_lookup(label: Column, entries: list[dict], columns: list[str]) -> Column:
-    """A struct of ``columns`` for the entry matching ``label``; NULL when nothing matches."""
-    struct_type = ", ".join(f"{c} string" for c in columns)
-
-    def value(entry) -> Column:
-        return F.struct(*[F.lit(entry[c]).cast("string").alias(c) for c in columns])
-
+def prefix_lookup(label: Column, entries: list[dict], columns: list[str]) -> Column:
+    """A struct of ``columns`` for the longest prefix entry that ``label`` starts with, else NULL."""
+    struct_type = ", ".join(f"`{c}`: string" for c in columns)
     prefixes = [e for e in entries if (e["match"] or "").strip().lower() == "prefix" and e["label"]]
-    exact = [e for e in entries if (e["match"] or "").strip().lower() == "exact" and e["label"]]
     # Longest prefix first; equal labels are copies, so the first kept is as good as any.
     prefixes.sort(key=lambda e: (-len(e["label"]), e["label"]))
-    null_struct = F.lit(None).cast(f"struct<{struct_type}>")
-    exact_map = {}
-    for e in exact:
-        exact_map.setdefault(e["label"], e)
-    if exact_map:
-        kv = []
-        for k in sorted(exact_map):
-            kv += [F.lit(k), value(exact_map[k])]
-        result = F.try_element_at(F.create_map(*kv), label)
-    else:
-        result = null_struct
     chain = None
     for e in prefixes:
+        value = F.struct(*[F.lit(e[c]).cast("string").alias(c) for c in columns])
         cond = label.startswith(e["label"])
-        chain = F.when(cond, value(e)) if chain is None else chain.when(cond, value(e))
-    if chain is not None:
-        result = chain.otherwise(result)
+        chain = F.when(cond, value) if chain is None else chain.when(cond, value)
+    return chain if chain is not None else F.lit(None).cast(f"struct<{struct_type}>")
+
+
+def codebook_lookup(label: Column, entries: list[dict], columns: list[str]) -> Column:
+    """Expression form of a lookup (prefix entries, then exact ones), for tiny vocabularies."""
+    exact = {}
+    for e in entries:
+        if (e["match"] or "").strip().lower() == "exact" and e["label"]:
+            exact.setdefault(e["label"], e)
+    result = prefix_lookup(label, entries, columns)
+    if exact:
+        kv = []
+        for k in sorted(exact):
+            kv += [F.lit(k), F.struct(*[F.lit(exact[k][c]).cast("string").alias(c) for c in columns])]
+        result = F.coalesce(result, F.try_element_at(F.create_map(*kv), label))
     return F.when(label.isNotNull(), result)
 
 
-def encode(df: DataFrame, label_col: str, codebook: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add columns from the matching codebook entry: ``columns`` maps output name -> codebook column."""
+def encode(
+    df: DataFrame,
+    label_col: str,
+    codebook: DataFrame,
+    columns: dict[str, str],
+    when: Column | None = None,
+) -> DataFrame:
+    """Add columns from the codebook entry matching ``label_col``.
+
+    ``columns`` maps output name -> codebook column. ``when`` restricts the lookup to
+    some rows (others get NULL), e.g. the events of one track.
+    """
     src = list(dict.fromkeys(columns.values()))
     entries = load_codebook(codebook, src)
-    hit = codebook_lookup(F.col(label_col), entries, src)
-    return df.withColumns({out: hit.getField(c) for out, c in columns.items()})
-
-
-def code_lookup_map(codebook: DataFrame, key: str, value: str) -> Column:
-    """A map literal code -> roll-up value, taking the first entry per code (for roll-ups of codes)."""
-    rows = codebook.select(key, value).limit(MAX_CODEBOOK_ROWS + 1).collect()
-    if len(rows) > MAX_CODEBOOK_ROWS:
-        raise CodebookTooLarge(f"codebook has more than {MAX_CODEBOOK_ROWS} rows")
-    m: dict = {}
-    for r in rows:
-        if r[0] is not None:
-            m.setdefault(r[0], r[1])
-    kv = []
-    for k in sorted(m):
-        kv += [F.lit(k), F.lit(m[k]).cast("string")]
-    return F.create_map(*kv) if kv else F.create_map().cast("map<string,string>")
+    hit = "_cb_hit"
+    exact = (
+        codebook.where(_match_kind() == "exact")
+        .select(F.col("label").alias("_cb_label"), F.struct(*[F.col(c).cast("string").alias(c) for c in src]).alias("_cb_exact"))
+        .dropDuplicates(["_cb_label"])
+    )
+    joined = df.join(F.broadcast(exact), df[label_col] == exact["_cb_label"], "left").drop("_cb_label")
+    value = F.coalesce(prefix_lookup(F.col(label_col), entries, src), F.col("_cb_exact"))
+    if when is not None:
+        value = F.when(when, value)
+    joined = joined.withColumn(hit, value).drop("_cb_exact")
+    return joined.withColumns({out: F.col(f"{hit}.{c}") for out, c in columns.items()}).drop(hit)

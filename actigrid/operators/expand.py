@@ -104,16 +104,16 @@ def as_of_runs(
         F.col("_n").isNull() | (F.col("_n") != F.col("start_s"))
     )
     bounded = survivors.withColumn("_stop", F.coalesce(F.lead("start_s").over(w) - 1, F.col("_grid_end")))
-    covered = bounded.select(
-        *keys, F.col("start_s").alias("start"), F.least(F.col("end_s"), F.col("_stop")).alias("end"), *payload
+    covered = F.struct(
+        F.col("start_s").alias("start"), F.least(F.col("end_s"), F.col("_stop")).alias("end"),
+        *[F.col(c).alias(c) for c in payload],
     )
-    expired = bounded.select(
-        *keys,
-        F.greatest(F.col("end_s") + 1, F.col("start_s")).alias("start"),
-        F.col("_stop").alias("end"),
+    expired = F.struct(
+        F.greatest(F.col("end_s") + 1, F.col("start_s")).alias("start"), F.col("_stop").alias("end"),
         *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in payload],
     )
-    return covered.unionByName(expired)
+    out = bounded.select(*keys, F.explode(F.array(covered, expired)).alias("_r")).select(*keys, "_r.*")
+    return out.where(F.col("end") >= F.col("start"))
 
 
 def dominant_per_second(events: DataFrame, keys: list[str], seq: str = "seq") -> DataFrame:
@@ -148,6 +148,27 @@ def latest_per_second(events: DataFrame, keys: list[str], t: str = "offset_s", s
     return events.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
+def one_per_second(events: DataFrame, keys: list[str], t: str = "offset_s", seq: str = "seq", track: str = "track") -> DataFrame:
+    """One event per ``keys`` group (keys include the track and the second): the dominant
+    event for postures (:func:`dominant_per_second`), the latest (largest t, then seq)
+    for other tracks. One window pass serves both rules."""
+    w_all = Window.partitionBy(*keys)
+    w_first = Window.partitionBy(*keys).orderBy(F.col("tenth"), F.col(seq))
+    scored = events.withColumns(
+        {"_mn": F.min("tenth").over(w_all), "_mx": F.max("tenth").over(w_all), "_rank": F.row_number().over(w_first)}
+    )
+    is_posture = F.col(track) == "posture"
+    score = F.when(F.col("_rank") == 1, F.col("_mx") - F.col("_mn")).otherwise(10 - F.col("_mx"))
+    k1 = F.when(is_posture, score.cast("double")).otherwise(F.col(t))
+    k2 = F.when(is_posture, -F.col(seq)).otherwise(F.col(seq))
+    w_best = Window.partitionBy(*keys).orderBy(k1.desc(), k2.desc())
+    return (
+        scored.withColumn("_pick", F.row_number().over(w_best))
+        .where(F.col("_pick") == 1)
+        .drop("_mn", "_mx", "_rank", "_pick")
+    )
+
+
 def until_next_runs(events: DataFrame, keys: list[str], order: str = "sec") -> DataFrame:
     """Runs where each event holds until the next event of its group starts.
 

@@ -72,7 +72,7 @@ def attach_session_start(events: DataFrame, sessions: DataFrame, cols=("start_ts
     return events.join(right, KEYS, "left").withColumn("conflict", F.coalesce(F.col("conflict"), F.lit(False)))
 
 
-def anchor_offsets(events: DataFrame, sessions: DataFrame) -> DataFrame:
+def anchor_offsets(events: DataFrame, sessions: DataFrame, cols=("start_ts",)) -> DataFrame:
     """Start events with a non-negative offset, anchored at their session's logged start.
 
     ``event_ts`` = start_ts + offset_s (to the microsecond); ``date`` its date; ``tenths``
@@ -82,7 +82,7 @@ def anchor_offsets(events: DataFrame, sessions: DataFrame) -> DataFrame:
     ev = events.where(
         F.col("id").isNotNull() & F.col("do").isNotNull() & F.col("offset_s").isNotNull() & (F.col("offset_s") >= 0)
     )
-    joined = attach_session_start(ev, sessions)
+    joined = attach_session_start(ev, sessions, cols)
     return joined.withColumns(
         {
             "event_ts": add_seconds("start_ts", "offset_s"),

@@ -35,25 +35,37 @@ def merge_track_segments(
     names, per track value, the payload columns to carry. The result has keys,
     ``start``, ``end`` and ``<track>_<field>`` columns, NULL where a track has no tick.
     Seconds covered by no track give no segment.
+
+    Every run emits a change point at its start, and a track's last run one more at its
+    end + 1 where the track stops. One pass over the runs, one aggregate per change
+    point and one running window per session: all keyed by the session.
     """
     w_track = Window.partitionBy(*keys, track)
     marked = runs.withColumn("_grid_end", F.max("end").over(w_track))
-    changes = []
-    for tv, cols in fields.items():
-        r = marked.where(F.col(track) == tv)
-        present = F.struct(F.lit(True).alias("present"), *[F.col(c).alias(c) for c in cols])
-        absent = F.struct(F.lit(False).alias("present"), *[F.lit(None).cast(runs.schema[c].dataType).alias(c) for c in cols])
-        others = {o: F.lit(None).cast(f"struct<present:boolean,{_struct_ddl(runs, fc)}>") for o, fc in fields.items() if o != tv}
-        starts = r.select(*keys, F.col("start").alias("tick"), present.alias(tv), *[v.alias(o) for o, v in others.items()])
-        ends = (
-            r.groupBy(*keys).agg(F.max("_grid_end").alias("_e"))
-            .select(*keys, (F.col("_e") + 1).alias("tick"), absent.alias(tv), *[v.alias(o) for o, v in others.items()])
-        )
-        changes += [starts.select(*keys, "tick", *fields), ends.select(*keys, "tick", *fields)]
-    allc = changes[0]
-    for c in changes[1:]:
-        allc = allc.unionByName(c)
-    per_tick = allc.groupBy(*keys, "tick").agg(*[F.max(tv).alias(tv) for tv in fields])
+    change = F.array(
+        F.struct(F.col("start").alias("tick"), F.lit(True).alias("present")),
+        F.when(
+            F.col("end") == F.col("_grid_end"),
+            F.struct((F.col("end") + 1).alias("tick"), F.lit(False).alias("present")),
+        ),
+    )
+    points = marked.select(*keys, track, *{c for cols in fields.values() for c in cols}, F.explode(change).alias("_c")).where(
+        F.col("_c").isNotNull()
+    )
+    per_tick = points.groupBy(*keys, F.col("_c.tick").alias("tick")).agg(
+        *[
+            F.max(
+                F.when(
+                    F.col(track) == tv,
+                    F.struct(
+                        F.col("_c.present").alias("present"),
+                        *[F.when(F.col("_c.present"), F.col(c)).alias(c) for c in cols],
+                    ),
+                )
+            ).alias(tv)
+            for tv, cols in fields.items()
+        ]
+    )
     w = Window.partitionBy(*keys).orderBy("tick")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = per_tick.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrid.functions import add_seconds
-from actigrid.operators.codebooks import load_codebook, codebook_lookup
+from actigrid.operators.codebooks import encode
 from actigrid.operators.events import prepared_events, session_start_events
 from actigrid.operators.expand import carry_forward_runs
 from actigrid.operators.runs import explode_runs
@@ -39,24 +39,15 @@ POSTURE_FIELDS = ["label", "modifier_2", "code", "broad_class", "reporting_class
 def with_codes(events: DataFrame, activity_codebook: DataFrame, posture_codebook: DataFrame) -> DataFrame:
     """Add the matching codebook entry's code and roll-ups, looked up by the event's track.
 
-    Codebooks are bounded vocabularies compiled into expressions, so this is a
-    projection: no join and no shuffle however large the event table is.
+    Codebooks are size-checked and broadcast, so the lookup never shuffles the events.
     """
-    a_entries = load_codebook(activity_codebook, ACTIVITY_ROLLUPS)
-    p_entries = load_codebook(posture_codebook, POSTURE_ROLLUPS)
-    a_hit = codebook_lookup(F.col("label"), a_entries, ACTIVITY_ROLLUPS)
-    p_hit = codebook_lookup(F.col("label"), p_entries, POSTURE_ROLLUPS)
     is_a = F.col("track") == "activity"
     is_p = F.col("track") == "posture"
-    return events.withColumns(
-        {
-            "code": F.when(is_a, a_hit.getField("code")).when(is_p, p_hit.getField("code")),
-            "broad_domain": F.when(is_a, a_hit.getField("broad_domain")),
-            "reporting_domain": F.when(is_a, a_hit.getField("reporting_domain")),
-            "broad_class": F.when(is_p, p_hit.getField("broad_class")),
-            "reporting_class": F.when(is_p, p_hit.getField("reporting_class")),
-        }
-    )
+    ev = encode(events, "label", activity_codebook,
+                {"_a_code": "code", "broad_domain": "broad_domain", "reporting_domain": "reporting_domain"}, when=is_a)
+    ev = encode(ev, "label", posture_codebook,
+                {"_p_code": "code", "broad_class": "broad_class", "reporting_class": "reporting_class"}, when=is_p)
+    return ev.withColumn("code", F.coalesce("_a_code", "_p_code")).drop("_a_code", "_p_code")
 
 
 def _codebooks(spark: SparkSession, root: str):

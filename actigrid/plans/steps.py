@@ -56,15 +56,22 @@ def densify_points(spark: SparkSession, root: str) -> DataFrame:
 
 def tagged_rows(spark: SparkSession, root: str) -> DataFrame:
     """All step-log rows of known sessions with ``is_step``, ``quality`` in force (the latest
-    earlier marker in seq order) and ``offset_s`` from the hundredths text."""
+    earlier marker in seq order), ``offset_s`` from the hundredths text, and two
+    session-wide values: the last marker and the anchor (epoch second of offset 0)."""
     rows = keyed_steps(spark, root).where(F.col("id").isNotNull() & F.col("do").isNotNull())
-    w = Window.partitionBy(*KEYS).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*KEYS).orderBy("seq")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step = _is_step(F.col("behavior"))
+    offset = parse_offset("time_relative_hmsf")
+    origin = F.timestamp_add("MICROSECOND", -F.round(offset * 1_000_000).cast("bigint"), F.col("date_time_absolute"))
+    marker = F.when(~step, _marker(F.col("behavior")))
     return rows.select(
-        *KEYS, "seq", "behavior", "date_time_absolute",
+        *KEYS, "seq", "behavior",
         step.alias("is_step"),
-        F.last(F.when(~step, _marker(F.col("behavior"))), ignorenulls=True).over(w).alias("quality"),
-        parse_offset("time_relative_hmsf").alias("offset_s"),
+        F.last(marker, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("quality"),
+        offset.alias("offset_s"),
+        F.last(marker, ignorenulls=True).over(whole).alias("last_marker"),
+        F.min(F.when(step & offset.isNotNull(), epoch_seconds(origin))).over(whole).alias("anchor_s"),
     )
 
 
@@ -73,67 +80,60 @@ def tag_steps_with_state(spark: SparkSession, root: str) -> DataFrame:
     return tagged_rows(spark, root).where("is_step").select(*KEYS, "seq", "offset_s", "quality")
 
 
-def _step_seconds(spark: SparkSession, root: str) -> DataFrame:
-    """Runs of the per-second step count with the quality in force."""
-    rows = tagged_rows(spark, root)
-    last_marker = (
-        rows.where(~F.col("is_step"))
-        .groupBy(*KEYS)
-        .agg(F.max_by(_marker(F.col("behavior")), F.col("seq")).alias("_last_marker"))
-    )
+def step_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of the per-second step count with the quality in force, and the session anchor.
+
+    Seconds run from 1 (0 when a step falls there) to the last step second. A second's
+    quality is the first step's quality of the next later second with steps; the last
+    step second takes the session's last marker.
+    """
     per_sec = (
-        rows.where(F.col("is_step") & F.col("offset_s").isNotNull())
+        tagged_rows(spark, root)
+        .where(F.col("is_step") & F.col("offset_s").isNotNull())
         .withColumn("_sec", F.floor("offset_s").cast("bigint"))
         .groupBy(*KEYS, "_sec")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min_by("quality", "seq").alias("_q"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"), F.min_by("quality", "seq").alias("_q"),
+            F.first("last_marker").alias("_last_marker"), F.first("anchor_s").alias("anchor_s"),
+        )
     )
     w = Window.partitionBy(*KEYS).orderBy("_sec")
     per_sec = per_sec.withColumns(
-        {
-            "_next_sec": F.lead("_sec").over(w),
-            "_next_q": F.lead("_q").over(w),
-            "_prev_sec": F.lag("_sec").over(w),
-        }
-    ).join(last_marker, KEYS, "left")
-    on_second = per_sec.select(
-        *KEYS, F.col("_sec").alias("start"), F.col("_sec").alias("end"), F.col("_n").alias("steps"),
+        {"_next_sec": F.lead("_sec").over(w), "_next_q": F.lead("_q").over(w), "_prev_sec": F.lag("_sec").over(w)}
+    )
+    on_second = F.struct(
+        F.col("_sec").alias("start"), F.col("_sec").alias("end"), F.col("_n").cast("bigint").alias("steps"),
         F.when(F.col("_next_sec").isNull(), F.col("_last_marker")).otherwise(F.col("_next_q")).alias("quality"),
     )
     # Seconds before a step second take that second's first quality.
-    before = per_sec.select(
-        *KEYS,
-        F.coalesce(F.col("_prev_sec") + 1, F.lit(1)).alias("start"),
-        (F.col("_sec") - 1).alias("end"),
-        F.lit(0).cast("bigint").alias("steps"),
-        F.col("_q").alias("quality"),
+    before = F.struct(
+        F.coalesce(F.col("_prev_sec") + 1, F.lit(1)).cast("bigint").alias("start"),
+        (F.col("_sec") - 1).alias("end"), F.lit(0).cast("bigint").alias("steps"), F.col("_q").alias("quality"),
     )
-    return on_second.unionByName(before)
+    return per_sec.select(*KEYS, "anchor_s", F.explode(F.array(on_second, before)).alias("_r")).select(
+        *KEYS, "anchor_s", "_r.start", "_r.end", "_r.steps", "_r.quality"
+    ).where(F.col("end") >= F.col("start"))
 
 
 def count_steps_per_second(spark: SparkSession, root: str) -> DataFrame:
     """Steps per session second, zero-filled, with the quality in force."""
-    runs = _step_seconds(spark, root)
-    return explode_runs(runs, tick="second").select(*KEYS, "second", F.col("steps").cast("bigint"), "quality")
+    return explode_runs(step_runs(spark, root), tick="second").select(*KEYS, "second", "steps", "quality")
 
 
-def step_anchor(spark: SparkSession, root: str) -> DataFrame:
-    """Per session, the absolute instant of second 0 of its step log, floored to the second."""
-    steps = tagged_rows(spark, root).where(F.col("is_step") & F.col("offset_s").isNotNull())
-    origin = F.timestamp_add(
-        "MICROSECOND", -F.round(F.col("offset_s") * 1_000_000).cast("bigint"), F.col("date_time_absolute")
-    )
-    return steps.groupBy(*KEYS).agg(F.min(epoch_seconds(origin)).alias("anchor_s"))
+def repaired_quality() -> F.Column:
+    """'Non-codeable' seconds with at least one step count as 'Codable'."""
+    return F.when((F.col("quality") == "Non-codeable") & (F.col("steps") >= 1), F.lit("Codable")).otherwise(F.col("quality"))
 
 
-def step_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Per-second step counts on the absolute clock; non-codeable seconds with steps become codable."""
-    counts = count_steps_per_second(spark, root)
-    out = counts.join(step_anchor(spark, root), KEYS, "inner")
-    quality = F.when(
-        (F.col("quality") == "Non-codeable") & (F.col("steps") >= 1), F.lit("Codable")
-    ).otherwise(F.col("quality"))
+def timeline_from_runs(runs: DataFrame) -> DataFrame:
+    """Step timeline rows (absolute clock, repaired quality) from :func:`step_runs`."""
+    out = explode_runs(runs.where(F.col("anchor_s").isNotNull()), tick="second")
     return out.select(
         *KEYS, "second", from_epoch_seconds(F.col("anchor_s") + F.col("second")).alias("ts"),
-        "steps", quality.alias("quality"),
+        "steps", repaired_quality().alias("quality"),
     )
 
+
+def step_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per-second step counts on the absolute clock; non-codeable seconds with steps become codable."""
+    return timeline_from_runs(step_runs(spark, root))

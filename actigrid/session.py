@@ -14,13 +14,21 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Settings for a single-machine session (tests, timing runs); a cluster sets its own.
+LOCAL_CONF = {
+    "spark.driver.memory": "12g",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "actigrid", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume: UTC clock, AQE on."""
     builder = SparkSession.builder.appName(app_name)
+    local = {}
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
+        local = LOCAL_CONF if master.startswith("local") else {}
+    for k, v in {**DEFAULT_CONF, **local, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
