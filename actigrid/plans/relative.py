@@ -54,18 +54,28 @@ def _codebooks(spark: SparkSession, root: str):
     return table(spark, root, "activity_codebook"), table(spark, root, "posture_codebook")
 
 
-def relative_start_events(spark: SparkSession, root: str) -> DataFrame:
-    """Coded start events of known sessions with a non-negative relative offset."""
-    ev = session_start_events(table(spark, root, "behavior_events")).where(
-        F.col("offset_s").isNotNull() & (F.col("offset_s") >= 0)
-    )
+def relative_start_events(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:
+    """Coded start events of known sessions with a non-negative relative offset.
+
+    ``raw`` defaults to the folder's behaviour log; a caller may pass rows of the same
+    schema (for instance the rows received so far by a stream).
+    """
+    raw = table(spark, root, "behavior_events") if raw is None else raw
+    ev = session_start_events(raw).where(F.col("offset_s").isNotNull() & (F.col("offset_s") >= 0))
     return with_codes(ev, *_codebooks(spark, root))
 
 
+RUN_PAYLOAD = ("label", "modifier_1", "modifier_3", "code", "broad_domain", "reporting_domain", "broad_class", "reporting_class")
+
+
+def track_runs_from_events(spark: SparkSession, root: str, raw: DataFrame) -> DataFrame:
+    """Carry-forward runs per (id, do, track) of the given behaviour-log rows."""
+    return carry_forward_runs(relative_start_events(spark, root, raw), [*KEYS, "track"], payload=RUN_PAYLOAD)
+
+
 def track_runs(spark: SparkSession, root: str) -> DataFrame:
     """Carry-forward runs per (id, do, track), payload coded."""
-    payload = ("label", "modifier_1", "modifier_3", "code", "broad_domain", "reporting_domain", "broad_class", "reporting_class")
-    return carry_forward_runs(relative_start_events(spark, root), [*KEYS, "track"], payload=payload)
+    return carry_forward_runs(relative_start_events(spark, root), [*KEYS, "track"], payload=RUN_PAYLOAD)
 
 
 def track_segments(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ DEFAULT_CONF = {
 LOCAL_CONF = {
     "spark.driver.memory": "12g",
     "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -33,6 +34,25 @@ def build_session(master: str | None = None, app_name: str = "actigrid", conf: d
     return builder.getOrCreate()
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job state: ``spark.checkpoint.dir``.
+
+    On a cluster the session must name it. A local-mode session without one (tests,
+    single-machine runs) gets a fresh private folder, installed in the session.
+    """
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="actigrid-state-")
+    spark.conf.set("spark.checkpoint.dir", folder)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
