@@ -244,3 +244,14 @@ def diagnose_source_pairs(spark: SparkSession, root: str) -> DataFrame:
         z("a_times").alias("a_times"), z("b_times").alias("b_times"), z("shared_times").alias("shared_times"),
         status.alias("status"),
     )
+
+
+# Independent SQL statement (DuckDB dialect) of device A ingest, over the table
+# registered as a view by name; the tests compare the job with it.
+
+INGEST_DEVICE_A_SQL = """
+SELECT nullif(regexp_extract(file_name, '(?i)PALS([0-9]{5})', 1), '') AS participant, file_name,
+       CAST(try_strptime(trim(replace(epoch_time, '.500', '')), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS epoch_ts,
+       bicycling * 30 AS cycle_a
+FROM device_a_epochs
+"""

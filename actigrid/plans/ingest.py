@@ -123,3 +123,66 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return agg.where(F.col("rows") > 1).select(
         *KEYS, "rows", (F.col("rows") - 1).alias("surplus"), "distinct_rows", (F.col("distinct_rows") == 1).alias("identical")
     )
+
+
+# Independent SQL statements (DuckDB dialect) of some jobs above, over the tables
+# registered as views by name; the tests compare each job with its statement.
+
+DISTINCT_EVENTS_SQL = "(SELECT DISTINCT * FROM behavior_events)"
+
+DERIVE_SESSION_KEYS_SQL = f"""
+WITH e AS (SELECT seq, observation, regexp_split_to_array(trim(observation), '[_-]') AS parts FROM {DISTINCT_EVENTS_SQL})
+SELECT seq,
+       CASE WHEN regexp_full_match(trim(parts[2]), '[0-9]{{1,18}}') THEN CAST(trim(parts[2]) AS BIGINT) END AS id,
+       CASE WHEN regexp_full_match(trim(parts[3]), '[0-9]{{1,18}}') THEN CAST(trim(parts[3]) AS BIGINT) END AS "do",
+       contains(lower(observation), 'copy') AS is_copy
+FROM e
+"""
+
+NORMALIZE_LABELS_SQL = f"""
+WITH e AS (
+  SELECT seq, lower(trim(regexp_replace(replace(replace(behavior, '–', '-'), '—', '-'), '\\s+', ' ', 'g'))) AS label
+  FROM {DISTINCT_EVENTS_SQL} WHERE behavior IS NOT NULL
+)
+SELECT seq, label, trim(split_part(label, '-', 1)) AS prefix,
+       CASE WHEN trim(split_part(label, '-', 1)) IN ('sl','pc','ha','ca','wrk','edu','org','pur','eat','les','ex','trav','other') THEN 'activity'
+            WHEN trim(split_part(label, '-', 1)) IN ('sb','la','wa','sp') OR label = 'private/not coded' THEN 'posture'
+            ELSE 'none' END AS track
+FROM e
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT id, "do", count(*) AS rows, count(*) - 1 AS surplus,
+       count(DISTINCT (id, "do", start_month, start_day, start_year, start_time, stop_time)) AS distinct_rows,
+       count(DISTINCT (id, "do", start_month, start_day, start_year, start_time, stop_time)) = 1 AS identical
+FROM session_log GROUP BY id, "do" HAVING count(*) > 1
+"""
+
+EVENT_BOUNDS_SQL = f"""
+SELECT seq, date_trunc('second', date_time_absolute) AS start_ts,
+       date_trunc('second', date_time_absolute) + to_seconds(CAST(ceil(coalesce(duration_sf, 0)) AS BIGINT)) AS end_ts
+FROM {DISTINCT_EVENTS_SQL}
+WHERE lower(trim(event_type)) = 'state start' AND date_time_absolute IS NOT NULL
+"""
+
+SPLIT_SESSIONS_AT_CUTS_SQL = f"""
+WITH k AS ({DERIVE_SESSION_KEYS_SQL}),
+     e AS (SELECT d.seq, k.id, k."do", d.date_time_absolute FROM {DISTINCT_EVENTS_SQL} d JOIN k USING (seq)
+           WHERE k.id IS NOT NULL AND k."do" IS NOT NULL),
+     c AS (SELECT id, "do", min(cut_ts) AS cut FROM session_cuts GROUP BY id, "do")
+SELECT e.seq, e.id, e."do",
+       CASE WHEN c.cut IS NULL OR e.date_time_absolute IS NULL THEN NULL
+            WHEN e.date_time_absolute < c.cut THEN 'a' ELSE 'b' END AS part
+FROM e LEFT JOIN c ON e.id = c.id AND e."do" = c."do"
+"""
+
+FILTER_SESSIONS_SQL = f"""
+WITH k AS ({DERIVE_SESSION_KEYS_SQL}),
+     s AS (SELECT DISTINCT
+             TRY_CAST(trim(regexp_split_to_array(trim(observation), '[_-]')[2]) AS BIGINT) AS id,
+             TRY_CAST(trim(regexp_split_to_array(trim(observation), '[_-]')[3]) AS BIGINT) AS "do"
+           FROM step_events)
+SELECT k.seq, k.id, k."do" FROM k
+WHERE k.id IS NOT NULL AND k."do" IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM s WHERE s.id = k.id AND s."do" = k."do")
+"""

@@ -312,3 +312,67 @@ def _long_metrics(row: DataFrame) -> DataFrame:
     return row.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in row.columns])).alias("_m")
     ).select("_m.metric", "_m.value")
+
+
+# Independent SQL statements (DuckDB dialect) of some jobs above, over the tables
+# registered as views by name; the tests compare each job with its statement.
+
+NULL_PROFILE_SQL = """
+UNPIVOT (SELECT count(*) FILTER (WHERE seq IS NULL) AS seq,
+                count(*) FILTER (WHERE observation IS NULL) AS observation,
+                count(*) FILTER (WHERE event_type IS NULL) AS event_type,
+                count(*) FILTER (WHERE behavior IS NULL) AS behavior,
+                count(*) FILTER (WHERE modifier_1 IS NULL) AS modifier_1,
+                count(*) FILTER (WHERE modifier_2 IS NULL) AS modifier_2,
+                count(*) FILTER (WHERE modifier_3 IS NULL) AS modifier_3,
+                count(*) FILTER (WHERE comment IS NULL) AS comment,
+                count(*) FILTER (WHERE date_time_absolute IS NULL) AS date_time_absolute,
+                count(*) FILTER (WHERE time_relative_hms IS NULL) AS time_relative_hms,
+                count(*) FILTER (WHERE time_relative_sf IS NULL) AS time_relative_sf,
+                count(*) FILTER (WHERE duration_sf IS NULL) AS duration_sf
+         FROM behavior_events)
+ON COLUMNS(*) INTO NAME column_name VALUE nulls
+"""
+
+NULL_PROFILE_SHARE_SQL = f"""
+SELECT column_name, nulls, nulls / (SELECT count(*) FROM behavior_events) AS share FROM ({NULL_PROFILE_SQL})
+"""
+
+CATEGORY_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM behavior_events)
+SELECT 'event_type' AS column_name, event_type AS value, count(*) AS n FROM e GROUP BY 2
+UNION ALL SELECT 'behavior', behavior, count(*) FROM e GROUP BY 2
+UNION ALL SELECT 'modifier_1', modifier_1, count(*) FROM e GROUP BY 2
+UNION ALL SELECT 'modifier_2', modifier_2, count(*) FROM e GROUP BY 2
+UNION ALL SELECT 'modifier_3', modifier_3, count(*) FROM e GROUP BY 2
+"""
+
+MISSING_BY_SESSION_SQL = """
+WITH m AS (SELECT id, do_session, count(*) AS missing FROM coded_seconds
+           WHERE primary_posture IS NULL OR trim(primary_posture) = '' GROUP BY id, do_session)
+SELECT id, do_session, missing, count(*) OVER (PARTITION BY id) AS sessions_of_id FROM m
+"""
+
+SESSION_SPANS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM behavior_events),
+     k AS (SELECT TRY_CAST(trim(regexp_split_to_array(trim(observation), '[_-]')[2]) AS BIGINT) AS id,
+                  TRY_CAST(trim(regexp_split_to_array(trim(observation), '[_-]')[3]) AS BIGINT) AS "do",
+                  date_time_absolute FROM e)
+SELECT id, "do", min(date_time_absolute) AS first_ts, max(date_time_absolute) AS last_ts, count(*) AS rows,
+       epoch_us(max(date_time_absolute)) / 1e6 - epoch_us(min(date_time_absolute)) / 1e6 AS length_s
+FROM k WHERE id IS NOT NULL AND "do" IS NOT NULL AND date_time_absolute IS NOT NULL GROUP BY id, "do"
+"""
+
+DURATION_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM behavior_events),
+     l AS (SELECT lower(trim(regexp_replace(replace(replace(behavior, '–', '-'), '—', '-'), '\\s+', ' ', 'g'))) AS label,
+                  duration_sf FROM e WHERE lower(trim(event_type)) = 'state start'),
+     t AS (SELECT CASE WHEN label IS NULL THEN NULL
+                       WHEN trim(split_part(label, '-', 1)) IN ('sl','pc','ha','ca','wrk','edu','org','pur','eat','les','ex','trav','other') THEN 'activity'
+                       WHEN trim(split_part(label, '-', 1)) IN ('sb','la','wa','sp') OR label = 'private/not coded' THEN 'posture'
+                       ELSE 'none' END AS track, duration_sf AS d FROM l)
+SELECT track, count(d) AS n, count(*) FILTER (WHERE d IS NULL) AS missing, count(*) FILTER (WHERE d <= 0) AS non_positive,
+       avg(d) AS mean, stddev_samp(d) AS stddev, min(d) AS min,
+       quantile_cont(d, 0.05) AS p05, quantile_cont(d, 0.5) AS p50, quantile_cont(d, 0.95) AS p95, max(d) AS max
+FROM t GROUP BY track
+"""
