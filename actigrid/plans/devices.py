@@ -198,6 +198,18 @@ def device_agreement(spark: SparkSession, root: str) -> DataFrame:
     return agreement(align_devices(spark, root).join(both, "participant", "left_semi"))
 
 
+def device_b_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Device B files that contribute no epochs: no data lines, or a missing named field."""
+    lines = table(spark, root, "device_b_lines")
+    files = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 2).alias("data_lines"))
+    info = files.join(device_b_headers(spark, root), "file_name", "left")
+    missing = ~(F.coalesce(F.col("time_pos"), F.lit(0)) > 0) | ~(F.coalesce(F.col("cycle_pos"), F.lit(0)) > 0)
+    return info.select(
+        "file_name", participant_from_file("file_name").alias("participant"),
+        F.col("data_lines").cast("bigint"), missing.alias("missing_column"),
+    ).where((F.col("data_lines") == 0) | F.col("missing_column"))
+
+
 def diagnose_source_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Per participant, why its two device sources do or do not align."""
     a = ingest_device_a(spark, root)
@@ -228,10 +240,10 @@ def diagnose_source_pairs(spark: SparkSession, root: str) -> DataFrame:
     p = pair_sources(spark, root).select("participant", "in_a", "in_b")
     out = p.join(a_sum, "participant", "left").join(b_sum, "participant", "left").join(b_time_sum, "participant", "left").join(shared, "participant", "left")
     z, f = _zero, _false
-    b_empty = F.col("in_b") & (z("_max_data") == 0)
+    b_empty = z("_max_data") == 0
     status = (
-        F.when(~F.col("in_a"), F.lit("missing_a"))
-        .when(~F.col("in_b"), F.lit("missing_b"))
+        F.when(z("a_files") == 0, F.lit("missing_a"))
+        .when(z("b_files") == 0, F.lit("missing_b"))
         .when(b_empty, F.lit("empty_b"))
         .when(f("b_missing_column"), F.lit("missing_column"))
         .when(f("b_time_only"), F.lit("time_type"))

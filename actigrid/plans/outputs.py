@@ -4,8 +4,9 @@ publishes several), on top of the DataFrame-returning jobs."""
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from actigrid.plans import absolute, devices, merge, relative, steps, truth
+from actigrid.plans import absolute, devices, ingest, merge, relative, steps, truth
 from actigrid.sources.writers import write_by_session, write_session_views, write_table
 
 # The two per-session views of the labelled training samples.
@@ -15,6 +16,13 @@ TRAINING_VIEWS = {
 }
 
 
+def write_behavior_log(spark: SparkSession, root: str, out: str) -> None:
+    """Clean events and quarantined rows, written apart (reruns replace both)."""
+    rows = ingest.ingest_behavior_log(spark, root)
+    write_table(rows.where(~F.col("quarantined")), f"{out}/behavior_events_clean")
+    write_table(rows.where(F.col("quarantined")), f"{out}/behavior_events_quarantine")
+
+
 def write_two_track_timeline(spark: SparkSession, root: str, out: str) -> None:
     """The cleaned two-track timeline, partitioned by session."""
     write_by_session(relative.two_track_timeline(spark, root), f"{out}/two_track_timeline")
@@ -61,9 +69,11 @@ def write_device_agreement(spark: SparkSession, root: str, out: str) -> None:
     write_table(devices.align_devices(spark, root), f"{out}/aligned_epochs")
     write_table(devices.device_agreement(spark, root), f"{out}/device_agreement")
     write_table(devices.diagnose_source_pairs(spark, root), f"{out}/source_diagnostics")
+    write_table(devices.device_b_file_report(spark, root), f"{out}/device_b_file_report")
 
 
 WRITERS = {
+    "ingest_behavior_log": write_behavior_log,
     "two_track_timeline": write_two_track_timeline,
     "absolute_timeline": write_absolute_timeline,
     "truth_timeline": write_truth_timeline,

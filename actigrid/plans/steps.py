@@ -58,7 +58,7 @@ def tagged_rows(spark: SparkSession, root: str) -> DataFrame:
     """All step-log rows of known sessions with ``is_step``, ``quality`` in force (the latest
     earlier marker in seq order), ``offset_s`` from the hundredths text, and two
     session-wide values: the last marker and the anchor (epoch second of offset 0)."""
-    rows = keyed_steps(spark, root).where(F.col("id").isNotNull() & F.col("do").isNotNull())
+    rows = keyed_steps(spark, root)
     w = Window.partitionBy(*KEYS).orderBy("seq")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step = _is_step(F.col("behavior"))
@@ -89,7 +89,7 @@ def step_runs(spark: SparkSession, root: str) -> DataFrame:
     """
     per_sec = (
         tagged_rows(spark, root)
-        .where(F.col("is_step") & F.col("offset_s").isNotNull())
+        .where(F.col("is_step") & F.col("offset_s").isNotNull() & F.col("id").isNotNull() & F.col("do").isNotNull())
         .withColumn("_sec", F.floor("offset_s").cast("bigint"))
         .groupBy(*KEYS, "_sec")
         .agg(
