@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from actigrid.functions import add_seconds, integer_token
+from actigrid.functions import add_seconds, epoch_seconds, from_epoch_seconds, integer_token
 from actigrid.operators.runs import explode_runs
 from actigrid.operators.sessions import attach_session_start, normalize_session_log
 from actigrid.plans.common import table
@@ -52,10 +52,62 @@ def truth(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def candidate_runs(spark: SparkSession, root: str) -> DataFrame:
+    """C as runs: inclusive epoch-second ranges [start, end] with constant codes.
+
+    Every comparison below works on these runs and the ground-truth rows, so a candidate
+    second is never generated just to be compared.
+    """
+    seg = track_segments(spark, root).select(
+        *KEYS, "start", "end", "activity_code", "posture_code", F.col("activity_broad_domain").alias("broad_domain")
+    )
+    log = normalize_session_log(table(spark, root, "session_log"))
+    seg = attach_session_start(seg, log).where(F.col("start_ts").isNotNull())
+    base = epoch_seconds("start_ts")
+    return seg.select(
+        *KEYS, (base + F.col("start")).alias("start"), (base + F.col("end")).alias("end"),
+        "activity_code", "posture_code", "broad_domain",
+    )
+
+
+def _length() -> F.Column:
+    return F.col("end") - F.col("start") + 1
+
+
+def annotated_truth(spark: SparkSession, root: str) -> DataFrame:
+    """T rows with ``t`` (epoch second) and the covering C run's codes; ``covered`` tells
+    whether a C second exists there.
+
+    An as-of lookup without expansion: C run starts and T rows are merged into one
+    stream per session, ordered by time, and each T row takes the latest C run started
+    at or before it, which covers it when the run has not ended.
+    """
+    c = candidate_runs(spark, root)
+    t = truth(spark, root).withColumn("t", epoch_seconds("ts"))
+    c_side = c.select(
+        *KEYS, F.col("start").alias("t"), F.lit(0).alias("_kind"),
+        F.struct("end", "activity_code", "posture_code", "broad_domain").alias("_c"),
+        *[F.lit(None).cast("string").alias(x) for x in ("updated_activity", "primary_posture", "broad_activity")],
+        F.lit(None).cast("timestamp_ntz").alias("ts"),
+    )
+    t_side = t.select(
+        *KEYS, "t", F.lit(1).alias("_kind"),
+        F.lit(None).cast("struct<end:bigint,activity_code:string,posture_code:string,broad_domain:string>").alias("_c"),
+        "updated_activity", "primary_posture", "broad_activity", "ts",
+    )
+    w = Window.partitionBy(*KEYS).orderBy(F.col("t").asc_nulls_first(), "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = c_side.unionByName(t_side).withColumn("_last", F.last("_c", ignorenulls=True).over(w))
+    rows = merged.where(F.col("_kind") == 1)
+    covered = F.coalesce(F.col("_last.end") >= F.col("t"), F.lit(False))
+    return rows.select(
+        *KEYS, "ts", "t", covered.alias("covered"),
+        *[F.when(covered, F.col(f"_last.{x}")).alias(x) for x in ("activity_code", "posture_code", "broad_domain")],
+        "updated_activity", "primary_posture", "broad_activity",
+    )
+
+
 def _pairs(spark: SparkSession, root: str) -> DataFrame:
-    c = candidate(spark, root)
-    t = truth(spark, root)
-    return c.join(t, SECOND_KEYS, "inner")
+    return annotated_truth(spark, root).where("covered")
 
 
 def _compared_long(pairs: DataFrame) -> DataFrame:
@@ -99,7 +151,7 @@ def mismatch_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _session_rows(spark: SparkSession, root: str) -> DataFrame:
-    c = candidate(spark, root).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("c_rows"))
+    c = candidate_runs(spark, root).groupBy(*KEYS).agg(F.sum(_length()).alias("c_rows"))
     t = truth(spark, root).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("t_rows"))
     return c.join(t, KEYS, "full")
 
@@ -121,30 +173,98 @@ def session_count_diff(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+DAY_S = 86400
+
+
+def _c_only_runs(spark: SparkSession, root: str) -> DataFrame:
+    """C seconds without a T row, as runs: each C run is cut at the T seconds inside it."""
+    c = candidate_runs(spark, root).select(*KEYS, "start", "end")
+    hits = annotated_truth(spark, root).where("covered").select(*KEYS, "t").distinct()
+    c_ranges = c.select(*KEYS, "start", "end")
+    # Each covered T second is attached to its C run by the same as-of merge, keyed by run start.
+    marks = c_ranges.select(*KEYS, F.col("start").alias("t"), F.lit(0).alias("_kind"), F.col("start").alias("_run"), "end")
+    marks = marks.unionByName(hits.select(*KEYS, "t", F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_run"), F.lit(None).cast("bigint").alias("end")))
+    w = Window.partitionBy(*KEYS).orderBy("t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = marks.withColumns({"_run": F.last("_run", ignorenulls=True).over(w), "_end": F.last("end", ignorenulls=True).over(w)})
+    points = marks.select(
+        *KEYS, "_run", "_end",
+        F.when(F.col("_kind") == 0, F.col("t") - 1).otherwise(F.col("t")).alias("p"),
+    )
+    closes = c_ranges.select(*KEYS, F.col("start").alias("_run"), F.col("end").alias("_end"), (F.col("end") + 1).alias("p"))
+    allp = points.unionByName(closes)
+    wr = Window.partitionBy(*KEYS, "_run").orderBy("p")
+    gaps = allp.withColumn("_next", F.lead("p").over(wr)).where(F.col("_next").isNotNull())
+    return gaps.select(*KEYS, (F.col("p") + 1).alias("start"), (F.col("_next") - 1).alias("end")).where(F.col("end") >= F.col("start"))
+
+
+def _by_day(runs: DataFrame) -> DataFrame:
+    """Runs cut at day boundaries, with the day's date."""
+    day = F.explode(F.sequence(F.floor(F.col("start") / DAY_S), F.floor(F.col("end") / DAY_S))).alias("_day")
+    pieces = runs.select("*", day)
+    return pieces.select(
+        *[c for c in runs.columns if c not in ("start", "end")],
+        F.greatest(F.col("start"), F.col("_day") * DAY_S).alias("start"),
+        F.least(F.col("end"), F.col("_day") * DAY_S + DAY_S - 1).alias("end"),
+        F.to_date(from_epoch_seconds(F.col("_day") * DAY_S)).alias("date"),
+    )
+
+
+def _run_stats(runs: DataFrame, group: list[str]) -> DataFrame:
+    """n, min, max, mean and interpolated median of the integers covered by ``runs``
+    (``lo``..``hi`` inclusive, disjoint or repeated) per ``group``, without expanding them."""
+    length = F.col("hi") - F.col("lo") + 1
+    w = Window.partitionBy(*group).orderBy("lo", "hi")
+    whole = Window.partitionBy(*group)
+    ranked = runs.withColumns(
+        {
+            "_len": length,
+            "_before": F.coalesce(F.sum(length).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "_n": F.sum(length).over(whole),
+        }
+    )
+    r_lo = F.floor((F.col("_n") - 1) / 2)
+    r_hi = F.ceil((F.col("_n") - 1) / 2)
+
+    def value_at(rank):
+        inside = (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_len"))
+        return F.when(inside, F.col("lo") + rank - F.col("_before"))
+
+    series_sum = (F.col("lo") + F.col("hi")) * length / 2.0
+    return ranked.groupBy(*group).agg(
+        F.sum("_len").cast("bigint").alias("n"),
+        F.min("lo").cast("double").alias("min_s"),
+        F.max("hi").cast("double").alias("max_s"),
+        (F.sum(series_sum) / F.sum("_len")).alias("mean_s"),
+        ((F.max(value_at(r_lo)) + F.max(value_at(r_hi))) / 2.0).alias("median_s"),
+    )
+
+
 def unmatched_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    """One-sided seconds per side, session and date, with offset statistics."""
-    w = Window.partitionBy(*KEYS)
-    c = candidate(spark, root).select(*SECOND_KEYS)
-    t = truth(spark, root).where(F.col("ts").isNotNull()).select(*SECOND_KEYS)
-    c = c.withColumn("_off", F.timestamp_diff("SECOND", F.min("ts").over(w), F.col("ts")))
-    t = t.withColumn("_off", F.timestamp_diff("SECOND", F.min("ts").over(w), F.col("ts")))
-    c_only = c.join(t.select(*SECOND_KEYS), SECOND_KEYS, "left_anti").withColumn("side", F.lit("c"))
-    t_only = t.join(c.select(*SECOND_KEYS), SECOND_KEYS, "left_anti").withColumn("side", F.lit("t"))
-    one = c_only.unionByName(t_only).withColumn("date", F.to_date("ts"))
-    off = F.col("_off").cast("double")
-    return one.groupBy("side", *KEYS, "date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.min(off).alias("min_s"), F.max(off).alias("max_s"),
-        F.avg(off).alias("mean_s"), F.percentile(off, 0.5).alias("median_s"),
+    """One-sided seconds per side, session and date, with offset statistics.
+
+    Offsets are seconds after the session's first second on that side. Candidate-only
+    seconds stay runs throughout: cut at ground-truth seconds and at midnight, their
+    count, range, mean and median come from run arithmetic and ranks.
+    """
+    c_first = candidate_runs(spark, root).groupBy(*KEYS).agg(F.min("start").alias("_first"))
+    c_only = _by_day(_c_only_runs(spark, root)).join(c_first, KEYS, "inner")
+    c_only = c_only.select(
+        F.lit("c").alias("side"), *KEYS, "date",
+        (F.col("start") - F.col("_first")).alias("lo"), (F.col("end") - F.col("_first")).alias("hi"),
     )
+    at = annotated_truth(spark, root).where(F.col("t").isNotNull())
+    t_first = Window.partitionBy(*KEYS)
+    t_only = at.withColumn("_off", F.col("t") - F.min("t").over(t_first)).where(~F.col("covered"))
+    t_only = t_only.select(F.lit("t").alias("side"), *KEYS, F.to_date("ts").alias("date"), F.col("_off").alias("lo"), F.col("_off").alias("hi"))
+    return _run_stats(c_only.unionByName(t_only), ["side", *KEYS, "date"])
 
 
 def compare_distributions(spark: SparkSession, root: str) -> DataFrame:
     """Posture shares of the candidate and the ground truth side by side."""
-    c = candidate(spark, root).select(F.trim("posture_code").alias("value"), F.lit("c").alias("side"))
-    t = truth(spark, root).select(F.trim("primary_posture").alias("value"), F.lit("t").alias("side"))
-    both = c.unionByName(t).where(F.col("value").isNotNull())
-    counts = both.groupBy("value").agg(
-        F.count_if(F.col("side") == "c").alias("c_n"), F.count_if(F.col("side") == "t").alias("t_n")
+    c = candidate_runs(spark, root).select(F.trim("posture_code").alias("value"), _length().alias("c_n"), F.lit(0).alias("t_n"))
+    t = truth(spark, root).select(F.trim("primary_posture").alias("value"), F.lit(0).cast("bigint").alias("c_n"), F.lit(1).alias("t_n"))
+    counts = c.unionByName(t).where(F.col("value").isNotNull()).groupBy("value").agg(
+        F.sum("c_n").alias("c_n"), F.sum("t_n").alias("t_n")
     )
     all_ = Window.partitionBy()
     return counts.select(
@@ -154,22 +274,29 @@ def compare_distributions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def compare_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Per-session length and row differences, and hours held by one side only."""
-    c = candidate(spark, root).select(*SECOND_KEYS)
-    t = truth(spark, root).where(F.col("ts").isNotNull()).select(*SECOND_KEYS)
+def _second_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: candidate seconds, distinct ground-truth seconds, and those shared."""
+    c = candidate_runs(spark, root).groupBy(*KEYS).agg(F.sum(_length()).alias("c_secs"))
+    t = annotated_truth(spark, root).select(*KEYS, "t", "covered").distinct().groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("t_secs"), F.count_if("covered").alias("both_secs")
+    )
+    j = c.join(t, KEYS, "full")
+    return j.select(*KEYS, *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("c_secs", "t_secs", "both_secs")],
+                    F.col("c_secs").isNotNull().alias("in_c"), F.col("t_secs").isNotNull().alias("in_t"))
 
-    def stats(df, p):
-        return df.groupBy(*KEYS).agg(
-            F.timestamp_diff("SECOND", F.min("ts"), F.max("ts")).alias(f"{p}_length_s"), F.count(F.lit(1)).alias(f"{p}_rows")
-        )
 
-    cs = c.distinct().withColumn("_c", F.lit(1))
-    ts = t.distinct().withColumn("_t", F.lit(1))
-    one_side = cs.join(ts, SECOND_KEYS, "full").groupBy(*KEYS).agg(
-        F.count_if(F.col("_c").isNull() | F.col("_t").isNull()).alias("_one")
+def compare_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per-session length and row differences, and hours held by one side only."""
+    c = candidate_runs(spark, root).groupBy(*KEYS).agg(
+        (F.max("end") - F.min("start")).alias("c_length_s"), F.sum(_length()).alias("c_rows")
+    )
+    t = truth(spark, root).where(F.col("ts").isNotNull()).groupBy(*KEYS).agg(
+        F.timestamp_diff("SECOND", F.min("ts"), F.max("ts")).alias("t_length_s"), F.count(F.lit(1)).alias("t_rows")
     )
-    j = stats(c, "c").join(stats(t, "t"), KEYS, "inner").join(one_side, KEYS, "left")
+    ov = _second_overlap(spark, root).select(
+        *KEYS, (F.col("c_secs") + F.col("t_secs") - 2 * F.col("both_secs")).alias("_one")
+    )
+    j = c.join(t, KEYS, "inner").join(ov, KEYS, "left")
     return j.select(
         *KEYS, F.col("c_length_s").cast("bigint"), F.col("t_length_s").cast("bigint"),
         (F.col("c_length_s") - F.col("t_length_s")).cast("bigint").alias("length_diff_s"),
@@ -179,11 +306,11 @@ def compare_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Columns, types and null counts of the candidate and the ground truth side by side."""
-    def profile(df: DataFrame, p: str) -> DataFrame:
-        cols = df.columns
-        types = dict(df.dtypes)
-        agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+    """Columns, types and null counts of the candidate and the ground truth side by side.
+
+    The candidate's profile is counted over its runs, weighting each run by its length.
+    """
+    def long(agg: DataFrame, cols: list[str], types: dict[str, str], p: str) -> DataFrame:
         return agg.select(
             F.explode(F.array(*[
                 F.struct(
@@ -194,46 +321,56 @@ def compare_profiles(spark: SparkSession, root: str) -> DataFrame:
             ])).alias("_p")
         ).select("_p.*")
 
-    c = profile(candidate(spark, root), "c")
-    t = profile(table(spark, root, "coded_seconds"), "t")
+    runs = candidate_runs(spark, root)
+    c_cols = candidate(spark, root).dtypes
+    c_types = dict(c_cols)
+    length = _length()
+    null_in = {"ts": F.lit(False)}
+    c_agg = runs.agg(
+        F.sum(length).alias("_rows"),
+        *[F.sum(F.when(null_in.get(c, F.col(c).isNull()), length).otherwise(0)).alias(f"_n{i}") for i, (c, _) in enumerate(c_cols)],
+    )
+    cs = table(spark, root, "coded_seconds")
+    t_cols = cs.columns
+    t_agg = cs.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(t_cols)])
+    c = long(c_agg, [c for c, _ in c_cols], c_types, "c")
+    t = long(t_agg, t_cols, dict(cs.dtypes), "t")
     return c.join(t, "column_name", "full")
 
 
 def key_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Shared and one-sided distinct keys per second and per session."""
-    c = candidate(spark, root).select(*SECOND_KEYS)
-    t = truth(spark, root).select(*SECOND_KEYS)
-
-    def level(name: str, keys: list[str]) -> DataFrame:
-        tagged = c.select(*keys).distinct().withColumn("_c", F.lit(True)).join(
-            t.select(*keys).distinct().withColumn("_t", F.lit(True)), keys, "full"
-        )
-        return tagged.agg(
-            F.count_if(F.col("_c").isNotNull() & F.col("_t").isNotNull()).cast("bigint").alias("both"),
-            F.count_if(F.col("_c").isNotNull() & F.col("_t").isNull()).cast("bigint").alias("c_only"),
-            F.count_if(F.col("_c").isNull() & F.col("_t").isNotNull()).cast("bigint").alias("t_only"),
-            F.count(F.lit(1)).cast("bigint").alias("union_count"),
-        ).select(F.lit(name).alias("level"), "*")
-
-    return level("second", SECOND_KEYS).unionByName(level("session", KEYS))
+    ov = _second_overlap(spark, root)
+    second = ov.agg(
+        F.sum("both_secs").alias("both"), (F.sum("c_secs") - F.sum("both_secs")).alias("c_only"),
+        (F.sum("t_secs") - F.sum("both_secs")).alias("t_only"),
+        (F.sum("c_secs") + F.sum("t_secs") - F.sum("both_secs")).alias("union_count"),
+    ).select(F.lit("second").alias("level"), "*")
+    session = ov.agg(
+        F.count_if(F.col("in_c") & F.col("in_t")).alias("both"), F.count_if(F.col("in_c") & ~F.col("in_t")).alias("c_only"),
+        F.count_if(~F.col("in_c") & F.col("in_t")).alias("t_only"), F.count(F.lit(1)).alias("union_count"),
+    ).select(F.lit("session").alias("level"), "*")
+    out = second.unionByName(session)
+    return out.select("level", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("both", "c_only", "t_only", "union_count")])
 
 
 def value_domain_diff(spark: SparkSession, root: str) -> DataFrame:
     """Posture and activity values seen on one side only or on both."""
-    c = candidate(spark, root)
-    t = truth(spark, root)
+    c = candidate_runs(spark, root).withColumn("_w", _length())
+    t = truth(spark, root).withColumn("_w", F.lit(1).cast("bigint"))
     pairs = [("activity", "activity_code", "updated_activity"), ("posture", "posture_code", "primary_posture")]
 
     def long(df: DataFrame, side: str, source: dict[str, str]) -> DataFrame:
         vals = [F.struct(F.lit(n).alias("column_name"), F.trim(F.col(col)).alias("value")) for n, col in source.items()]
         return (
-            df.select(F.explode(F.array(*vals)).alias("_v")).select("_v.*")
+            df.select("_w", F.explode(F.array(*vals)).alias("_v")).select("_w", "_v.*")
             .where(F.col("value").isNotNull()).withColumn("side", F.lit(side))
         )
 
     both = long(c, "c", {n: cc for n, cc, _ in pairs}).unionByName(long(t, "t", {n: tc for n, _, tc in pairs}))
     counts = both.groupBy("column_name", "value").agg(
-        F.count_if(F.col("side") == "c").cast("bigint").alias("c_n"), F.count_if(F.col("side") == "t").cast("bigint").alias("t_n")
+        F.sum(F.when(F.col("side") == "c", F.col("_w")).otherwise(0)).cast("bigint").alias("c_n"),
+        F.sum(F.when(F.col("side") == "t", F.col("_w")).otherwise(0)).cast("bigint").alias("t_n"),
     )
     side = (
         F.when((F.col("c_n") > 0) & (F.col("t_n") > 0), F.lit("both"))
