@@ -27,12 +27,24 @@ def _match_kind() -> Column:
     return F.lower(F.trim(F.col("match")))
 
 
+# Fetched codebooks, keyed by their files and columns: a job looks up the same codebook
+# many times while its plan is built, and fetching it once is enough.
+_FETCHED: dict[tuple, list[dict]] = {}
+
+
 def load_codebook(codebook: DataFrame, columns: list[str]) -> list[dict]:
     """Fetch a codebook's rows, refusing one larger than :data:`MAX_CODEBOOK_ROWS`."""
+    files = tuple(sorted(codebook.inputFiles()))
+    key = (files, tuple(columns)) if files else None
+    if key is not None and key in _FETCHED:
+        return _FETCHED[key]
     rows = codebook.select("label", "match", *columns).limit(MAX_CODEBOOK_ROWS + 1).collect()
     if len(rows) > MAX_CODEBOOK_ROWS:
         raise CodebookTooLarge(f"codebook has more than {MAX_CODEBOOK_ROWS} rows")
-    return [r.asDict() for r in rows]
+    entries = [r.asDict() for r in rows]
+    if key is not None:
+        _FETCHED[key] = entries
+    return entries
 
 
 def prefix_lookup(label: Column, entries: list[dict], columns: list[str]) -> Column:
@@ -79,10 +91,14 @@ def encode(
     src = list(dict.fromkeys(columns.values()))
     entries = load_codebook(codebook, src)
     hit = "_cb_hit"
-    exact = (
-        codebook.where(_match_kind() == "exact")
-        .select(F.col("label").alias("_cb_label"), F.struct(*[F.col(c).cast("string").alias(c) for c in src]).alias("_cb_exact"))
-        .dropDuplicates(["_cb_label"])
+    exact_rows = {}
+    for e in entries:
+        if (e["match"] or "").strip().lower() == "exact" and e["label"]:
+            exact_rows.setdefault(e["label"], tuple(None if e[c] is None else str(e[c]) for c in src))
+    struct_ddl = ", ".join(f"`{c}`: string" for c in src)
+    # The fetched, size-checked entries are broadcast as they are: no second scan.
+    exact = df.sparkSession.createDataFrame(
+        [(k, v) for k, v in sorted(exact_rows.items())], f"_cb_label string, _cb_exact struct<{struct_ddl}>"
     )
     joined = df.join(F.broadcast(exact), df[label_col] == exact["_cb_label"], "left").drop("_cb_label")
     value = F.coalesce(prefix_lookup(F.col(label_col), entries, src), F.col("_cb_exact"))

@@ -23,15 +23,30 @@ SHIFT_THRESHOLD_S = 40000
 OVERRIDE_COLUMNS = ["posture", "activity_type", "quality", "activity_intensity"]
 
 
-def truth_bounds(spark: SparkSession, root: str) -> DataFrame:
+class MergeInputs:
+    """The two run-level inputs of the merge jobs, materialized once per job: the
+    ground-truth segments and the step-count runs. Every branch of a job reads these."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.truth_segments = truth_plans.truth_segments(spark, root)
+        self.step_runs = step_plans.step_runs(spark, root)
+
+    def truth_timeline(self) -> DataFrame:
+        return truth_plans.timeline_from_segments(self.truth_segments)
+
+    def step_timeline(self) -> DataFrame:
+        return step_plans.timeline_from_runs(self.step_runs)
+
+
+def truth_bounds(inp: MergeInputs) -> DataFrame:
     """Per session, the first and last ground-truth second (epoch seconds)."""
-    seg = truth_plans.truth_segments(spark, root)
-    return seg.groupBy(*KEYS).agg(F.min("start").alias("a_start_s"), F.max("end").alias("a_end_s"))
+    return inp.truth_segments.groupBy(*KEYS).agg(F.min("start").alias("a_start_s"), F.max("end").alias("a_end_s"))
 
 
-def step_bounds(spark: SparkSession, root: str) -> DataFrame:
+def step_bounds(inp: MergeInputs) -> DataFrame:
     """Per session, the first and last second of the step timeline (epoch seconds)."""
-    runs = step_plans.step_runs(spark, root).where(F.col("anchor_s").isNotNull())
+    runs = inp.step_runs.where(F.col("anchor_s").isNotNull())
     span = runs.groupBy(*KEYS).agg(
         F.min("start").alias("_lo"), F.max("end").alias("_hi"), F.first("anchor_s").alias("anchor_s")
     )
@@ -40,8 +55,8 @@ def step_bounds(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _bounds(spark: SparkSession, root: str) -> DataFrame:
-    b = truth_bounds(spark, root).join(step_bounds(spark, root), KEYS, "full")
+def _bounds(inp: MergeInputs) -> DataFrame:
+    b = truth_bounds(inp).join(step_bounds(inp), KEYS, "full")
     return b.withColumns(
         {
             "start_diff_s": F.col("a_start_s") - F.col("b_start_s"),
@@ -52,7 +67,7 @@ def _bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Per session, start and end differences between the behaviour and step timelines."""
-    b = _bounds(spark, root)
+    b = _bounds(MergeInputs(spark, root))
     return b.select(
         *KEYS,
         from_epoch_seconds("a_start_s").alias("a_start"), from_epoch_seconds("a_end_s").alias("a_end"),
@@ -61,10 +76,10 @@ def compare_bounds(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _repaired_steps(spark: SparkSession, root: str) -> DataFrame:
+def _repaired_steps(inp: MergeInputs) -> DataFrame:
     """Step timeline rows with the session's half-day repair flag and repaired second."""
-    st = step_plans.step_timeline(spark, root)
-    flags = _bounds(spark, root).where(F.col("b_start_s").isNotNull()).select(*KEYS, "shifted")
+    st = inp.step_timeline()
+    flags = _bounds(inp).where(F.col("b_start_s").isNotNull()).select(*KEYS, "shifted")
     st = st.join(flags, KEYS, "left").withColumn("shifted", F.coalesce("shifted", F.lit(False)))
     return st.withColumn(
         "ts_fixed", F.when(F.col("shifted"), F.timestamp_add("SECOND", F.lit(HALF_DAY_S), F.col("ts"))).otherwise(F.col("ts"))
@@ -73,31 +88,38 @@ def _repaired_steps(spark: SparkSession, root: str) -> DataFrame:
 
 def repair_half_day_shift(spark: SparkSession, root: str) -> DataFrame:
     """Step seconds moved forward 12 hours in sessions that start far before the behaviour timeline."""
-    return _repaired_steps(spark, root).select(*KEYS, "ts", "ts_fixed", "shifted")
+    return _repaired_steps(MergeInputs(spark, root)).select(*KEYS, "ts", "ts_fixed", "shifted")
 
 
-def collapse_duplicate_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """One repaired step row per session second: the most steps and the first quality."""
-    st = _repaired_steps(spark, root)
+def _collapsed(inp: MergeInputs) -> DataFrame:
+    st = _repaired_steps(inp)
     return st.groupBy(*KEYS, F.col("ts_fixed").alias("ts")).agg(
         F.max("steps").cast("bigint").alias("steps"), F.min_by("quality", "second").alias("quality")
     )
 
 
-def _combined(spark: SparkSession, root: str) -> DataFrame:
-    """Full outer combination of truth seconds and repaired step seconds, with overlap bounds.
+def collapse_duplicate_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """One repaired step row per session second: the most steps and the first quality."""
+    return _collapsed(MergeInputs(spark, root))
+
+
+def _combined(inp: MergeInputs) -> DataFrame:
+    """Full outer combination of truth seconds (with their labels) and repaired step
+    seconds, with both sides' bounds.
 
     Only sessions with step rows take part. ``in_overlap`` is the closed range from the
     later start to the earlier end; ``a`` and ``b`` tell which side holds the second.
+    Bounds are per-session aggregates joined back (broadcast when small), never windows
+    over seconds.
     """
-    a = truth_plans.truth_timeline(spark, root).select(*KEYS, "ts", F.lit(True).alias("a"))
-    b = collapse_duplicate_ticks(spark, root).withColumn("b", F.lit(True))
-    bounds = (
-        b.groupBy(*KEYS)
-        .agg(F.min("ts").alias("b_lo"), F.max("ts").alias("b_hi"))
-        .join(a.groupBy(*KEYS).agg(F.min("ts").alias("a_lo"), F.max("ts").alias("a_hi")), KEYS, "left")
+    a = inp.truth_timeline().select(*KEYS, "ts", "activity_type", "posture", "activity_intensity", F.lit(True).alias("a"))
+    b = _collapsed(inp).withColumn("b", F.lit(True))
+    b_bounds = b.groupBy(*KEYS).agg(F.min("ts").alias("b_lo"), F.max("ts").alias("b_hi"))
+    a_bounds = truth_bounds(inp).select(
+        *KEYS, from_epoch_seconds("a_start_s").alias("a_lo"), from_epoch_seconds("a_end_s").alias("a_hi")
     )
-    a = a.join(bounds.select(*KEYS), KEYS, "left_semi")
+    bounds = b_bounds.join(a_bounds, KEYS, "left")
+    a = a.join(b_bounds.select(*KEYS), KEYS, "left_semi")
     both = a.join(b, [*KEYS, "ts"], "full").join(bounds, KEYS, "inner")
     lo = F.greatest("a_lo", "b_lo")
     hi = F.least("a_hi", "b_hi")
@@ -110,20 +132,25 @@ def _combined(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _kept(c: DataFrame) -> DataFrame:
+    """Seconds the merged ground truth keeps: all of the overlap, and truth seconds outside it
+    with 0 steps and 'Codable' quality."""
+    return c.where(F.col("in_overlap") | F.col("a")).withColumns(
+        {
+            "steps": F.when(F.col("in_overlap"), F.col("steps")).otherwise(F.lit(0)).cast("bigint"),
+            "quality": F.when(F.col("in_overlap"), F.col("quality")).otherwise(F.lit("Codable")),
+        }
+    )
+
+
 def merge_on_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour seconds combined with repaired step seconds, as the merged ground truth keeps them."""
-    c = _combined(spark, root)
-    kept = c.where(F.col("in_overlap") | F.col("a"))
-    return kept.select(
-        *KEYS, "ts", "in_overlap",
-        F.when(F.col("in_overlap"), F.col("steps")).otherwise(F.lit(0)).cast("bigint").alias("steps"),
-        F.when(F.col("in_overlap"), F.col("quality")).otherwise(F.lit("Codable")).alias("quality"),
-    )
+    return _kept(_combined(MergeInputs(spark, root))).select(*KEYS, "ts", "in_overlap", "steps", "quality")
 
 
-def check_overlap_balance(spark: SparkSession, root: str) -> DataFrame:
+def check_overlap_balance(spark: SparkSession, root: str, inp: MergeInputs | None = None) -> DataFrame:
     """Per session, whether the seconds outside the overlap equal the bound differences."""
-    c = _combined(spark, root)
+    c = _combined(inp or MergeInputs(spark, root))
     per = c.groupBy(*KEYS).agg(
         F.count_if(~F.col("in_overlap") & F.col("a")).alias("a_outside"),
         F.count_if(~F.col("in_overlap") & F.col("b")).alias("b_outside"),
@@ -150,44 +177,58 @@ def apply_overrides(df: DataFrame, rules: DataFrame, columns: list[str] = OVERRI
     """Overwrite ``columns`` where a rule of the row's session covers its ``ts`` (closed range).
 
     Per row and column the rule with the highest priority, then the latest ``to_ts``,
-    then the greatest value wins. Rules never add or remove rows. Only the matching
-    (second, rule) pairs are aggregated and joined back.
+    then the greatest value wins; a rule whose range is reversed applies to nothing.
+    Rules are gathered into one array per session and joined to the rows by session key;
+    each row filters its session's array, so rows are never regrouped and rules never
+    add or remove rows.
     """
-    r = rules.where(F.col("column").isin(columns))
-    pairs = df.select(*KEYS, "ts").join(
-        r, (df["id"] == r["id"]) & (df["do"] == r["do"]) & df["ts"].between(r["from_ts"], r["to_ts"]), "inner"
-    ).select(df["id"], df["do"], df["ts"], r["column"], r["value"], r["priority"], r["to_ts"])
-    rank = F.struct("priority", "to_ts", "value")
-    best = pairs.groupBy(*KEYS, "ts").agg(
-        *[F.max(F.when(F.col("column") == c, rank)).alias(f"_o_{c}") for c in columns]
+    rule = F.struct(
+        F.col("priority").alias("priority"), F.col("to_ts").alias("to_ts"), F.col("value").alias("value"),
+        F.col("from_ts").alias("from_ts"), F.col("column").alias("column"),
     )
-    out = df.join(best, [*KEYS, "ts"], "left")
+    per_session = (
+        rules.where(F.col("column").isin(columns) & (F.col("from_ts") <= F.col("to_ts")))
+        .groupBy(*KEYS)
+        .agg(F.collect_list(rule).alias("_rules"))
+    )
+    out = df.join(per_session, KEYS, "left")
+
+    def best(c: str) -> F.Column:
+        hits = F.filter(
+            F.col("_rules"),
+            lambda r: (r["column"] == c) & (r["from_ts"] <= F.col("ts")) & (r["to_ts"] >= F.col("ts")),
+        )
+        ranked = F.transform(hits, lambda r: F.struct(r["priority"].alias("p"), r["to_ts"].alias("t"), r["value"].alias("v")))
+        return F.array_max(ranked)["v"]
+
     return out.withColumns(
-        {c: F.when(F.col(f"_o_{c}").isNotNull(), F.col(f"_o_{c}.value")).otherwise(F.col(c)) for c in columns}
-    ).drop(*[f"_o_{c}" for c in columns])
+        {c: F.coalesce(F.when(F.col("_rules").isNotNull(), best(c)), F.col(c)) for c in columns}
+    ).drop("_rules")
 
 
 MERGED_COLUMNS = ["id", "do", "ts", "relative_time", "activity_type", "posture", "activity_intensity", "quality", "steps"]
 
 
-def merged_full(spark: SparkSession, root: str) -> DataFrame:
-    """The full edition of the merged ground truth, corrections applied."""
-    m = merge_on_overlap(spark, root)
-    labels = truth_plans.truth_timeline(spark, root).select(*KEYS, "ts", "activity_type", "posture", "activity_intensity")
-    full = m.join(labels, [*KEYS, "ts"], "left")
-    w = Window.partitionBy(*KEYS)
-    full = full.withColumns(
+def merged_full(spark: SparkSession, root: str, inp: MergeInputs | None = None) -> DataFrame:
+    """The full edition of the merged ground truth, corrections applied.
+
+    Steps are zeroed unless the second is codable, before the corrections, so a quality
+    corrected to 'Codable' keeps zero steps. ``relative_time`` counts from the session's
+    first kept second: the first truth second, or the first step second without truth.
+    """
+    kept = _kept(_combined(inp or MergeInputs(spark, root)))
+    full = kept.withColumns(
         {
             "steps": F.when(F.col("quality") == "Codable", F.coalesce("steps", F.lit(0))).otherwise(F.lit(0)).cast("bigint"),
-            "relative_time": F.timestamp_diff("SECOND", F.min("ts").over(w), F.col("ts")).cast("bigint"),
+            "relative_time": F.timestamp_diff("SECOND", F.coalesce("a_lo", "b_lo"), F.col("ts")).cast("bigint"),
         }
     )
     return apply_overrides(full, override_rules(spark, root)).select(*MERGED_COLUMNS)
 
 
-def merged_clean(spark: SparkSession, root: str) -> DataFrame:
+def merged_clean(spark: SparkSession, root: str, full: DataFrame | None = None) -> DataFrame:
     """The clean edition: codable seconds with a coded posture, corrections applied again."""
-    full = merged_full(spark, root)
+    full = merged_full(spark, root) if full is None else full
     clean = full.where(
         ~F.coalesce(F.col("posture") == "not coded", F.lit(False)) & (F.col("quality") == "Codable")
     )

@@ -104,23 +104,30 @@ def value_domains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duration_histogram(spark: SparkSession, root: str) -> DataFrame:
-    """30 equal-width bins of positive start-event durations, empty bins included."""
+    """30 equal-width bins of positive start-event durations, empty bins included.
+
+    The bounds are one aggregate row fetched first; the bins are then a plain
+    expression of each value and one grouped count, with no join of values to bounds.
+    """
     vals = _starts(spark, root).where(F.col("duration_sf") > 0).select(F.col("duration_sf").alias("v"))
-    # One-row bounds, joined on a constant key: a broadcast of exactly one row.
-    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).withColumn("_k", F.lit(1))
-    width = (F.col("hi") - F.col("lo")) / HISTOGRAM_BINS
-    binned = vals.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k", "inner").select(
-        F.when(F.col("hi") == F.col("lo"), F.lit(1))
-        .otherwise(F.least(F.floor((F.col("v") - F.col("lo")) / width) + 1, F.lit(HISTOGRAM_BINS)))
-        .cast("bigint").alias("bin")
+    lo, hi = vals.agg(F.min("v"), F.max("v")).first()
+    schema = "bin bigint, lo double, hi double, n bigint"
+    if lo is None:
+        return spark.createDataFrame([], schema)
+    width = (hi - lo) / HISTOGRAM_BINS
+    if hi == lo:
+        binned = F.lit(1)
+    else:
+        binned = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1, F.lit(HISTOGRAM_BINS))
+    counts = vals.groupBy(binned.cast("bigint").alias("bin")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    grid = spark.range(1, HISTOGRAM_BINS + 1).select(
+        F.col("id").alias("bin"),
+        (F.lit(lo) + (F.col("id") - 1) * F.lit(width)).alias("lo"),
+        (F.lit(lo) + F.col("id") * F.lit(width)).alias("hi"),
     )
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    bins = spark.range(1, HISTOGRAM_BINS + 1).select(F.col("id").alias("bin"), F.lit(1).alias("_k"))
-    grid = bins.join(F.broadcast(stats), "_k", "inner").where(F.col("lo").isNotNull())
-    grid = grid.select(
-        "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("lo"), (F.col("lo") + F.col("bin") * width).alias("hi")
+    return grid.join(F.broadcast(counts), "bin", "left").select(
+        "bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
-    return grid.join(counts, "bin", "left").select("bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def _bounded(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from actigrid.functions import epoch_seconds, from_epoch_seconds, observation_keys, parse_offset
 from actigrid.operators.runs import explode_runs
 from actigrid.plans.common import table
+from actigrid.session import materialize
 
 KEYS = ["id", "do"]
 
@@ -81,6 +82,12 @@ def tag_steps_with_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def step_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of the per-second step count with the quality in force, and the session anchor
+    (materialized: the merge jobs read them from several branches)."""
+    return materialize(_step_runs(spark, root))
+
+
+def _step_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs of the per-second step count with the quality in force, and the session anchor.
 
     Seconds run from 1 (0 when a step falls there) to the last step second. A second's
@@ -117,7 +124,7 @@ def step_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def count_steps_per_second(spark: SparkSession, root: str) -> DataFrame:
     """Steps per session second, zero-filled, with the quality in force."""
-    return explode_runs(step_runs(spark, root), tick="second").select(*KEYS, "second", "steps", "quality")
+    return explode_runs(_step_runs(spark, root), tick="second").select(*KEYS, "second", "steps", "quality")
 
 
 def repaired_quality() -> F.Column:
@@ -136,4 +143,4 @@ def timeline_from_runs(runs: DataFrame) -> DataFrame:
 
 def step_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Per-second step counts on the absolute clock; non-codeable seconds with steps become codable."""
-    return timeline_from_runs(step_runs(spark, root))
+    return timeline_from_runs(_step_runs(spark, root))

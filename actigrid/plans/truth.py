@@ -28,6 +28,7 @@ from actigrid.operators.tracks import (
     work_sector,
 )
 from actigrid.plans.common import table
+from actigrid.session import materialize
 
 KEYS = ["id", "do"]
 PLACEHOLDERS = ["other- non codable", "private/not coded"]
@@ -113,7 +114,12 @@ POS_FIELDS = ["label", "code", "sedentary_flag", "walking_flag", "modifier_2"]
 
 
 def truth_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Segments of the inner combination of both tracks, coded with the truth classes."""
+    """Segments of the inner combination of both tracks, coded with the truth classes
+    (materialized: many jobs read them from several branches)."""
+    return materialize(_truth_segments(spark, root))
+
+
+def _truth_segments(spark: SparkSession, root: str) -> DataFrame:
     runs = until_next(spark, root, extra=("modifier_1", "modifier_2", "modifier_3"))
     is_a = F.col("track") == "activity"
     runs = encode(runs, "label", table(spark, root, "activity_codebook"),
@@ -146,13 +152,18 @@ TRUTH_COLUMNS = [
 ]
 
 
-def truth_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Session-bounded ground-truth seconds with both tracks and the truth classes."""
-    ticks = explode_runs(truth_segments(spark, root))
+def timeline_from_segments(seg: DataFrame) -> DataFrame:
+    """Ground-truth seconds from :func:`truth_segments`."""
+    ticks = explode_runs(seg)
     ts = from_epoch_seconds("tick")
     return ticks.withColumns({"ts": ts}).withColumn("date", F.to_date("ts")).select(*TRUTH_COLUMNS)
 
 
+def truth_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Session-bounded ground-truth seconds with both tracks and the truth classes."""
+    return timeline_from_segments(_truth_segments(spark, root))
+
+
 def encode_truth_classes(spark: SparkSession, root: str) -> DataFrame:
     """Truth class columns per ground-truth second."""
     return truth_timeline(spark, root).select(
@@ -163,7 +174,7 @@ def encode_truth_classes(spark: SparkSession, root: str) -> DataFrame:
 def incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
     """Ground-truth seconds with a null in any required column."""
     required = ["activity_type", "posture", "sedentary_not", "walking_not", "activity_intensity"]
-    seg = truth_segments(spark, root)
+    seg = _truth_segments(spark, root)
     bad = None
     for c in required:
         bad = F.col(c).isNull() if bad is None else (bad | F.col(c).isNull())
@@ -180,7 +191,7 @@ def gap_distribution(spark: SparkSession, root: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    seg = truth_segments(spark, root).select(*KEYS, "start", "end")
+    seg = _truth_segments(spark, root).select(*KEYS, "start", "end")
     w = Window.partitionBy(*KEYS).orderBy("start")
     between = seg.withColumn("gap_s", F.col("start") - F.lag("end").over(w)).where(F.col("gap_s").isNotNull())
     inner = seg.where(F.col("end") > F.col("start")).select(

@@ -7,6 +7,7 @@ the job depends on are present with the expected types before any plan is built.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Required columns and their Spark types, per input table.
 TABLE_SCHEMAS: dict[str, dict[str, str]] = {
@@ -82,7 +83,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Schemas already read from a table's files, by path: a job reads the same table many
+# times while its plan is built, and inferring the schema once is enough.
+_SCHEMAS: dict[str, StructType] = {}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``root`` (one Parquet dataset per table) and validate it."""
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    known = _SCHEMAS.get(path)
+    if known is not None:
+        df = spark.read.schema(known).parquet(path)
+    else:
+        df = spark.read.parquet(path)
+        _SCHEMAS[path] = df.schema
     return validate_schema(df, name) if name in TABLE_SCHEMAS else df
