@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from actigrid.functions import participant_from_file, snap_to_epoch_ts
+from actigrid.functions import epoch_seconds, participant_from_file, snap_to_epoch_ts
 from actigrid.plans.common import table
 
 EPOCH_S = 30
@@ -118,24 +118,41 @@ def pair_sources(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _positions(df: DataFrame, group: list[str], order: list[str], bucket: F.Column, name: str) -> DataFrame:
+    """Add ``name``: the 1-based row number within ``group`` by ``order``, computed in two
+    levels so that no task holds a whole group. ``bucket`` must grow with the order
+    (for instance the day of the time column): rows are counted per (group, bucket),
+    the counts are prefix-summed per group (a small window over buckets), and rows are
+    numbered within their (group, bucket) and shifted by that offset."""
+    b = df.withColumn("_bucket", bucket)
+    counts = b.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    wb = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_cnt").over(wb), F.lit(0)).alias("_offset"))
+    w = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    numbered = b.join(offsets, [*group, "_bucket"], "inner")
+    return numbered.withColumn(name, (F.col("_offset") + F.row_number().over(w)).cast("bigint")).drop("_bucket", "_offset")
+
+
 def bouts(aligned: DataFrame, min_rows: int = MIN_BOUT) -> DataFrame:
     """Runs of at least ``min_rows`` consecutive positive rows per participant and device.
 
     Rows are numbered per participant by (epoch_ts, cycle_a, cycle_b) as ``pos``; rows
     that tie are identical, so the numbering is deterministic in every column used.
     A run is a gaps-and-islands group: pos minus the row's rank among positive rows.
+    Both numberings are two-level (per participant-day, then offset), so a participant
+    with a large share of all epochs is still spread over many tasks.
     """
-    w = Window.partitionBy("participant").orderBy("epoch_ts", "cycle_a", "cycle_b")
-    numbered = aligned.withColumn("pos", F.row_number().over(w).cast("bigint"))
+    day = F.floor(epoch_seconds("epoch_ts") / 86400)
+    numbered = _positions(aligned, ["participant"], ["epoch_ts", "cycle_a", "cycle_b"], day, "pos")
     per_device = numbered.select(
-        "participant", "pos",
+        "participant", "pos", "epoch_ts",
         F.explode(F.array(
             F.struct(F.lit("a").alias("device"), F.col("cycle_a").alias("value")),
             F.struct(F.lit("b").alias("device"), F.col("cycle_b").alias("value")),
         )).alias("_d"),
-    ).select("participant", "pos", "_d.device", "_d.value").where(F.col("value") > 0)
-    wd = Window.partitionBy("participant", "device").orderBy("pos")
-    islands = per_device.withColumn("_island", F.col("pos") - F.row_number().over(wd))
+    ).select("participant", "pos", "epoch_ts", "_d.device", "_d.value").where(F.col("value") > 0)
+    ranked = _positions(per_device, ["participant", "device"], ["pos"], F.floor(epoch_seconds("epoch_ts") / 86400), "_rank")
+    islands = ranked.withColumn("_island", F.col("pos") - F.col("_rank"))
     return (
         islands.groupBy("participant", "device", "_island")
         .agg(F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"), F.count(F.lit(1)).cast("bigint").alias("n"))

@@ -27,10 +27,15 @@ class MergeInputs:
     """The two run-level inputs of the merge jobs, materialized once per job: the
     ground-truth segments and the step-count runs. Every branch of a job reads these."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, materialized: bool = True):
         self.spark, self.root = spark, root
-        self.truth_segments = truth_plans.truth_segments(spark, root)
-        self.step_runs = step_plans.step_runs(spark, root)
+        if materialized:
+            self.truth_segments = truth_plans.truth_segments(spark, root)
+            self.step_runs = step_plans.step_runs(spark, root)
+        else:
+            # For jobs that read each input once, a written copy would only add work.
+            self.truth_segments = truth_plans._truth_segments(spark, root)
+            self.step_runs = step_plans._step_runs(spark, root)
 
     def truth_timeline(self) -> DataFrame:
         return truth_plans.timeline_from_segments(self.truth_segments)
@@ -67,7 +72,7 @@ def _bounds(inp: MergeInputs) -> DataFrame:
 
 def compare_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Per session, start and end differences between the behaviour and step timelines."""
-    b = _bounds(MergeInputs(spark, root))
+    b = _bounds(MergeInputs(spark, root, materialized=False))
     return b.select(
         *KEYS,
         from_epoch_seconds("a_start_s").alias("a_start"), from_epoch_seconds("a_end_s").alias("a_end"),
