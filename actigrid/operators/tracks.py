@@ -31,21 +31,22 @@ def merge_track_segments(
 ) -> DataFrame:
     """Segments over which every track's state is constant (full outer combination).
 
-    ``runs`` hold contiguous runs per (keys, track) with ``start``/``end``; ``fields``
+    ``runs`` hold disjoint runs per (keys, track) with ``start``/``end``; ``fields``
     names, per track value, the payload columns to carry. The result has keys,
     ``start``, ``end`` and ``<track>_<field>`` columns, NULL where a track has no tick.
     Seconds covered by no track give no segment.
 
-    Every run emits a change point at its start, and a track's last run one more at its
-    end + 1 where the track stops. One pass over the runs, one aggregate per change
-    point and one running window per session: all keyed by the session.
+    Every run emits a change point at its start, and one more at its end + 1 when the
+    track's next run does not start there (a gap or the track's end). One pass over the
+    runs, one aggregate per change point and one running window per session: all keyed
+    by the session.
     """
-    w_track = Window.partitionBy(*keys, track)
-    marked = runs.withColumn("_grid_end", F.max("end").over(w_track))
+    w_track = Window.partitionBy(*keys, track).orderBy("start")
+    marked = runs.withColumn("_next_start", F.lead("start").over(w_track))
     change = F.array(
         F.struct(F.col("start").alias("tick"), F.lit(True).alias("present")),
         F.when(
-            F.col("end") == F.col("_grid_end"),
+            F.col("_next_start").isNull() | (F.col("_next_start") > F.col("end") + 1),
             F.struct((F.col("end") + 1).alias("tick"), F.lit(False).alias("present")),
         ),
     )

@@ -199,23 +199,33 @@ def two_track_segments(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+TIMELINE_FIELDS = [
+    "activity_type", "broad_domain", "reporting_domain", "posture", "posture_broad", "posture_reporting",
+    "sed_class", "intensity", "work_type",
+]
+
+
 def two_track_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned two-track timeline: coded seconds with clock time and steps."""
-    from actigrid.plans.steps import count_steps_per_second
+    """The cleaned two-track timeline: coded seconds with clock time and steps.
 
-    seg = two_track_segments(spark, root)
+    Step counts are runs too, so they join the coded segments through the same
+    change-point merge (no per-second join); seconds are generated once, at the end.
+    """
+    from actigrid.plans.steps import count_step_runs
+
+    seg = two_track_segments(spark, root).withColumn("track", F.lit("timeline"))
+    steps = count_step_runs(spark, root).withColumn("track", F.lit("steps"))
+    runs = seg.unionByName(steps, allowMissingColumns=True)
+    merged = merge_track_segments(runs, {"timeline": TIMELINE_FIELDS, "steps": ["steps", "quality"]})
+    merged = merged.where(F.col("timeline_activity_type").isNotNull() | F.col("timeline_posture").isNotNull())
     sessions = normalize_session_log(table(spark, root, "session_log"))
-    seg = attach_session_start(seg, sessions).drop("conflict")
-    ticks = explode_runs(seg)
-    steps = count_steps_per_second(spark, root).select(
-        *KEYS, F.col("second").alias("tick"), "quality", "steps"
-    )
-    out = ticks.join(steps, [*KEYS, "tick"], "left")
-    out = out.withColumn("date_time", add_seconds("start_ts", "tick")).withColumn("date", F.to_date("date_time"))
+    merged = attach_session_start(merged, sessions).drop("conflict")
+    ticks = explode_runs(merged)
+    out = ticks.withColumn("date_time", add_seconds("start_ts", "tick")).withColumn("date", F.to_date("date_time"))
     return out.select(
-        *KEYS, "tick", "date", "date_time", "activity_type", "broad_domain", "reporting_domain",
-        "posture", "posture_broad", "posture_reporting", "sed_class", "intensity", "work_type",
-        "quality", "steps",
+        *KEYS, "tick", "date", "date_time",
+        *[F.col(f"timeline_{c}").alias(c) for c in TIMELINE_FIELDS],
+        F.col("steps_quality").alias("quality"), F.col("steps_steps").cast("bigint").alias("steps"),
     )
 
 

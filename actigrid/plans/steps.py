@@ -122,6 +122,11 @@ def _step_runs(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("end") >= F.col("start"))
 
 
+def count_step_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of the per-second step count: keys, start, end (seconds), steps, quality."""
+    return _step_runs(spark, root).select(*KEYS, "start", "end", "steps", "quality")
+
+
 def count_steps_per_second(spark: SparkSession, root: str) -> DataFrame:
     """Steps per session second, zero-filled, with the quality in force."""
     return explode_runs(_step_runs(spark, root), tick="second").select(*KEYS, "second", "steps", "quality")
