@@ -248,3 +248,62 @@ def refine_exercise(spark: SparkSession, root: str) -> DataFrame:
     ev = prepared_events(table(spark, root, "behavior_events")).where(F.col("track") == "activity")
     ev = with_codes(ev, *_codebooks(spark, root))
     return ev.select("seq", refine_exercise_expr(F.col("code"), F.col("modifier_1")).alias("activity_type"))
+
+
+# Independent SQL statement (DuckDB dialect) of the carry-forward expansion, over the
+# tables registered as views by name: a generated grid with an as-of join to the
+# surviving events, where the job expands runs. The tests compare the two.
+
+OFFSET_SQL = """CASE WHEN regexp_full_match(trim({t}), '[0-9]+(:[0-9]+){{0,2}}([.,;][0-9]+)?')
+  THEN CAST(CAST(list_reduce(list_transform(string_split(regexp_extract(trim({t}), '^([0-9:]+)', 1), ':'),
+                                            lambda x: CAST(x AS DECIMAL(38,0))), lambda a, b: a * 60 + b) AS VARCHAR)
+            || '.' || coalesce(nullif(regexp_extract(trim({t}), '[.,;]([0-9]+)$', 1), ''), '0') AS DOUBLE) END"""
+
+LABEL_SQL = "lower(trim(regexp_replace(replace(replace({b}, '–', '-'), '—', '-'), '\\s+', ' ', 'g')))"
+
+TRACK_SQL = """CASE WHEN {l} IS NULL THEN NULL
+  WHEN trim(split_part({l}, '-', 1)) IN ('sl','pc','ha','ca','wrk','edu','org','pur','eat','les','ex','trav','other') THEN 'activity'
+  WHEN trim(split_part({l}, '-', 1)) IN ('sb','la','wa','sp') OR {l} = 'private/not coded' THEN 'posture'
+  ELSE 'none' END"""
+
+KEYED_EVENTS_SQL = f"""
+SELECT seq, event_type, modifier_2, duration_sf, date_time_absolute,
+       CASE WHEN regexp_full_match(trim(regexp_split_to_array(trim(observation), '[_-]')[2]), '[0-9]{{1,18}}')
+            THEN CAST(trim(regexp_split_to_array(trim(observation), '[_-]')[2]) AS BIGINT) END AS id,
+       CASE WHEN regexp_full_match(trim(regexp_split_to_array(trim(observation), '[_-]')[3]), '[0-9]{{1,18}}')
+            THEN CAST(trim(regexp_split_to_array(trim(observation), '[_-]')[3]) AS BIGINT) END AS "do",
+       {LABEL_SQL.format(b="behavior")} AS label,
+       {TRACK_SQL.format(l=LABEL_SQL.format(b="behavior"))} AS track,
+       {OFFSET_SQL.format(t="time_relative_hms")} AS offset_s
+FROM (SELECT DISTINCT * FROM behavior_events)
+"""
+
+EXPAND_CARRY_FORWARD_SQL = f"""
+WITH s AS (
+  SELECT * FROM ({KEYED_EVENTS_SQL})
+  WHERE lower(trim(event_type)) = 'state start' AND id IS NOT NULL AND "do" IS NOT NULL
+    AND offset_s IS NOT NULL AND offset_s >= 0 AND track IN ('activity', 'posture')
+),
+g AS (
+  SELECT id, "do", track,
+         CAST(CASE WHEN min(offset_s) < 0.001 THEN 0 ELSE ceil(min(offset_s)) END AS BIGINT) AS g0,
+         CAST(floor(max(greatest(offset_s + coalesce(duration_sf, 0), offset_s))) AS BIGINT) AS g1,
+         min(offset_s) >= 0.001 AS late
+  FROM s GROUP BY id, "do", track
+),
+surv AS (
+  SELECT *, CAST(floor(offset_s) AS BIGINT) AS sec FROM s
+  QUALIFY row_number() OVER (PARTITION BY id, "do", track, floor(offset_s) ORDER BY offset_s DESC, seq DESC) = 1
+),
+m AS (
+  SELECT id, "do", track, sec, label,
+         last_value(modifier_2 IGNORE NULLS) OVER (PARTITION BY id, "do", track ORDER BY sec
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS modifier
+  FROM surv
+),
+grid AS (
+  SELECT id, "do", track, g0, late, unnest(generate_series(g0, greatest(g1, g0))) AS tick FROM g
+)
+SELECT grid.id, grid."do", grid.track, grid.tick, m.label, m.modifier, grid.tick = grid.g0 AND grid.late AS late_start
+FROM grid ASOF LEFT JOIN m ON grid.id = m.id AND grid."do" = m."do" AND grid.track = m.track AND grid.tick >= m.sec
+"""

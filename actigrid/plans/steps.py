@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from actigrid.functions import epoch_seconds, from_epoch_seconds, observation_keys, parse_offset
 from actigrid.operators.runs import explode_runs
 from actigrid.plans.common import table
+from actigrid.plans.relative import OFFSET_SQL
 from actigrid.session import materialize
 
 KEYS = ["id", "do"]
@@ -149,3 +150,40 @@ def timeline_from_runs(runs: DataFrame) -> DataFrame:
 def step_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Per-second step counts on the absolute clock; non-codeable seconds with steps become codable."""
     return timeline_from_runs(_step_runs(spark, root))
+
+
+# Independent SQL statement (DuckDB dialect) of the per-second step count, over the
+# tables registered as views by name: a generated grid with an as-of join looking
+# forward to the next step second, where the job builds runs. The tests compare the two.
+
+COUNT_STEPS_PER_SECOND_SQL = """
+WITH r AS (
+  SELECT seq, behavior,
+         TRY_CAST(trim(regexp_split_to_array(trim(observation), '[_-]')[2]) AS BIGINT) AS id,
+         TRY_CAST(trim(regexp_split_to_array(trim(observation), '[_-]')[3]) AS BIGINT) AS "do",
+         coalesce(lower(trim(behavior)) = 'step', false) AS is_step,
+         CASE WHEN lower(trim(behavior)) = 'non-codeable' THEN 'Non-codeable'
+              WHEN lower(trim(behavior)) = 'codable' THEN 'Codable' ELSE trim(behavior) END AS marker,
+         {offset} AS offset_s
+  FROM step_events
+),
+k AS (SELECT * FROM r WHERE id IS NOT NULL AND "do" IS NOT NULL),
+tagged AS (
+  SELECT *, last_value(CASE WHEN NOT is_step THEN marker END IGNORE NULLS)
+              OVER (PARTITION BY id, "do" ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS quality
+  FROM k
+),
+last_marker AS (SELECT id, "do", arg_max(marker, seq) AS m FROM k WHERE NOT is_step GROUP BY id, "do"),
+per_sec AS (
+  SELECT id, "do", CAST(floor(offset_s) AS BIGINT) AS sec, count(*) AS n, arg_min_null(quality, seq) AS q
+  FROM tagged WHERE is_step AND offset_s IS NOT NULL GROUP BY id, "do", floor(offset_s)
+),
+g AS (SELECT id, "do", CASE WHEN min(sec) = 0 THEN 0 ELSE 1 END AS g0, max(sec) AS g1 FROM per_sec GROUP BY id, "do"),
+grid AS (SELECT id, "do", g1, unnest(generate_series(g0, g1)) AS second FROM g)
+SELECT grid.id, grid."do", grid.second, coalesce(here.n, 0) AS steps,
+       CASE WHEN grid.second = grid.g1 THEN lm.m ELSE nxt.q END AS quality
+FROM grid
+ASOF LEFT JOIN per_sec nxt ON grid.id = nxt.id AND grid."do" = nxt."do" AND nxt.sec > grid.second
+LEFT JOIN per_sec here ON grid.id = here.id AND grid."do" = here."do" AND grid.second = here.sec
+LEFT JOIN last_marker lm ON grid.id = lm.id AND grid."do" = lm."do"
+""".replace("{offset}", "(" + OFFSET_SQL.format(t="time_relative_hmsf") + ")")

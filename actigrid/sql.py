@@ -5,7 +5,7 @@ Each statement lives beside its job's code; this module only gathers them by job
 
 from __future__ import annotations
 
-from actigrid.plans import devices, ingest, profile
+from actigrid.plans import absolute, devices, ingest, profile, relative, steps
 
 
 def oracle_statements() -> dict[str, str]:
@@ -23,4 +23,7 @@ def oracle_statements() -> dict[str, str]:
         "session_spans": profile.SESSION_SPANS_SQL,
         "duration_summary": profile.DURATION_SUMMARY_SQL,
         "ingest_device_a": devices.INGEST_DEVICE_A_SQL,
+        "expand_carry_forward": relative.EXPAND_CARRY_FORWARD_SQL,
+        "expand_as_of": absolute.EXPAND_AS_OF_SQL,
+        "count_steps_per_second": steps.COUNT_STEPS_PER_SECOND_SQL,
     }

@@ -70,3 +70,30 @@ def test_job_matches_sql(spark, data_dir, name, folder):
     cols = list(ours.columns)
     assert sorted(cols) == sorted(theirs.columns)
     assert _canon(ours, cols) == _canon(theirs, cols)
+
+
+LARGE_JOBS = {
+    "expand_carry_forward": "relative",
+    "expand_as_of": "absolute",
+    "count_steps_per_second": "steps",
+}
+
+
+@pytest.mark.parametrize("name", sorted(LARGE_JOBS))
+def test_expansion_matches_sql(spark, data_dir, tmp_path, name):
+    """Expansions produce millions of rows, so both sides are compared inside Spark."""
+    import importlib
+
+    root = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    con.execute(f"COPY ({oracle_statements()[name]}) TO '{tmp_path}/sql.parquet' (FORMAT PARQUET)")
+    ours = getattr(importlib.import_module(f"actigrid.plans.{LARGE_JOBS[name]}"), name)(spark, root)
+    theirs = spark.read.parquet(f"{tmp_path}/sql.parquet")
+    types = dict(ours.dtypes)
+    theirs = theirs.select(*[theirs[c].cast(types[c]).alias(c) for c in ours.columns])
+    assert ours.count() == theirs.count()
+    assert ours.exceptAll(theirs).count() == 0
+    assert theirs.exceptAll(ours).count() == 0
