@@ -186,3 +186,57 @@ SELECT k.seq, k.id, k."do" FROM k
 WHERE k.id IS NOT NULL AND k."do" IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM s WHERE s.id = k.id AND s."do" = k."do")
 """
+
+CLOCK_FORMATS_SQL = "['%I:%M:%S %p', '%I:%M %p', '%H:%M:%S', '%H:%M']"
+
+NORMALIZE_SESSION_LOG_SQL = f"""
+WITH r AS (
+  SELECT id, "do",
+         TRY_CAST(printf('%04d-%02d-%02d', start_year, start_month, start_day) AS DATE) AS day,
+         try_strptime(upper(trim(regexp_replace(start_time, '\\s+', ' ', 'g'))), {CLOCK_FORMATS_SQL}) AS s_clock,
+         try_strptime(upper(trim(regexp_replace(stop_time, '\\s+', ' ', 'g'))), {CLOCK_FORMATS_SQL}) AS e_clock
+  FROM session_log
+),
+i AS (
+  SELECT id, "do",
+         day + (s_clock - date_trunc('day', s_clock)) AS start_ts,
+         day + (e_clock - date_trunc('day', e_clock))
+             + CASE WHEN (e_clock - date_trunc('day', e_clock)) < (s_clock - date_trunc('day', s_clock)) THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END AS stop_ts
+  FROM r
+)
+SELECT id, "do",
+       CASE WHEN count(DISTINCT (start_ts, stop_ts)) = 1 THEN any_value(start_ts) END AS start_ts,
+       CASE WHEN count(DISTINCT (start_ts, stop_ts)) = 1 THEN any_value(stop_ts) END AS stop_ts,
+       count(*) AS entries,
+       count(DISTINCT (start_ts, stop_ts)) > 1 AS conflict
+FROM i GROUP BY id, "do"
+"""
+
+NORMALIZE_OFFSETS_SQL = """
+SELECT seq, {offset} AS offset_s,
+       coalesce(trim(time_relative_hms) <> '', false) AND {offset} IS NULL AS bad
+FROM (SELECT DISTINCT * FROM behavior_events)
+"""
+
+FORMAT_TIME_COLUMNS_SQL = """
+WITH o AS (SELECT seq, {offset} AS offset_s FROM (SELECT DISTINCT * FROM behavior_events)),
+h AS (SELECT seq, offset_s, CAST(round_even(CAST(offset_s AS DECIMAL(38,6)) * 100, 0) AS BIGINT) AS hs
+      FROM o WHERE offset_s IS NOT NULL AND offset_s >= 0)
+SELECT seq,
+       printf('%d:%02d:%02d.%02d', (hs // 100) // 3600, ((hs // 100) // 60) % 60, (hs // 100) % 60, hs % 100) AS hms_text,
+       printf('%d:%02d:%02d', CAST(floor(offset_s) AS BIGINT) // 3600, (CAST(floor(offset_s) AS BIGINT) // 60) % 60,
+              CAST(floor(offset_s) AS BIGINT) % 60) AS key_text
+FROM h
+"""
+
+ANCHOR_OFFSETS_SQL = """
+WITH k AS ({keyed}),
+l AS ({log})
+SELECT k.seq, k.id, k."do", k.offset_s,
+       l.start_ts + to_microseconds(CAST(round(k.offset_s * 1000000) AS BIGINT)) AS event_ts,
+       CAST(l.start_ts + to_microseconds(CAST(round(k.offset_s * 1000000) AS BIGINT)) AS DATE) AS date,
+       CAST(floor(k.offset_s * 10 + 1e-6) AS BIGINT) AS tenths
+FROM k LEFT JOIN l ON k.id = l.id AND k."do" = l."do"
+WHERE lower(trim(k.event_type)) = 'state start' AND k.id IS NOT NULL AND k."do" IS NOT NULL
+  AND k.offset_s IS NOT NULL AND k.offset_s >= 0
+"""

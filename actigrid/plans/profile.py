@@ -383,3 +383,8 @@ SELECT track, count(d) AS n, count(*) FILTER (WHERE d IS NULL) AS missing, count
        quantile_cont(d, 0.05) AS p05, quantile_cont(d, 0.5) AS p50, quantile_cont(d, 0.95) AS p95, max(d) AS max
 FROM t GROUP BY track
 """
+
+LABEL_FREQUENCIES_SQL = """
+WITH l AS (SELECT {label} AS label FROM (SELECT DISTINCT * FROM behavior_events) WHERE lower(trim(event_type)) = 'state start')
+SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM l GROUP BY label
+"""

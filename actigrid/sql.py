@@ -8,6 +8,10 @@ from __future__ import annotations
 from actigrid.plans import absolute, devices, ingest, profile, relative, steps
 
 
+def _offset(column: str) -> str:
+    return "(" + relative.OFFSET_SQL.format(t=column) + ")"
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name -> SQL over the study tables registered as views under their names."""
     return {
@@ -24,6 +28,11 @@ def oracle_statements() -> dict[str, str]:
         "duration_summary": profile.DURATION_SUMMARY_SQL,
         "ingest_device_a": devices.INGEST_DEVICE_A_SQL,
         "expand_carry_forward": relative.EXPAND_CARRY_FORWARD_SQL,
+        "normalize_session_log": ingest.NORMALIZE_SESSION_LOG_SQL,
+        "normalize_offsets": ingest.NORMALIZE_OFFSETS_SQL.replace("{offset}", _offset("time_relative_hms")),
+        "format_time_columns": ingest.FORMAT_TIME_COLUMNS_SQL.replace("{offset}", _offset("time_relative_hms")),
+        "anchor_offsets": ingest.ANCHOR_OFFSETS_SQL.format(keyed=relative.KEYED_EVENTS_SQL, log=ingest.NORMALIZE_SESSION_LOG_SQL),
+        "label_frequencies": profile.LABEL_FREQUENCIES_SQL.replace("{label}", relative.LABEL_SQL.format(b="behavior")),
         "expand_as_of": absolute.EXPAND_AS_OF_SQL,
         "count_steps_per_second": steps.COUNT_STEPS_PER_SECOND_SQL,
     }

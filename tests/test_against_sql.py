@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from actigrid.plans import devices, ingest, profile
+from actigrid.plans import devices, ingest, profile, truth
 from actigrid.sql import oracle_statements
 
 JOBS = {
@@ -27,6 +27,11 @@ JOBS = {
     "session_spans": profile.session_spans,
     "duration_summary": profile.duration_summary,
     "ingest_device_a": devices.ingest_device_a,
+    "normalize_session_log": ingest.normalize_session_log,
+    "normalize_offsets": ingest.normalize_offsets,
+    "format_time_columns": ingest.format_time_columns,
+    "anchor_offsets": truth.anchor_offsets,
+    "label_frequencies": profile.label_frequencies,
 }
 TABLES = ["behavior_events", "session_log", "step_events", "session_cuts", "coded_seconds", "device_a_epochs"]
 
@@ -53,6 +58,8 @@ def _canon(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
             return v.to_pydatetime().replace(tzinfo=None)
         if isinstance(v, dt.datetime):
             return v.replace(tzinfo=None)
+        if isinstance(v, dt.date):
+            return dt.datetime.combine(v, dt.time())
         return v
 
     rows = [tuple(norm(v) for v in r) for r in df[cols].itertuples(index=False)]
