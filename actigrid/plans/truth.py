@@ -203,3 +203,46 @@ def gap_distribution(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("gap_s")
         .agg(F.sum("n").cast("bigint").alias("n"))
     )
+
+
+# Independent SQL statement (DuckDB dialect) of the until-next expansion, over the
+# tables registered as views by name: collisions resolved with window ranks, intervals
+# generated per event. The tests compare the job with it.
+
+EXPAND_UNTIL_NEXT_SQL = """
+WITH k AS ({keyed}),
+l AS ({log}),
+a AS (
+  SELECT k.seq, k.id, k."do", k.track, k.label, k.offset_s,
+         l.start_ts + to_microseconds(CAST(round(k.offset_s * 1000000) AS BIGINT)) AS event_ts,
+         CAST(floor(k.offset_s * 10 + 1e-6) AS BIGINT) % 10 AS tenth,
+         epoch_us(l.start_ts) // 1000000 AS lo, epoch_us(l.stop_ts) // 1000000 AS hi
+  FROM k JOIN l ON k.id = l.id AND k."do" = l."do"
+  WHERE lower(trim(k.event_type)) = 'state start' AND k.offset_s IS NOT NULL AND k.offset_s >= 0
+    AND k.track IN ('activity', 'posture') AND l.start_ts IS NOT NULL AND l.stop_ts IS NOT NULL
+),
+s AS (SELECT *, CAST(floor(epoch_us(event_ts) / 1000000) AS BIGINT) AS sec FROM a),
+scored AS (
+  SELECT *,
+         CASE WHEN row_number() OVER (PARTITION BY id, "do", track, sec ORDER BY tenth, seq) = 1
+              THEN max(tenth) OVER (PARTITION BY id, "do", track, sec) - min(tenth) OVER (PARTITION BY id, "do", track, sec)
+              ELSE 10 - max(tenth) OVER (PARTITION BY id, "do", track, sec) END AS score
+  FROM s
+),
+picked AS (
+  SELECT * FROM scored
+  QUALIFY row_number() OVER (
+    PARTITION BY id, "do", track, sec
+    ORDER BY CASE WHEN track = 'posture' THEN score END DESC NULLS LAST,
+             CASE WHEN track = 'posture' THEN seq END ASC,
+             CASE WHEN track <> 'posture' THEN offset_s END DESC,
+             CASE WHEN track <> 'posture' THEN seq END DESC) = 1
+),
+iv AS (
+  SELECT id, "do", track, label, greatest(sec, lo) AS first_s,
+         least(coalesce(lead(sec) OVER (PARTITION BY id, "do", track ORDER BY sec), hi + 1), hi + 1) - 1 AS last_s
+  FROM picked
+)
+SELECT id, "do", track, make_timestamp(t * 1000000) AS ts, label
+FROM (SELECT id, "do", track, label, unnest(generate_series(first_s, last_s)) AS t FROM iv WHERE last_s >= first_s)
+"""

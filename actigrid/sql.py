@@ -5,7 +5,7 @@ Each statement lives beside its job's code; this module only gathers them by job
 
 from __future__ import annotations
 
-from actigrid.plans import absolute, devices, ingest, profile, relative, steps
+from actigrid.plans import absolute, devices, ingest, profile, relative, steps, truth
 
 
 def _offset(column: str) -> str:
@@ -34,5 +34,6 @@ def oracle_statements() -> dict[str, str]:
         "anchor_offsets": ingest.ANCHOR_OFFSETS_SQL.format(keyed=relative.KEYED_EVENTS_SQL, log=ingest.NORMALIZE_SESSION_LOG_SQL),
         "label_frequencies": profile.LABEL_FREQUENCIES_SQL.replace("{label}", relative.LABEL_SQL.format(b="behavior")),
         "expand_as_of": absolute.EXPAND_AS_OF_SQL,
+        "expand_until_next": truth.EXPAND_UNTIL_NEXT_SQL.format(keyed=relative.KEYED_EVENTS_SQL, log=ingest.NORMALIZE_SESSION_LOG_SQL),
         "count_steps_per_second": steps.COUNT_STEPS_PER_SECOND_SQL,
     }

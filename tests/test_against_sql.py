@@ -83,6 +83,7 @@ LARGE_JOBS = {
     "expand_carry_forward": "relative",
     "expand_as_of": "absolute",
     "count_steps_per_second": "steps",
+    "expand_until_next": "truth",
 }
 
 
