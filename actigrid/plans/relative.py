@@ -307,3 +307,33 @@ grid AS (
 SELECT grid.id, grid."do", grid.track, grid.tick, m.label, m.modifier, grid.tick = grid.g0 AND grid.late AS late_start
 FROM grid ASOF LEFT JOIN m ON grid.id = m.id AND grid."do" = m."do" AND grid.track = m.track AND grid.tick >= m.sec
 """
+
+# Codes of distinct labels: the longest matching prefix entry, else the exact entry.
+CODE_OF_LABELS_SQL = """
+SELECT lab.label, coalesce(p.code, x.code) AS code
+FROM {labels} lab
+LEFT JOIN (
+  SELECT lab.label, c.code FROM {labels} lab
+  JOIN {codebook} c ON lower(trim(c.match)) = 'prefix' AND starts_with(lab.label, c.label)
+  QUALIFY row_number() OVER (PARTITION BY lab.label ORDER BY length(c.label) DESC, c.label) = 1
+) p ON lab.label = p.label
+LEFT JOIN (
+  SELECT label, any_value(code) AS code FROM {codebook} WHERE lower(trim(match)) = 'exact' GROUP BY label
+) x ON lab.label = x.label
+"""
+
+MERGE_TRACKS_SQL = f"""
+WITH cf AS ({EXPAND_CARRY_FORWARD_SQL}),
+a AS (SELECT * FROM cf WHERE track = 'activity'),
+p AS (SELECT * FROM cf WHERE track = 'posture'),
+al AS (SELECT DISTINCT label FROM a),
+pl AS (SELECT DISTINCT label FROM p),
+ac AS ({CODE_OF_LABELS_SQL.format(labels="al", codebook="activity_codebook")}),
+pc AS ({CODE_OF_LABELS_SQL.format(labels="pl", codebook="posture_codebook")})
+SELECT coalesce(a.id, p.id) AS id, coalesce(a."do", p."do") AS "do", coalesce(a.tick, p.tick) AS tick,
+       a.label AS activity_label, p.label AS posture_label, ac.code AS activity_code, pc.code AS posture_code,
+       coalesce(p.modifier, a.modifier) AS intensity_modifier, coalesce(a.label, p.label) AS label
+FROM a FULL OUTER JOIN p ON a.id = p.id AND a."do" = p."do" AND a.tick = p.tick
+LEFT JOIN ac ON a.label = ac.label
+LEFT JOIN pc ON p.label = pc.label
+"""

@@ -28,6 +28,7 @@ def oracle_statements() -> dict[str, str]:
         "duration_summary": profile.DURATION_SUMMARY_SQL,
         "ingest_device_a": devices.INGEST_DEVICE_A_SQL,
         "expand_carry_forward": relative.EXPAND_CARRY_FORWARD_SQL,
+        "merge_tracks": relative.MERGE_TRACKS_SQL,
         "normalize_session_log": ingest.NORMALIZE_SESSION_LOG_SQL,
         "normalize_offsets": ingest.NORMALIZE_OFFSETS_SQL.replace("{offset}", _offset("time_relative_hms")),
         "format_time_columns": ingest.FORMAT_TIME_COLUMNS_SQL.replace("{offset}", _offset("time_relative_hms")),

@@ -33,7 +33,10 @@ JOBS = {
     "anchor_offsets": truth.anchor_offsets,
     "label_frequencies": profile.label_frequencies,
 }
-TABLES = ["behavior_events", "session_log", "step_events", "session_cuts", "coded_seconds", "device_a_epochs"]
+TABLES = [
+    "behavior_events", "session_log", "step_events", "session_cuts", "coded_seconds", "device_a_epochs",
+    "activity_codebook", "posture_codebook",
+]
 
 
 def _duck(folder: str, sql: str) -> pd.DataFrame:
@@ -84,6 +87,7 @@ LARGE_JOBS = {
     "expand_as_of": "absolute",
     "count_steps_per_second": "steps",
     "expand_until_next": "truth",
+    "merge_tracks": "relative",
 }
 
 
