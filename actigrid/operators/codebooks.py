@@ -23,8 +23,6 @@ class CodebookTooLarge(ValueError):
     """The codebook exceeds :data:`MAX_CODEBOOK_ROWS`."""
 
 
-def _match_kind() -> Column:
-    return F.lower(F.trim(F.col("match")))
 
 
 # Fetched codebooks, keyed by their files and columns: a job looks up the same codebook
@@ -61,19 +59,6 @@ def prefix_lookup(label: Column, entries: list[dict], columns: list[str]) -> Col
     return chain if chain is not None else F.lit(None).cast(f"struct<{struct_type}>")
 
 
-def codebook_lookup(label: Column, entries: list[dict], columns: list[str]) -> Column:
-    """Expression form of a lookup (prefix entries, then exact ones), for tiny vocabularies."""
-    exact = {}
-    for e in entries:
-        if (e["match"] or "").strip().lower() == "exact" and e["label"]:
-            exact.setdefault(e["label"], e)
-    result = prefix_lookup(label, entries, columns)
-    if exact:
-        kv = []
-        for k in sorted(exact):
-            kv += [F.lit(k), F.struct(*[F.lit(exact[k][c]).cast("string").alias(c) for c in columns])]
-        result = F.coalesce(result, F.try_element_at(F.create_map(*kv), label))
-    return F.when(label.isNotNull(), result)
 
 
 def encode(

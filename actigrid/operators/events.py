@@ -66,11 +66,6 @@ def start_events(raw: DataFrame) -> DataFrame:
     return prepared_events(raw).where(is_state_start())
 
 
-def keyed_start_events(raw: DataFrame) -> DataFrame:
-    """Start events of a known session on the activity or posture track."""
-    return start_events(raw).where(
-        F.col("id").isNotNull() & F.col("do").isNotNull() & F.col("track").isin(TRACKS)
-    )
 
 
 def session_events(raw: DataFrame) -> DataFrame:

@@ -142,10 +142,6 @@ def dominant_per_second(events: DataFrame, keys: list[str], seq: str = "seq") ->
     )
 
 
-def latest_per_second(events: DataFrame, keys: list[str], t: str = "offset_s", seq: str = "seq") -> DataFrame:
-    """One event per ``keys`` group (keys include the second): the largest (t, seq)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(t).desc(), F.col(seq).desc())
-    return events.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def one_per_second(events: DataFrame, keys: list[str], t: str = "offset_s", seq: str = "seq", track: str = "track") -> DataFrame:

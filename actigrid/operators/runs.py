@@ -44,8 +44,3 @@ def explode_runs(
     out = short.unionByName(long_)
     return out.drop(start, end) if drop_bounds else out
 
-
-def runs_total(runs: DataFrame, start: str = "start", end: str = "end") -> DataFrame:
-    """Number of ticks the non-empty runs would expand to (a size check before expanding)."""
-    s, e = F.col(start), F.col(end)
-    return runs.where(e >= s).agg(F.sum(e - s + 1).cast("bigint").alias("ticks"))

@@ -30,8 +30,6 @@ from actigrid.operators.tracks import (
 from actigrid.plans.common import table
 
 KEYS = ["id", "do"]
-ACTIVITY_ROLLUPS = ["code", "broad_domain", "reporting_domain"]
-POSTURE_ROLLUPS = ["code", "broad_class", "reporting_class"]
 ACTIVITY_FIELDS = ["label", "modifier_2", "modifier_1", "modifier_3", "code", "broad_domain", "reporting_domain"]
 POSTURE_FIELDS = ["label", "modifier_2", "code", "broad_class", "reporting_class"]
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -64,19 +62,3 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    A cluster names a shared folder there; the session setting always wins. ``fallback``
-    is only used (and then installed) when the session has none, as in local tests.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set; pass a shared folder as fallback")
-    os.makedirs(fallback, exist_ok=True) if "://" not in fallback else None
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
