@@ -26,6 +26,8 @@ from actigrid.functions.time import (
     format_hms_key,
     from_epoch_seconds,
     parse_clock_seconds,
+    parse_day_and_clock,
+    parse_iso_datetime,
     parse_offset,
     seconds_between,
     snap_to_epoch_ts,
@@ -36,5 +38,5 @@ __all__ = [
     "add_seconds", "blank_to_null", "collapse_spaces", "epoch_seconds", "floor_to_second",
     "format_hms", "format_hms_key", "from_epoch_seconds", "integer_token", "is_copy_observation",
     "label_prefix", "label_track", "normalize_label", "observation_keys", "parse_clock_seconds",
-    "parse_offset", "participant_from_file", "seconds_between", "session_id_token", "snap_to_epoch_ts",
+    "parse_day_and_clock", "parse_iso_datetime", "parse_offset", "participant_from_file", "seconds_between", "session_id_token", "snap_to_epoch_ts",
 ]

@@ -120,3 +120,41 @@ def format_hms_key(seconds) -> Column:
     """H:MM:SS with the fraction truncated (join-key form)."""
     whole = F.floor(_col(seconds)).cast("bigint")
     return F.format_string("%d:%02d:%02d", F.floor(whole / 3600), F.floor(whole / 60) % 60, whole % 60)
+
+
+# Date-time text 'YYYY-MM-DD HH:MM:SS' with an optional fraction of up to six digits.
+ISO_DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?$"
+# Day text 'MM/DD/YYYY' and clock text 'HH:MM:SS'.
+US_DAY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+CLOCK_24_PATTERN = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+
+
+def _ntz(year, month, day, hour, minute, second) -> Column:
+    return F.try_make_timestamp_ntz(
+        year.cast("int"), month.cast("int"), day.cast("int"), hour.cast("int"), minute.cast("int"),
+        second.cast("decimal(16,6)"),
+    )
+
+
+def parse_iso_datetime(c) -> Column:
+    """'YYYY-MM-DD HH:MM:SS[.ffffff]' to TIMESTAMP_NTZ without any time zone; NULL when the
+    text has another shape or names an impossible date or time."""
+    t = F.trim(_col(c))
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, ISO_DATETIME_PATTERN, i)
+
+    seconds = F.concat(part(6), F.when(part(7) != "", part(7)).otherwise(F.lit("")))
+    return F.when(t.rlike(ISO_DATETIME_PATTERN), _ntz(part(1), part(2), part(3), part(4), part(5), seconds))
+
+
+def parse_day_and_clock(day, clock) -> Column:
+    """'MM/DD/YYYY' plus 'HH:MM:SS' to TIMESTAMP_NTZ; NULL for other shapes or impossible values."""
+    d, k = F.trim(_col(day)), F.trim(_col(clock))
+    ok = d.rlike(US_DAY_PATTERN) & k.rlike(CLOCK_24_PATTERN)
+    return F.when(
+        ok,
+        _ntz(
+            F.regexp_extract(d, US_DAY_PATTERN, 3), F.regexp_extract(d, US_DAY_PATTERN, 1), F.regexp_extract(d, US_DAY_PATTERN, 2),
+            F.regexp_extract(k, CLOCK_24_PATTERN, 1), F.regexp_extract(k, CLOCK_24_PATTERN, 2), F.regexp_extract(k, CLOCK_24_PATTERN, 3),
+        ),
+    )

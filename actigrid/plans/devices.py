@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from actigrid.functions import epoch_seconds, participant_from_file, snap_to_epoch_ts
+from actigrid.functions import epoch_seconds, parse_iso_datetime, participant_from_file, snap_to_epoch_ts
 from actigrid.plans.common import table
 
 EPOCH_S = 30
 MIN_BOUT = 4
 TIME_FIELD = "Time(approx)"
 CYCLING_FIELD = "Cycling Time (s)"
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _zero(c: str) -> F.Column:
@@ -29,9 +28,9 @@ def _false(c: str) -> F.Column:
 
 
 def _read_time(text: F.Column) -> F.Column:
+    """'YYYY-MM-DD HH:MM:SS' (no fraction) read zone-free; anything else is NULL."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-                  F.try_to_timestamp(t, F.lit(TIME_FORMAT)).cast("timestamp_ntz"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), parse_iso_datetime(t))
 
 
 def ingest_device_a(spark: SparkSession, root: str) -> DataFrame:

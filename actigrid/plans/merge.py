@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actigrid.functions import epoch_seconds, from_epoch_seconds
+from actigrid.functions import epoch_seconds, from_epoch_seconds, parse_iso_datetime
 from actigrid.plans import steps as step_plans
 from actigrid.plans import truth as truth_plans
 from actigrid.plans.common import table
@@ -275,7 +275,7 @@ def samples(spark: SparkSession, root: str) -> DataFrame:
     s = table(spark, root, "accel_samples")
     id_ = F.nullif(F.regexp_extract("file_name", r"P([0-9]+)", 1), F.lit("")).cast("bigint")
     do = F.nullif(F.regexp_extract("file_name", r"_S([0-9]+)", 1), F.lit("")).cast("bigint")
-    ts = F.try_to_timestamp(F.col("sample_time"), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")).cast("timestamp_ntz")
+    ts = parse_iso_datetime("sample_time")
     return s.select("file_name", id_.alias("id"), do.alias("do"), ts.alias("ts"), "x", "y", "z")
 
 

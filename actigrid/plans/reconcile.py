@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from actigrid.functions import add_seconds, epoch_seconds, from_epoch_seconds, integer_token
+from actigrid.functions import add_seconds, epoch_seconds, from_epoch_seconds, integer_token, parse_day_and_clock
 from actigrid.operators.runs import explode_runs
 from actigrid.operators.sessions import attach_session_start, normalize_session_log
 from actigrid.plans.common import table
@@ -41,9 +41,7 @@ def candidate(spark: SparkSession, root: str) -> DataFrame:
 def truth(spark: SparkSession, root: str) -> DataFrame:
     """T: the delivered ground-truth seconds with typed keys."""
     cs = table(spark, root, "coded_seconds")
-    ts = F.try_to_timestamp(
-        F.concat_ws(" ", F.trim("day"), F.trim("actual_time")), F.lit("MM/dd/yyyy HH:mm:ss")
-    ).cast("timestamp_ntz")
+    ts = parse_day_and_clock("day", "actual_time")
     return cs.select(
         integer_token(F.col("id")).alias("id"),
         F.nullif(F.regexp_extract("do_session", r"([0-9]+)", 1), F.lit("")).cast("bigint").alias("do"),

@@ -65,3 +65,26 @@ def test_session_keys_from_observation_names(spark):
 def test_epoch_round_trip(spark):
     df = spark.createDataFrame([(1_700_000_000,)], "s bigint")
     assert df.select(from_epoch_seconds("s")).collect()[0][0] == dt.datetime(2023, 11, 14, 22, 13, 20)
+
+
+def test_zone_free_date_time_text(spark):
+    from actigrid.functions import parse_day_and_clock, parse_iso_datetime
+
+    got = _one(spark, parse_iso_datetime, ["2023-03-28 17:33:33.011488", " 2024-02-16 07:43:30 ", "2023-02-30 10:00:00", "07:43:30", None])
+    assert got == [dt.datetime(2023, 3, 28, 17, 33, 33, 11488), dt.datetime(2024, 2, 16, 7, 43, 30), None, None, None]
+    df = spark.createDataFrame([("06/05/2024", "18:22:53"), ("13/05/2024", "18:22:53"), ("6/5/2024", "7:00:01")], "d string, k string")
+    got = [r[0] for r in df.select(parse_day_and_clock("d", "k")).collect()]
+    assert got == [dt.datetime(2024, 6, 5, 18, 22, 53), None, dt.datetime(2024, 6, 5, 7, 0, 1)]
+
+
+def test_parsing_does_not_depend_on_the_session_zone(spark):
+    from actigrid.functions import parse_iso_datetime
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 on this day does not exist on a New York wall clock; zone-free it does.
+        got = _one(spark, parse_iso_datetime, ["2024-03-10 02:30:00"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2024, 3, 10, 2, 30)]
