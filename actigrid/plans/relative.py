@@ -265,7 +265,7 @@ TRACK_SQL = """CASE WHEN {l} IS NULL THEN NULL
   ELSE 'none' END"""
 
 KEYED_EVENTS_SQL = f"""
-SELECT seq, event_type, modifier_2, duration_sf, date_time_absolute,
+SELECT seq, event_type, modifier_1, modifier_2, modifier_3, duration_sf, date_time_absolute,
        CASE WHEN regexp_full_match(trim(regexp_split_to_array(trim(observation), '[_-]')[2]), '[0-9]{{1,18}}')
             THEN CAST(trim(regexp_split_to_array(trim(observation), '[_-]')[2]) AS BIGINT) END AS id,
        CASE WHEN regexp_full_match(trim(regexp_split_to_array(trim(observation), '[_-]')[3]), '[0-9]{{1,18}}')
@@ -308,15 +308,16 @@ FROM grid ASOF LEFT JOIN m ON grid.id = m.id AND grid."do" = m."do" AND grid.tra
 
 # Codes of distinct labels: the longest matching prefix entry, else the exact entry.
 CODE_OF_LABELS_SQL = """
-SELECT lab.label, coalesce(p.code, x.code) AS code
+SELECT lab.label, CASE WHEN p.label IS NOT NULL THEN p.code ELSE x.code END AS code{extra}
 FROM {labels} lab
 LEFT JOIN (
-  SELECT lab.label, c.code FROM {labels} lab
+  SELECT lab.label, c.* EXCLUDE (label, match) FROM {labels} lab
   JOIN {codebook} c ON lower(trim(c.match)) = 'prefix' AND starts_with(lab.label, c.label)
   QUALIFY row_number() OVER (PARTITION BY lab.label ORDER BY length(c.label) DESC, c.label) = 1
 ) p ON lab.label = p.label
 LEFT JOIN (
-  SELECT label, any_value(code) AS code FROM {codebook} WHERE lower(trim(match)) = 'exact' GROUP BY label
+  SELECT * EXCLUDE (match) FROM {codebook} WHERE lower(trim(match)) = 'exact'
+  QUALIFY row_number() OVER (PARTITION BY label ORDER BY code) = 1
 ) x ON lab.label = x.label
 """
 
@@ -326,8 +327,8 @@ a AS (SELECT * FROM cf WHERE track = 'activity'),
 p AS (SELECT * FROM cf WHERE track = 'posture'),
 al AS (SELECT DISTINCT label FROM a),
 pl AS (SELECT DISTINCT label FROM p),
-ac AS ({CODE_OF_LABELS_SQL.format(labels="al", codebook="activity_codebook")}),
-pc AS ({CODE_OF_LABELS_SQL.format(labels="pl", codebook="posture_codebook")})
+ac AS ({CODE_OF_LABELS_SQL.format(labels="al", codebook="activity_codebook", extra="")}),
+pc AS ({CODE_OF_LABELS_SQL.format(labels="pl", codebook="posture_codebook", extra="")})
 SELECT coalesce(a.id, p.id) AS id, coalesce(a."do", p."do") AS "do", coalesce(a.tick, p.tick) AS tick,
        a.label AS activity_label, p.label AS posture_label, ac.code AS activity_code, pc.code AS posture_code,
        coalesce(p.modifier, a.modifier) AS intensity_modifier, coalesce(a.label, p.label) AS label

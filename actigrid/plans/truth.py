@@ -213,7 +213,7 @@ EXPAND_UNTIL_NEXT_SQL = """
 WITH k AS ({keyed}),
 l AS ({log}),
 a AS (
-  SELECT k.seq, k.id, k."do", k.track, k.label, k.offset_s,
+  SELECT k.seq, k.id, k."do", k.track, k.label, k.offset_s, k.modifier_1, k.modifier_2, k.modifier_3,
          l.start_ts + to_microseconds(CAST(round(k.offset_s * 1000000) AS BIGINT)) AS event_ts,
          CAST(floor(k.offset_s * 10 + 1e-6) AS BIGINT) % 10 AS tenth,
          epoch_us(l.start_ts) // 1000000 AS lo, epoch_us(l.stop_ts) // 1000000 AS hi
@@ -239,10 +239,46 @@ picked AS (
              CASE WHEN track <> 'posture' THEN seq END DESC) = 1
 ),
 iv AS (
-  SELECT id, "do", track, label, greatest(sec, lo) AS first_s,
+  SELECT id, "do", track, label, modifier_1, modifier_2, modifier_3, greatest(sec, lo) AS first_s,
          least(coalesce(lead(sec) OVER (PARTITION BY id, "do", track ORDER BY sec), hi + 1), hi + 1) - 1 AS last_s
   FROM picked
+),
+expanded AS (
+  SELECT id, "do", track, label, modifier_1, modifier_2, modifier_3, unnest(generate_series(first_s, last_s)) AS t
+  FROM iv WHERE last_s >= first_s
+)
+SELECT id, "do", track, make_timestamp(t * 1000000) AS ts, label {extra} FROM expanded
+"""
+
+TRUTH_TIMELINE_SQL = """
+WITH u AS ({until_next}),
+a AS (SELECT * FROM u WHERE track = 'activity'),
+p AS (SELECT * FROM u WHERE track = 'posture'),
+al AS (SELECT DISTINCT label FROM a),
+pl AS (SELECT DISTINCT label FROM p),
+ac AS ({activity_codes}),
+pc AS ({posture_codes}),
+j AS (
+  SELECT a.id, a."do", a.ts, a.modifier_1, a.modifier_2 AS a_mod, a.modifier_3, p.modifier_2 AS p_mod, p.label AS p_label,
+         ac.code AS a_code, ac.truth_class, pc.code AS p_code, pc.sedentary_flag, pc.walking_flag,
+         CASE WHEN nullif(trim(a.modifier_3), '') IS NULL THEN NULL
+              ELSE 'work_' || replace(regexp_replace(lower(trim(regexp_replace(trim(a.modifier_3), '^(?i)sp-\s*', ''))), '[\s/]+', '_', 'g'),
+                                      'hospiltality', 'hospitality') END AS sector
+  FROM a JOIN p ON a.id = p.id AND a."do" = p."do" AND a.ts = p.ts
+  LEFT JOIN ac ON a.label = ac.label
+  LEFT JOIN pc ON p.label = pc.label
 )
-SELECT id, "do", track, make_timestamp(t * 1000000) AS ts, label
-FROM (SELECT id, "do", track, label, unnest(generate_series(first_s, last_s)) AS t FROM iv WHERE last_s >= first_s)
+SELECT id, "do", ts, CAST(ts AS DATE) AS date,
+       CASE WHEN a_code = 'ex_sport' AND modifier_1 IS NOT NULL THEN 'EX- ' || modifier_1 ELSE a_code END AS activity_type,
+       truth_class AS broad_activity_type,
+       CASE WHEN a_code IN ('work_general', 'work_screen')
+            THEN last_value(sector IGNORE NULLS) OVER (PARTITION BY id, "do" ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       END AS work_type,
+       CASE WHEN contains(p_label, '-') THEN trim(regexp_extract(p_label, '^[^-]*-(.*)$', 1)) ELSE p_label END AS posture,
+       sedentary_flag AS sedentary_not, walking_flag AS walking_not,
+       CASE WHEN p_code IN ('sitting', 'lying', 'kneel_squat') THEN 'sedentary'
+            WHEN p_code IN ('stand', 'stand_move', 'stretch') THEN 'light'
+            WHEN p_code = 'not_coded' THEN 'non_codable'
+            ELSE coalesce(p_mod, a_mod) END AS activity_intensity
+FROM j
 """

@@ -12,6 +12,20 @@ def _offset(column: str) -> str:
     return "(" + relative.OFFSET_SQL.format(t=column) + ")"
 
 
+def _until_next(extra: str) -> str:
+    return truth.EXPAND_UNTIL_NEXT_SQL.format(
+        keyed=relative.KEYED_EVENTS_SQL, log=ingest.NORMALIZE_SESSION_LOG_SQL, extra=extra
+    )
+
+
+def _codes(labels: str, codebook: str, rollups: list[str]) -> str:
+    """Codes and roll-ups of distinct labels, taken from the matched entry."""
+    extra = "".join(
+        f", CASE WHEN p.label IS NOT NULL THEN p.{c} ELSE x.{c} END AS {c}" for c in rollups
+    )
+    return relative.CODE_OF_LABELS_SQL.format(labels=labels, codebook=codebook, extra=extra)
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name -> SQL over the study tables registered as views under their names."""
     return {
@@ -35,6 +49,11 @@ def oracle_statements() -> dict[str, str]:
         "anchor_offsets": ingest.ANCHOR_OFFSETS_SQL.format(keyed=relative.KEYED_EVENTS_SQL, log=ingest.NORMALIZE_SESSION_LOG_SQL),
         "label_frequencies": profile.LABEL_FREQUENCIES_SQL.replace("{label}", relative.LABEL_SQL.format(b="behavior")),
         "expand_as_of": absolute.EXPAND_AS_OF_SQL,
-        "expand_until_next": truth.EXPAND_UNTIL_NEXT_SQL.format(keyed=relative.KEYED_EVENTS_SQL, log=ingest.NORMALIZE_SESSION_LOG_SQL),
+        "expand_until_next": _until_next(""),
+        "truth_timeline": truth.TRUTH_TIMELINE_SQL.format(
+            until_next=_until_next(", modifier_1, modifier_2, modifier_3"),
+            activity_codes=_codes("al", "activity_codebook", ["truth_class"]),
+            posture_codes=_codes("pl", "posture_codebook", ["sedentary_flag", "walking_flag"]),
+        ),
         "count_steps_per_second": steps.COUNT_STEPS_PER_SECOND_SQL,
     }

@@ -88,6 +88,7 @@ LARGE_JOBS = {
     "count_steps_per_second": "steps",
     "expand_until_next": "truth",
     "merge_tracks": "relative",
+    "truth_timeline": "truth",
 }
 
 
