@@ -336,3 +336,100 @@ FROM a FULL OUTER JOIN p ON a.id = p.id AND a."do" = p."do" AND a.tick = p.tick
 LEFT JOIN ac ON a.label = ac.label
 LEFT JOIN pc ON p.label = pc.label
 """
+
+# Independent SQL statement (DuckDB dialect) of the cleaned two-track timeline: the
+# carry-forward grid per track with the surviving event's modifiers, a full outer
+# combination, the codable filter, two-way fills and forward carries over seconds.
+TWO_TRACK_TIMELINE_SQL = """
+WITH s AS (
+  SELECT * FROM ({keyed})
+  WHERE lower(trim(event_type)) = 'state start' AND id IS NOT NULL AND "do" IS NOT NULL
+    AND offset_s IS NOT NULL AND offset_s >= 0 AND track IN ('activity', 'posture')
+),
+g AS (
+  SELECT id, "do", track,
+         CAST(CASE WHEN min(offset_s) < 0.001 THEN 0 ELSE ceil(min(offset_s)) END AS BIGINT) AS g0,
+         CAST(floor(max(greatest(offset_s + coalesce(duration_sf, 0), offset_s))) AS BIGINT) AS g1
+  FROM s GROUP BY id, "do", track
+),
+surv AS (
+  SELECT *, CAST(floor(offset_s) AS BIGINT) AS sec FROM s
+  QUALIFY row_number() OVER (PARTITION BY id, "do", track, floor(offset_s) ORDER BY offset_s DESC, seq DESC) = 1
+),
+m AS (
+  SELECT id, "do", track, sec, label, modifier_1, modifier_3,
+         last_value(modifier_2 IGNORE NULLS) OVER (PARTITION BY id, "do", track ORDER BY sec
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS modifier
+  FROM surv
+),
+grid AS (SELECT id, "do", track, unnest(generate_series(g0, greatest(g1, g0))) AS tick FROM g),
+cf AS (
+  SELECT grid.id, grid."do", grid.track, grid.tick, m.label, m.modifier, m.modifier_1, m.modifier_3
+  FROM grid ASOF LEFT JOIN m ON grid.id = m.id AND grid."do" = m."do" AND grid.track = m.track AND grid.tick >= m.sec
+),
+a AS (SELECT * FROM cf WHERE track = 'activity'),
+p AS (SELECT * FROM cf WHERE track = 'posture'),
+al AS (SELECT DISTINCT label FROM a),
+pl AS (SELECT DISTINCT label FROM p),
+ac AS ({activity_codes}),
+pc AS ({posture_codes}),
+j AS (
+  SELECT coalesce(a.id, p.id) AS id, coalesce(a."do", p."do") AS "do", coalesce(a.tick, p.tick) AS tick,
+         coalesce(p.modifier, a.modifier) AS intensity_modifier,
+         CASE WHEN ac.code IS NOT NULL THEN {{'code': ac.code, 'm1': a.modifier_1, 'm3': a.modifier_3,
+                                              'broad': ac.broad_domain, 'rep': ac.reporting_domain}} END AS act,
+         CASE WHEN pc.code IS NOT NULL THEN {{'code': pc.code, 'broad': pc.broad_class, 'rep': pc.reporting_class}} END AS pos
+  FROM a FULL OUTER JOIN p ON a.id = p.id AND a."do" = p."do" AND a.tick = p.tick
+  LEFT JOIN ac ON a.label = ac.label
+  LEFT JOIN pc ON p.label = pc.label
+),
+kept AS (
+  SELECT * FROM j WHERE coalesce(act.code <> 'non_codable', true) AND coalesce(pos.code <> 'not_coded', true)
+),
+filled AS (
+  SELECT id, "do", tick, intensity_modifier,
+         coalesce(last_value(act IGNORE NULLS) OVER w_f, first_value(act IGNORE NULLS) OVER w_b) AS act,
+         coalesce(last_value(pos IGNORE NULLS) OVER w_f, first_value(pos IGNORE NULLS) OVER w_b) AS pos
+  FROM kept
+  WINDOW w_f AS (PARTITION BY id, "do" ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w_b AS (PARTITION BY id, "do" ORDER BY tick ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+raw AS (
+  SELECT *,
+         CASE WHEN pos.code IN ('sitting', 'lying', 'kneel_squat') THEN 'sedentary'
+              WHEN pos.code IN ('stand', 'stand_move', 'stretch') THEN 'light'
+              WHEN starts_with(lower(trim(intensity_modifier)), 'vig') THEN 'vigorous'
+              WHEN starts_with(lower(trim(intensity_modifier)), 'mod') THEN 'moderate'
+              WHEN lower(trim(intensity_modifier)) IN ('light', 'sedentary') THEN lower(trim(intensity_modifier)) END AS raw_intensity,
+         CASE WHEN nullif(trim(act.m3), '') IS NULL THEN NULL
+              ELSE 'work_' || replace(regexp_replace(lower(trim(regexp_replace(trim(act.m3), '^(?i)sp-\\s*', ''))), '[\\s/]+', '_', 'g'),
+                                      'hospiltality', 'hospitality') END AS sector
+  FROM filled
+),
+carried AS (
+  SELECT *,
+         last_value(raw_intensity IGNORE NULLS) OVER w AS intensity,
+         last_value(sector IGNORE NULLS) OVER w AS sector_c
+  FROM raw
+  WINDOW w AS (PARTITION BY id, "do" ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+log AS ({log}),
+st AS ({steps})
+SELECT c.id, c."do", c.tick,
+       CAST(log.start_ts + to_seconds(c.tick) AS DATE) AS date,
+       log.start_ts + to_seconds(c.tick) AS date_time,
+       CASE WHEN act.code = 'ex_sport' AND nullif(trim(act.m1), '') IS NOT NULL
+            THEN 'EX-' || replace(replace(lower(trim(regexp_replace(act.m1, '\\s+', ' ', 'g'))), ' ', '-'), '/', '-')
+            ELSE act.code END AS activity_type,
+       act.broad AS broad_domain, act.rep AS reporting_domain,
+       pos.code AS posture, pos.broad AS posture_broad, pos.rep AS posture_reporting,
+       CASE WHEN pos.code IS NULL THEN NULL
+            WHEN pos.code = 'sitting' AND act.code IN ('trav_drive', 'trav_pass') THEN 'sed_drive'
+            WHEN pos.code IN ('sitting', 'lying', 'kneel_squat') THEN 'sedentary' ELSE 'active' END AS sed_class,
+       intensity,
+       CASE WHEN act.code IN ('work_general', 'work_screen') THEN sector_c END AS work_type,
+       st.quality, st.steps
+FROM carried c
+LEFT JOIN log ON c.id = log.id AND c."do" = log."do"
+LEFT JOIN st ON c.id = st.id AND c."do" = st."do" AND c.tick = st.second
+"""

@@ -50,6 +50,12 @@ def oracle_statements() -> dict[str, str]:
         "label_frequencies": profile.LABEL_FREQUENCIES_SQL.replace("{label}", relative.LABEL_SQL.format(b="behavior")),
         "expand_as_of": absolute.EXPAND_AS_OF_SQL,
         "expand_until_next": _until_next(""),
+        "two_track_timeline": relative.TWO_TRACK_TIMELINE_SQL.format(
+            keyed=relative.KEYED_EVENTS_SQL, log=ingest.NORMALIZE_SESSION_LOG_SQL,
+            steps=steps.COUNT_STEPS_PER_SECOND_SQL,
+            activity_codes=_codes("al", "activity_codebook", ["broad_domain", "reporting_domain"]),
+            posture_codes=_codes("pl", "posture_codebook", ["broad_class", "reporting_class"]),
+        ),
         "truth_timeline": truth.TRUTH_TIMELINE_SQL.format(
             until_next=_until_next(", modifier_1, modifier_2, modifier_3"),
             activity_codes=_codes("al", "activity_codebook", ["truth_class"]),

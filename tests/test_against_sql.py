@@ -89,6 +89,7 @@ LARGE_JOBS = {
     "expand_until_next": "truth",
     "merge_tracks": "relative",
     "truth_timeline": "truth",
+    "two_track_timeline": "relative",
 }
 
 
