@@ -307,3 +307,75 @@ def training_set_report(spark: SparkSession, root: str) -> DataFrame:
     labelled = label_samples(spark, root).select(*KEYS).distinct()
     no_labels = files.join(labelled, KEYS, "left_anti").select(F.lit("no_labels").alias("problem"), *KEYS, "file_name")
     return no_file.unionByName(no_labels)
+
+
+# Independent SQL statement (DuckDB dialect) of the merged ground truth, over the tables
+# registered as views by name: the repair, the overlap and the corrections written as
+# joins and window aggregates over seconds. The tests compare the job with it.
+
+MERGED_TRUTH_SQL = """
+WITH tt AS ({truth}),
+cs AS ({steps}),
+sr AS (
+  SELECT TRY_CAST(trim(regexp_split_to_array(trim(observation), '[_-]')[2]) AS BIGINT) AS id,
+         TRY_CAST(trim(regexp_split_to_array(trim(observation), '[_-]')[3]) AS BIGINT) AS "do",
+         date_time_absolute, {offset} AS offset_s
+  FROM step_events WHERE coalesce(lower(trim(behavior)) = 'step', false)
+),
+anchor AS (
+  SELECT id, "do", min(CAST(floor((epoch_us(date_time_absolute) - CAST(round(offset_s * 1000000) AS BIGINT)) / 1000000) AS BIGINT)) AS anchor_s
+  FROM sr WHERE offset_s IS NOT NULL AND id IS NOT NULL AND "do" IS NOT NULL GROUP BY id, "do"
+),
+st AS (
+  SELECT cs.id, cs."do", cs.second, make_timestamp((anchor.anchor_s + cs.second) * 1000000) AS ts, cs.steps,
+         CASE WHEN cs.quality = 'Non-codeable' AND cs.steps >= 1 THEN 'Codable' ELSE cs.quality END AS quality
+  FROM cs JOIN anchor ON cs.id = anchor.id AND cs."do" = anchor."do"
+),
+ab AS (SELECT id, "do", min(ts) AS a_lo, max(ts) AS a_hi FROM tt GROUP BY id, "do"),
+sb AS (SELECT id, "do", min(ts) AS b0 FROM st GROUP BY id, "do"),
+shift AS (
+  SELECT sb.id, sb."do", coalesce(epoch(ab.a_lo) - epoch(sb.b0) > 40000, false) AS shifted
+  FROM sb LEFT JOIN ab ON sb.id = ab.id AND sb."do" = ab."do"
+),
+fixed AS (
+  SELECT st.id, st."do", st.second, CASE WHEN shift.shifted THEN st.ts + INTERVAL 12 HOUR ELSE st.ts END AS ts, st.steps, st.quality
+  FROM st JOIN shift ON st.id = shift.id AND st."do" = shift."do"
+),
+b AS (SELECT id, "do", ts, max(steps) AS steps, arg_min_null(quality, second) AS quality FROM fixed GROUP BY id, "do", ts),
+bb AS (SELECT id, "do", min(ts) AS b_lo, max(ts) AS b_hi FROM b GROUP BY id, "do"),
+a AS (SELECT * FROM tt WHERE EXISTS (SELECT 1 FROM bb WHERE bb.id = tt.id AND bb."do" = tt."do")),
+f AS (
+  SELECT coalesce(a.id, b.id) AS id, coalesce(a."do", b."do") AS "do", coalesce(a.ts, b.ts) AS ts, a.ts IS NOT NULL AS in_a,
+         a.activity_type, a.posture, a.activity_intensity, b.steps, b.quality
+  FROM a FULL OUTER JOIN b ON a.id = b.id AND a."do" = b."do" AND a.ts = b.ts
+),
+x AS (
+  SELECT f.*, coalesce(f.ts BETWEEN greatest(ab.a_lo, bb.b_lo) AND least(ab.a_hi, bb.b_hi), false) AS in_ov
+  FROM f JOIN bb ON f.id = bb.id AND f."do" = bb."do" LEFT JOIN ab ON f.id = ab.id AND f."do" = ab."do"
+),
+kept AS (
+  SELECT id, "do", ts, activity_type, posture, activity_intensity,
+         CASE WHEN in_ov THEN quality ELSE 'Codable' END AS quality,
+         CASE WHEN in_ov THEN steps ELSE 0 END AS steps
+  FROM x WHERE in_ov OR in_a
+),
+z AS (
+  SELECT id, "do", ts, activity_type, posture, activity_intensity, quality,
+         CASE WHEN quality = 'Codable' THEN coalesce(steps, 0) ELSE 0 END AS steps,
+         epoch(ts) - epoch(min(ts) OVER (PARTITION BY id, "do")) AS relative_time
+  FROM kept
+),
+ov AS (
+  SELECT z.id, z."do", z.ts, trim(r."column") AS col, arg_max(r.value, (r.priority, r.to_ts, r.value)) AS value
+  FROM z JOIN range_overrides r ON r.id = z.id AND r.observation = z."do" AND z.ts BETWEEN r.from_ts AND r.to_ts
+  GROUP BY z.id, z."do", z.ts, trim(r."column")
+)
+SELECT z.id, z."do", z.ts, CAST(z.relative_time AS BIGINT) AS relative_time,
+       coalesce(oa.value, z.activity_type) AS activity_type, coalesce(op.value, z.posture) AS posture,
+       coalesce(oi.value, z.activity_intensity) AS activity_intensity, coalesce(oq.value, z.quality) AS quality, z.steps
+FROM z
+LEFT JOIN ov oa ON oa.id = z.id AND oa."do" = z."do" AND oa.ts = z.ts AND oa.col = 'activity_type'
+LEFT JOIN ov op ON op.id = z.id AND op."do" = z."do" AND op.ts = z.ts AND op.col = 'posture'
+LEFT JOIN ov oi ON oi.id = z.id AND oi."do" = z."do" AND oi.ts = z.ts AND oi.col = 'activity_intensity'
+LEFT JOIN ov oq ON oq.id = z.id AND oq."do" = z."do" AND oq.ts = z.ts AND oq.col = 'quality'
+"""

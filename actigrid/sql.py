@@ -5,7 +5,7 @@ Each statement lives beside its job's code; this module only gathers them by job
 
 from __future__ import annotations
 
-from actigrid.plans import absolute, devices, ingest, profile, relative, steps, truth
+from actigrid.plans import absolute, devices, ingest, merge, profile, relative, steps, truth
 
 
 def _offset(column: str) -> str:
@@ -26,9 +26,20 @@ def _codes(labels: str, codebook: str, rollups: list[str]) -> str:
     return relative.CODE_OF_LABELS_SQL.format(labels=labels, codebook=codebook, extra=extra)
 
 
+def _truth() -> str:
+    return truth.TRUTH_TIMELINE_SQL.format(
+        until_next=_until_next(", modifier_1, modifier_2, modifier_3"),
+        activity_codes=_codes("al", "activity_codebook", ["truth_class"]),
+        posture_codes=_codes("pl", "posture_codebook", ["sedentary_flag", "walking_flag"]),
+    )
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name -> SQL over the study tables registered as views under their names."""
     return {
+        "merged_truth": merge.MERGED_TRUTH_SQL.format(
+            truth=_truth(), steps=steps.COUNT_STEPS_PER_SECOND_SQL, offset=_offset("time_relative_hmsf")
+        ),
         "derive_session_keys": ingest.DERIVE_SESSION_KEYS_SQL,
         "normalize_labels": ingest.NORMALIZE_LABELS_SQL,
         "duplicate_keys": ingest.DUPLICATE_KEYS_SQL,
@@ -56,10 +67,6 @@ def oracle_statements() -> dict[str, str]:
             activity_codes=_codes("al", "activity_codebook", ["broad_domain", "reporting_domain"]),
             posture_codes=_codes("pl", "posture_codebook", ["broad_class", "reporting_class"]),
         ),
-        "truth_timeline": truth.TRUTH_TIMELINE_SQL.format(
-            until_next=_until_next(", modifier_1, modifier_2, modifier_3"),
-            activity_codes=_codes("al", "activity_codebook", ["truth_class"]),
-            posture_codes=_codes("pl", "posture_codebook", ["sedentary_flag", "walking_flag"]),
-        ),
+        "truth_timeline": _truth(),
         "count_steps_per_second": steps.COUNT_STEPS_PER_SECOND_SQL,
     }

@@ -35,7 +35,7 @@ JOBS = {
 }
 TABLES = [
     "behavior_events", "session_log", "step_events", "session_cuts", "coded_seconds", "device_a_epochs",
-    "activity_codebook", "posture_codebook",
+    "activity_codebook", "posture_codebook", "range_overrides",
 ]
 
 
@@ -90,6 +90,7 @@ LARGE_JOBS = {
     "merge_tracks": "relative",
     "truth_timeline": "truth",
     "two_track_timeline": "relative",
+    "merged_truth": "merge",
 }
 
 
