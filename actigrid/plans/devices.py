@@ -283,3 +283,67 @@ SELECT nullif(regexp_extract(file_name, '(?i)PALS([0-9]{5})', 1), '') AS partici
        bicycling * 30 AS cycle_a
 FROM device_a_epochs
 """
+
+# Independent SQL statements (DuckDB dialect) of device B ingest, the snapped alignment,
+# the bouts and their agreement, over the tables registered as views by name.
+
+INGEST_DEVICE_B_SQL = """
+WITH hdr AS (
+  SELECT file_name,
+         coalesce(list_position(list_transform(string_split(line, ';'), lambda x: trim(x)), 'Time(approx)'), 0) AS tp,
+         coalesce(list_position(list_transform(string_split(line, ';'), lambda x: trim(x)), 'Cycling Time (s)'), 0) AS cp
+  FROM device_b_lines WHERE line_no = 2
+),
+d AS (
+  SELECT l.file_name, l.line_no, trim(string_split(l.line, ';')[h.tp]) AS t, trim(string_split(l.line, ';')[h.cp]) AS c
+  FROM device_b_lines l JOIN hdr h ON l.file_name = h.file_name
+  WHERE l.line_no > 2 AND h.tp > 0 AND h.cp > 0
+)
+SELECT nullif(regexp_extract(file_name, '(?i)PALS([0-9]{5})', 1), '') AS participant, file_name, line_no,
+       CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN CAST(try_strptime(t, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS epoch_ts,
+       TRY_CAST(c AS DOUBLE) AS cycle_b
+FROM d
+"""
+
+ALIGN_DEVICES_SQL = """
+WITH a AS ({device_a}), b AS ({device_b}),
+sa AS (SELECT participant, make_timestamp(CAST(floor((epoch_us(epoch_ts) // 1000000 + 15) / 30) * 30 AS BIGINT) * 1000000) AS epoch_ts, cycle_a FROM a),
+sb AS (SELECT participant, make_timestamp(CAST(floor((epoch_us(epoch_ts) // 1000000 + 15) / 30) * 30 AS BIGINT) * 1000000) AS epoch_ts, cycle_b FROM b)
+SELECT sa.participant, sa.epoch_ts, sa.cycle_a, sb.cycle_b
+FROM sa JOIN sb ON sa.participant = sb.participant AND sa.epoch_ts = sb.epoch_ts
+WHERE sa.cycle_a IS NOT NULL AND sb.cycle_b IS NOT NULL
+"""
+
+DETECT_BOUTS_SQL = """
+WITH al AS ({aligned}),
+n AS (SELECT *, row_number() OVER (PARTITION BY participant ORDER BY epoch_ts, cycle_a, cycle_b) AS pos FROM al),
+d AS (
+  SELECT participant, pos, 'a' AS device, cycle_a AS v FROM n
+  UNION ALL SELECT participant, pos, 'b', cycle_b FROM n
+),
+isl AS (
+  SELECT participant, device, pos, pos - row_number() OVER (PARTITION BY participant, device ORDER BY pos) AS island
+  FROM d WHERE v > 0
+)
+SELECT participant, device, min(pos) AS first_pos, max(pos) AS last_pos, count(*) AS n
+FROM isl GROUP BY participant, device, island HAVING count(*) >= 4
+"""
+
+BOUT_AGREEMENT_SQL = """
+WITH al AS ({aligned}),
+bt AS ({bouts}),
+m AS (
+  SELECT a.participant, a.first_pos AS a_first, b.first_pos AS b_first
+  FROM bt a JOIN bt b ON a.participant = b.participant AND a.device = 'a' AND b.device = 'b'
+   AND a.first_pos <= b.last_pos AND b.first_pos <= a.last_pos
+),
+tot AS (SELECT participant, round_even(sum(cycle_a), 0) AS seconds_a, round_even(sum(cycle_b), 0) AS seconds_b FROM al GROUP BY participant),
+cnt AS (SELECT participant, count(*) FILTER (WHERE device = 'a') AS bouts_a, count(*) FILTER (WHERE device = 'b') AS bouts_b FROM bt GROUP BY participant),
+mt AS (SELECT participant, count(DISTINCT a_first) AS matched_a, count(DISTINCT b_first) AS matched_b FROM m GROUP BY participant)
+SELECT tot.participant, coalesce(bouts_a, 0) AS bouts_a, coalesce(bouts_b, 0) AS bouts_b,
+       coalesce(matched_a, 0) AS matched_a, coalesce(matched_b, 0) AS matched_b,
+       coalesce(bouts_a, 0) - coalesce(matched_a, 0) AS only_a, coalesce(bouts_b, 0) - coalesce(matched_b, 0) AS only_b,
+       seconds_a, seconds_b
+FROM tot LEFT JOIN cnt ON tot.participant = cnt.participant LEFT JOIN mt ON tot.participant = mt.participant
+"""

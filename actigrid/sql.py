@@ -34,9 +34,19 @@ def _truth() -> str:
     )
 
 
+def _aligned() -> str:
+    return devices.ALIGN_DEVICES_SQL.format(device_a=devices.INGEST_DEVICE_A_SQL, device_b=devices.INGEST_DEVICE_B_SQL)
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name -> SQL over the study tables registered as views under their names."""
     return {
+        "ingest_device_b": devices.INGEST_DEVICE_B_SQL,
+        "align_devices": _aligned(),
+        "detect_bouts": devices.DETECT_BOUTS_SQL.format(aligned=_aligned()),
+        "bout_agreement": devices.BOUT_AGREEMENT_SQL.format(
+            aligned=_aligned(), bouts=devices.DETECT_BOUTS_SQL.format(aligned=_aligned())
+        ),
         "merged_truth": merge.MERGED_TRUTH_SQL.format(
             truth=_truth(), steps=steps.COUNT_STEPS_PER_SECOND_SQL, offset=_offset("time_relative_hmsf")
         ),

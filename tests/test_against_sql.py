@@ -27,6 +27,10 @@ JOBS = {
     "session_spans": profile.session_spans,
     "duration_summary": profile.duration_summary,
     "ingest_device_a": devices.ingest_device_a,
+    "ingest_device_b": devices.ingest_device_b,
+    "align_devices": devices.align_devices,
+    "detect_bouts": devices.detect_bouts,
+    "bout_agreement": devices.bout_agreement,
     "normalize_session_log": ingest.normalize_session_log,
     "normalize_offsets": ingest.normalize_offsets,
     "format_time_columns": ingest.format_time_columns,
@@ -35,7 +39,7 @@ JOBS = {
 }
 TABLES = [
     "behavior_events", "session_log", "step_events", "session_cuts", "coded_seconds", "device_a_epochs",
-    "activity_codebook", "posture_codebook", "range_overrides",
+    "activity_codebook", "posture_codebook", "range_overrides", "device_b_lines",
 ]
 
 
