@@ -313,7 +313,7 @@ def training_set_report(spark: SparkSession, root: str) -> DataFrame:
 # registered as views by name: the repair, the overlap and the corrections written as
 # joins and window aggregates over seconds. The tests compare the job with it.
 
-MERGED_TRUTH_SQL = """
+MERGE_CHAIN_SQL = """
 WITH tt AS ({truth}),
 cs AS ({steps}),
 sr AS (
@@ -369,7 +369,8 @@ ov AS (
   SELECT z.id, z."do", z.ts, trim(r."column") AS col, arg_max(r.value, (r.priority, r.to_ts, r.value)) AS value
   FROM z JOIN range_overrides r ON r.id = z.id AND r.observation = z."do" AND z.ts BETWEEN r.from_ts AND r.to_ts
   GROUP BY z.id, z."do", z.ts, trim(r."column")
-)
+),
+mt AS (
 SELECT z.id, z."do", z.ts, CAST(z.relative_time AS BIGINT) AS relative_time,
        coalesce(oa.value, z.activity_type) AS activity_type, coalesce(op.value, z.posture) AS posture,
        coalesce(oi.value, z.activity_intensity) AS activity_intensity, coalesce(oq.value, z.quality) AS quality, z.steps
@@ -378,4 +379,64 @@ LEFT JOIN ov oa ON oa.id = z.id AND oa."do" = z."do" AND oa.ts = z.ts AND oa.col
 LEFT JOIN ov op ON op.id = z.id AND op."do" = z."do" AND op.ts = z.ts AND op.col = 'posture'
 LEFT JOIN ov oi ON oi.id = z.id AND oi."do" = z."do" AND oi.ts = z.ts AND oi.col = 'activity_intensity'
 LEFT JOIN ov oq ON oq.id = z.id AND oq."do" = z."do" AND oq.ts = z.ts AND oq.col = 'quality'
+)
+"""
+
+MERGED_TRUTH_SQL = MERGE_CHAIN_SQL + "SELECT * FROM mt"
+
+STEP_TIMELINE_SQL = MERGE_CHAIN_SQL + 'SELECT id, "do", second, ts, steps, quality FROM st'
+
+REPAIR_HALF_DAY_SHIFT_SQL = MERGE_CHAIN_SQL + """
+SELECT st.id, st."do", st.ts, CASE WHEN coalesce(shift.shifted, false) THEN st.ts + INTERVAL 12 HOUR ELSE st.ts END AS ts_fixed,
+       coalesce(shift.shifted, false) AS shifted
+FROM st LEFT JOIN shift ON st.id = shift.id AND st."do" = shift."do"
+"""
+
+COLLAPSE_DUPLICATE_TICKS_SQL = MERGE_CHAIN_SQL + 'SELECT id, "do", ts, steps, quality FROM b'
+
+MERGE_ON_OVERLAP_SQL = MERGE_CHAIN_SQL + """
+SELECT id, "do", ts, in_ov AS in_overlap, CASE WHEN in_ov THEN steps ELSE 0 END AS steps,
+       CASE WHEN in_ov THEN quality ELSE 'Codable' END AS quality
+FROM x WHERE in_ov OR in_a
+"""
+
+COMPARE_BOUNDS_SQL = MERGE_CHAIN_SQL + """
+, sbe AS (SELECT id, "do", min(ts) AS b_start, max(ts) AS b_end FROM st GROUP BY id, "do")
+SELECT coalesce(ab.id, sbe.id) AS id, coalesce(ab."do", sbe."do") AS "do", ab.a_lo AS a_start, ab.a_hi AS a_end,
+       sbe.b_start, sbe.b_end,
+       CAST(epoch(ab.a_lo) - epoch(sbe.b_start) AS BIGINT) AS start_diff_s, CAST(epoch(ab.a_hi) - epoch(sbe.b_end) AS BIGINT) AS end_diff_s
+FROM ab FULL OUTER JOIN sbe ON ab.id = sbe.id AND ab."do" = sbe."do"
+"""
+
+STEPS_BY_STATE_SQL = MERGE_CHAIN_SQL + """
+SELECT activity_type, posture, quality, sum(steps) AS steps, count(*) AS seconds FROM mt GROUP BY activity_type, posture, quality
 """
+
+RECONCILE_SESSION_LOG_SQL = MERGE_CHAIN_SQL + """
+, o AS (SELECT id, "do", min(ts) AS obs_start, max(ts) AS obs_end FROM mt GROUP BY id, "do"),
+lg AS ({log})
+SELECT coalesce(o.id, lg.id) AS id, coalesce(o."do", lg."do") AS "do", o.obs_start, o.obs_end,
+       lg.start_ts AS log_start, lg.stop_ts AS log_stop,
+       CAST(epoch(o.obs_start) - epoch(lg.start_ts) AS BIGINT) AS start_diff_s,
+       CAST(epoch(o.obs_end) - epoch(lg.stop_ts) AS BIGINT) AS stop_diff_s,
+       coalesce(o.obs_start, lg.start_ts) AS new_start, coalesce(o.obs_end, lg.stop_ts) AS new_stop
+FROM o FULL OUTER JOIN lg ON o.id = lg.id AND o."do" = lg."do"
+"""
+
+LABEL_SAMPLES_SQL = MERGE_CHAIN_SQL + """
+, smp AS (
+  SELECT TRY_CAST(nullif(regexp_extract(file_name, 'P([0-9]+)', 1), '') AS BIGINT) AS id,
+         TRY_CAST(nullif(regexp_extract(file_name, '_S([0-9]+)', 1), '') AS BIGINT) AS "do",
+         CAST(try_strptime(trim(sample_time), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) AS TIMESTAMP) AS ts, x, y, z
+  FROM accel_samples
+)
+SELECT smp.id, smp."do", smp.ts, smp.x, smp.y, smp.z, mt.posture, mt.activity_type,
+       CASE WHEN smp.ts = date_trunc('second', smp.ts) THEN mt.steps ELSE 0 END AS step
+FROM smp JOIN mt ON smp.id = mt.id AND smp."do" = mt."do" AND mt.ts = date_trunc('second', smp.ts)
+"""
+
+TRAINING_SET_SQL = LABEL_SAMPLES_SQL.replace(
+    "FROM smp JOIN mt ON",
+    'FROM (SELECT * FROM smp WHERE EXISTS (SELECT 1 FROM session_log l WHERE l.id = smp.id AND l."do" = smp."do")) smp JOIN mt ON',
+)
+

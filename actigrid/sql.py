@@ -34,6 +34,14 @@ def _truth() -> str:
     )
 
 
+def _merge(statement: str) -> str:
+    """A statement over the merge chain of ground truth and step counts."""
+    return statement.format(
+        truth=_truth(), steps=steps.COUNT_STEPS_PER_SECOND_SQL, offset=_offset("time_relative_hmsf"),
+        log=ingest.NORMALIZE_SESSION_LOG_SQL,
+    )
+
+
 def _aligned() -> str:
     return devices.ALIGN_DEVICES_SQL.format(device_a=devices.INGEST_DEVICE_A_SQL, device_b=devices.INGEST_DEVICE_B_SQL)
 
@@ -47,9 +55,16 @@ def oracle_statements() -> dict[str, str]:
         "bout_agreement": devices.BOUT_AGREEMENT_SQL.format(
             aligned=_aligned(), bouts=devices.DETECT_BOUTS_SQL.format(aligned=_aligned())
         ),
-        "merged_truth": merge.MERGED_TRUTH_SQL.format(
-            truth=_truth(), steps=steps.COUNT_STEPS_PER_SECOND_SQL, offset=_offset("time_relative_hmsf")
-        ),
+        "merged_truth": _merge(merge.MERGED_TRUTH_SQL),
+        "step_timeline": _merge(merge.STEP_TIMELINE_SQL),
+        "repair_half_day_shift": _merge(merge.REPAIR_HALF_DAY_SHIFT_SQL),
+        "collapse_duplicate_ticks": _merge(merge.COLLAPSE_DUPLICATE_TICKS_SQL),
+        "merge_on_overlap": _merge(merge.MERGE_ON_OVERLAP_SQL),
+        "compare_bounds": _merge(merge.COMPARE_BOUNDS_SQL),
+        "steps_by_state": _merge(merge.STEPS_BY_STATE_SQL),
+        "reconcile_session_log": _merge(merge.RECONCILE_SESSION_LOG_SQL),
+        "label_samples": _merge(merge.LABEL_SAMPLES_SQL),
+        "training_set": _merge(merge.TRAINING_SET_SQL),
         "derive_session_keys": ingest.DERIVE_SESSION_KEYS_SQL,
         "normalize_labels": ingest.NORMALIZE_LABELS_SQL,
         "duplicate_keys": ingest.DUPLICATE_KEYS_SQL,

@@ -39,7 +39,7 @@ JOBS = {
 }
 TABLES = [
     "behavior_events", "session_log", "step_events", "session_cuts", "coded_seconds", "device_a_epochs",
-    "activity_codebook", "posture_codebook", "range_overrides", "device_b_lines",
+    "activity_codebook", "posture_codebook", "range_overrides", "device_b_lines", "accel_samples",
 ]
 
 
@@ -95,6 +95,15 @@ LARGE_JOBS = {
     "truth_timeline": "truth",
     "two_track_timeline": "relative",
     "merged_truth": "merge",
+    "step_timeline": "steps",
+    "repair_half_day_shift": "merge",
+    "collapse_duplicate_ticks": "merge",
+    "merge_on_overlap": "merge",
+    "compare_bounds": "merge",
+    "steps_by_state": "merge",
+    "reconcile_session_log": "merge",
+    "label_samples": "merge",
+    "training_set": "merge",
 }
 
 
