@@ -340,7 +340,7 @@ LEFT JOIN pc ON p.label = pc.label
 # Independent SQL statement (DuckDB dialect) of the cleaned two-track timeline: the
 # carry-forward grid per track with the surviving event's modifiers, a full outer
 # combination, the codable filter, two-way fills and forward carries over seconds.
-TWO_TRACK_TIMELINE_SQL = """
+TWO_TRACK_CHAIN_SQL = """
 WITH s AS (
   SELECT * FROM ({keyed})
   WHERE lower(trim(event_type)) = 'state start' AND id IS NOT NULL AND "do" IS NOT NULL
@@ -412,7 +412,10 @@ carried AS (
          last_value(sector IGNORE NULLS) OVER w AS sector_c
   FROM raw
   WINDOW w AS (PARTITION BY id, "do" ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-),
+)
+"""
+
+TWO_TRACK_TIMELINE_SQL = TWO_TRACK_CHAIN_SQL.rstrip() + """,
 log AS ({log}),
 st AS ({steps})
 SELECT c.id, c."do", c.tick,
@@ -433,3 +436,44 @@ FROM carried c
 LEFT JOIN log ON c.id = log.id AND c."do" = log."do"
 LEFT JOIN st ON c.id = st.id AND c."do" = st."do" AND c.tick = st.second
 """
+
+# Selects over the chain for the jobs that stop at an intermediate step.
+RAW_INTENSITY_SQL = """CASE WHEN pos.code IN ('sitting', 'lying', 'kneel_squat') THEN 'sedentary'
+     WHEN pos.code IN ('stand', 'stand_move', 'stretch') THEN 'light'
+     WHEN starts_with(lower(trim(intensity_modifier)), 'vig') THEN 'vigorous'
+     WHEN starts_with(lower(trim(intensity_modifier)), 'mod') THEN 'moderate'
+     WHEN lower(trim(intensity_modifier)) IN ('light', 'sedentary') THEN lower(trim(intensity_modifier)) END"""
+
+SECTOR_SQL = """CASE WHEN nullif(trim(act.m3), '') IS NULL THEN NULL
+     ELSE 'work_' || replace(regexp_replace(lower(trim(regexp_replace(trim(act.m3), '^(?i)sp-\\s*', ''))), '[\\s/]+', '_', 'g'),
+                            'hospiltality', 'hospitality') END"""
+
+CLASSIFY_SEDENTARY_SQL = TWO_TRACK_CHAIN_SQL + """
+SELECT id, "do", tick,
+       CASE WHEN pos.code IS NULL THEN NULL
+            WHEN pos.code = 'sitting' AND act.code IN ('trav_drive', 'trav_pass') THEN 'sed_drive'
+            WHEN pos.code IN ('sitting', 'lying', 'kneel_squat') THEN 'sedentary' ELSE 'active' END AS sed_class
+FROM j
+"""
+
+DERIVE_INTENSITY_SQL = TWO_TRACK_CHAIN_SQL + """
+, ji AS (SELECT id, "do", tick, last_value(({raw}) IGNORE NULLS) OVER (PARTITION BY id, "do" ORDER BY tick
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS intensity FROM j)
+SELECT id, "do", tick, intensity,
+       CASE WHEN intensity IN ('moderate', 'vigorous') THEN 'mvpa' ELSE intensity END AS intensity_mvpa FROM ji
+""".replace("{raw}", RAW_INTENSITY_SQL)
+
+DERIVE_WORK_TYPE_SQL = TWO_TRACK_CHAIN_SQL + """
+, jw AS (SELECT id, "do", tick, act, last_value(({sector}) IGNORE NULLS) OVER (PARTITION BY id, "do" ORDER BY tick
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sector FROM j)
+SELECT id, "do", tick, CASE WHEN act.code IN ('work_general', 'work_screen') THEN sector END AS work_type FROM jw
+""".replace("{sector}", SECTOR_SQL)
+
+DROP_NON_CODABLE_SQL = TWO_TRACK_CHAIN_SQL + '\nSELECT id, "do", tick, act.code AS activity_code, pos.code AS posture_code FROM kept\n'
+
+FILL_BOTH_WAYS_SQL = TWO_TRACK_CHAIN_SQL + '\nSELECT id, "do", tick, act.code AS activity_code, pos.code AS posture_code FROM filled\n'
+
+MINUTES_PER_STATE_SQL = TWO_TRACK_CHAIN_SQL + """
+SELECT id, track, label, count(*) AS ticks, count(*) / 60.0 AS minutes FROM cf GROUP BY id, track, label
+"""
+

@@ -42,6 +42,15 @@ def _merge(statement: str) -> str:
     )
 
 
+def _two_track(statement: str) -> str:
+    """A statement over the two-track chain (carry-forward grids, combination, fills)."""
+    return statement.format(
+        keyed=relative.KEYED_EVENTS_SQL, log=ingest.NORMALIZE_SESSION_LOG_SQL, steps=steps.COUNT_STEPS_PER_SECOND_SQL,
+        activity_codes=_codes("al", "activity_codebook", ["broad_domain", "reporting_domain"]),
+        posture_codes=_codes("pl", "posture_codebook", ["broad_class", "reporting_class"]),
+    )
+
+
 def _aligned() -> str:
     return devices.ALIGN_DEVICES_SQL.format(device_a=devices.INGEST_DEVICE_A_SQL, device_b=devices.INGEST_DEVICE_B_SQL)
 
@@ -86,12 +95,13 @@ def oracle_statements() -> dict[str, str]:
         "label_frequencies": profile.LABEL_FREQUENCIES_SQL.replace("{label}", relative.LABEL_SQL.format(b="behavior")),
         "expand_as_of": absolute.EXPAND_AS_OF_SQL,
         "expand_until_next": _until_next(""),
-        "two_track_timeline": relative.TWO_TRACK_TIMELINE_SQL.format(
-            keyed=relative.KEYED_EVENTS_SQL, log=ingest.NORMALIZE_SESSION_LOG_SQL,
-            steps=steps.COUNT_STEPS_PER_SECOND_SQL,
-            activity_codes=_codes("al", "activity_codebook", ["broad_domain", "reporting_domain"]),
-            posture_codes=_codes("pl", "posture_codebook", ["broad_class", "reporting_class"]),
-        ),
+        "two_track_timeline": _two_track(relative.TWO_TRACK_TIMELINE_SQL),
+        "classify_sedentary": _two_track(relative.CLASSIFY_SEDENTARY_SQL),
+        "derive_intensity": _two_track(relative.DERIVE_INTENSITY_SQL),
+        "derive_work_type": _two_track(relative.DERIVE_WORK_TYPE_SQL),
+        "drop_non_codable": _two_track(relative.DROP_NON_CODABLE_SQL),
+        "fill_both_ways": _two_track(relative.FILL_BOTH_WAYS_SQL),
+        "minutes_per_state": _two_track(relative.MINUTES_PER_STATE_SQL),
         "truth_timeline": _truth(),
         "count_steps_per_second": steps.COUNT_STEPS_PER_SECOND_SQL,
     }

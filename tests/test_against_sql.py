@@ -104,6 +104,12 @@ LARGE_JOBS = {
     "reconcile_session_log": "merge",
     "label_samples": "merge",
     "training_set": "merge",
+    "classify_sedentary": "relative",
+    "derive_intensity": "relative",
+    "derive_work_type": "relative",
+    "drop_non_codable": "relative",
+    "fill_both_ways": "relative",
+    "minutes_per_state": "relative",
 }
 
 
