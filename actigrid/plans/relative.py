@@ -477,3 +477,12 @@ MINUTES_PER_STATE_SQL = TWO_TRACK_CHAIN_SQL + """
 SELECT id, track, label, count(*) AS ticks, count(*) / 60.0 AS minutes FROM cf GROUP BY id, track, label
 """
 
+
+# Codes of every event of one track, by its normalised label (distinct seq rows).
+CODE_EVENTS_SQL = """
+WITH k AS ({keyed}),
+e AS (SELECT seq, label, modifier_1 FROM k WHERE track = '{track}'),
+lab AS (SELECT DISTINCT label FROM e),
+c AS ({codes})
+SELECT e.seq, e.label, {columns} FROM e LEFT JOIN c ON e.label = c.label
+"""

@@ -282,3 +282,20 @@ SELECT id, "do", ts, CAST(ts AS DATE) AS date,
             ELSE coalesce(p_mod, a_mod) END AS activity_intensity
 FROM j
 """
+
+# Selects over the ground-truth statement for the jobs built on it.
+ENCODE_TRUTH_CLASSES_SQL = """
+WITH t AS ({truth}) SELECT id, "do", ts, broad_activity_type, sedentary_not, walking_not, posture FROM t
+"""
+
+INCOMPLETE_ROWS_SQL = """
+WITH t AS ({truth})
+SELECT id, "do", ts, activity_type, posture, sedentary_not, walking_not, activity_intensity FROM t
+WHERE activity_type IS NULL OR posture IS NULL OR sedentary_not IS NULL OR walking_not IS NULL OR activity_intensity IS NULL
+"""
+
+GAP_DISTRIBUTION_SQL = """
+WITH t AS ({truth}),
+g AS (SELECT epoch(ts) - epoch(lag(ts) OVER (PARTITION BY id, "do" ORDER BY ts)) AS gap_s FROM t)
+SELECT CAST(gap_s AS BIGINT) AS gap_s, count(*) AS n FROM g WHERE gap_s IS NOT NULL GROUP BY gap_s
+"""

@@ -51,6 +51,12 @@ def _two_track(statement: str) -> str:
     )
 
 
+def _code_events(track: str, codebook: str, rollups: list[str], columns: str) -> str:
+    return relative.CODE_EVENTS_SQL.format(
+        keyed=relative.KEYED_EVENTS_SQL, track=track, codes=_codes("lab", codebook, rollups), columns=columns
+    )
+
+
 def _aligned() -> str:
     return devices.ALIGN_DEVICES_SQL.format(device_a=devices.INGEST_DEVICE_A_SQL, device_b=devices.INGEST_DEVICE_B_SQL)
 
@@ -103,5 +109,18 @@ def oracle_statements() -> dict[str, str]:
         "fill_both_ways": _two_track(relative.FILL_BOTH_WAYS_SQL),
         "minutes_per_state": _two_track(relative.MINUTES_PER_STATE_SQL),
         "truth_timeline": _truth(),
+        "encode_truth_classes": truth.ENCODE_TRUTH_CLASSES_SQL.format(truth=_truth()),
+        "incomplete_rows": truth.INCOMPLETE_ROWS_SQL.format(truth=_truth()),
+        "gap_distribution": truth.GAP_DISTRIBUTION_SQL.format(truth=_truth()),
+        "code_activities": _code_events("activity", "activity_codebook", ["broad_domain", "reporting_domain"],
+                                        "c.code, c.broad_domain, c.reporting_domain"),
+        "code_postures": _code_events("posture", "posture_codebook", ["broad_class", "reporting_class"],
+                                      "c.code, c.broad_class, c.reporting_class"),
+        "refine_exercise": _code_events(
+            "activity", "activity_codebook", [],
+            "CASE WHEN c.code = 'ex_sport' AND nullif(trim(e.modifier_1), '') IS NOT NULL "
+            "THEN 'EX-' || replace(replace(lower(trim(regexp_replace(e.modifier_1, '\\s+', ' ', 'g'))), ' ', '-'), '/', '-') "
+            "ELSE c.code END AS activity_type",
+        ).replace("SELECT e.seq, e.label, ", "SELECT e.seq, "),
         "count_steps_per_second": steps.COUNT_STEPS_PER_SECOND_SQL,
     }

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from actigrid.plans import devices, ingest, profile, truth
+from actigrid.plans import devices, ingest, profile, relative, truth
 from actigrid.sql import oracle_statements
 
 JOBS = {
@@ -36,6 +36,10 @@ JOBS = {
     "format_time_columns": ingest.format_time_columns,
     "anchor_offsets": truth.anchor_offsets,
     "label_frequencies": profile.label_frequencies,
+    "code_activities": relative.code_activities,
+    "code_postures": relative.code_postures,
+    "refine_exercise": relative.refine_exercise,
+    "gap_distribution": truth.gap_distribution,
 }
 TABLES = [
     "behavior_events", "session_log", "step_events", "session_cuts", "coded_seconds", "device_a_epochs",
@@ -110,6 +114,8 @@ LARGE_JOBS = {
     "drop_non_codable": "relative",
     "fill_both_ways": "relative",
     "minutes_per_state": "relative",
+    "encode_truth_classes": "truth",
+    "incomplete_rows": "truth",
 }
 
 
