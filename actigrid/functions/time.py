@@ -132,19 +132,21 @@ CLOCK_24_PATTERN = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
 def _ntz(year, month, day, hour, minute, second) -> Column:
     return F.try_make_timestamp_ntz(
         year.cast("int"), month.cast("int"), day.cast("int"), hour.cast("int"), minute.cast("int"),
-        second.cast("decimal(16,6)"),
+        second.cast("int"),
     )
 
 
-def parse_iso_datetime(c) -> Column:
-    """'YYYY-MM-DD HH:MM:SS[.ffffff]' to TIMESTAMP_NTZ without any time zone; NULL when the
-    text has another shape or names an impossible date or time."""
-    t = F.trim(_col(c))
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_DATETIME_PATTERN, i)
+def parse_iso_datetime(c, strict: bool = True) -> Column:
+    """'YYYY-MM-DD HH:MM:SS[.ffffff]' to TIMESTAMP_NTZ without any time zone; NULL for an
+    impossible date or time.
 
-    seconds = F.concat(part(6), F.when(part(7) != "", part(7)).otherwise(F.lit("")))
-    return F.when(t.rlike(ISO_DATETIME_PATTERN), _ntz(part(1), part(2), part(3), part(4), part(5), seconds))
+    The text is cast directly to a zone-less timestamp (no per-field extraction). With
+    ``strict`` the shape is checked first, so other forms the cast would accept (a date
+    alone, a 'T' separator) give NULL too.
+    """
+    t = F.trim(_col(c))
+    parsed = t.try_cast("timestamp_ntz")
+    return F.when(t.rlike(ISO_DATETIME_PATTERN), parsed) if strict else parsed
 
 
 def parse_day_and_clock(day, clock) -> Column:

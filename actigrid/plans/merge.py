@@ -275,7 +275,8 @@ def samples(spark: SparkSession, root: str) -> DataFrame:
     s = table(spark, root, "accel_samples")
     id_ = F.nullif(F.regexp_extract("file_name", r"P([0-9]+)", 1), F.lit("")).cast("bigint")
     do = F.nullif(F.regexp_extract("file_name", r"_S([0-9]+)", 1), F.lit("")).cast("bigint")
-    ts = parse_iso_datetime("sample_time")
+    # Sample files are machine-written; the zone-less cast alone reads their instants.
+    ts = parse_iso_datetime("sample_time", strict=False)
     return s.select("file_name", id_.alias("id"), do.alias("do"), ts.alias("ts"), "x", "y", "z")
 
 

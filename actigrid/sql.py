@@ -100,6 +100,11 @@ def oracle_statements() -> dict[str, str]:
         "anchor_offsets": ingest.ANCHOR_OFFSETS_SQL.format(keyed=relative.KEYED_EVENTS_SQL, log=ingest.NORMALIZE_SESSION_LOG_SQL),
         "label_frequencies": profile.LABEL_FREQUENCIES_SQL.replace("{label}", relative.LABEL_SQL.format(b="behavior")),
         "expand_as_of": absolute.EXPAND_AS_OF_SQL,
+        "absolute_timeline": absolute.ABSOLUTE_TIMELINE_SQL.format(
+            keyed=relative.KEYED_EVENTS_SQL, track=relative.TRACK_SQL.format(l="c.label"),
+            activity_codes=_codes("labs", "activity_codebook", ["broad_domain"]),
+            posture_codes=_codes("labs", "posture_codebook", ["broad_class", "reporting_class"]),
+        ),
         "expand_until_next": _until_next(""),
         "two_track_timeline": _two_track(relative.TWO_TRACK_TIMELINE_SQL),
         "classify_sedentary": _two_track(relative.CLASSIFY_SEDENTARY_SQL),

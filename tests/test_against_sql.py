@@ -116,6 +116,7 @@ LARGE_JOBS = {
     "minutes_per_state": "relative",
     "encode_truth_classes": "truth",
     "incomplete_rows": "truth",
+    "absolute_timeline": "absolute",
 }
 
 
