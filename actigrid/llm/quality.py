@@ -1,7 +1,7 @@
 """Text quality by naive Bayes support vectors.
 
-Character n-gram indicators are scaled by the log ratio of how often the two classes have them;
-a linear hinge-loss model is fitted on the scaled indicators by dual coordinate descent.
+Indicators of character n-grams and of repeated words are scaled by the log ratio of how often the
+two classes have them; a linear hinge-loss model is fitted on the scaled indicators by dual coordinate descent.
 """
 
 from __future__ import annotations
@@ -14,14 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrid.llm.ngrams import gram_flags
-from actigrid.llm.samples import fold, labelled_sample, scaling, sigmoid
-from actigrid.llm.words import blocks
+from actigrid.llm.samples import best_cut, fold, labelled_sample, scaling, sigmoid
+from actigrid.llm.words import Words, blocks
 
 LONGEST, BITS = 4, 13
+REPEATS = (0.0, 0.02, 0.1, 0.3)  # shares of words that repeat the word before, each with an indicator
 FOLDS = 5
 KEEP_SCORE = 0.3
 
 
+def indicators(texts: pa.Array) -> np.ndarray:
+    """Each text's n-gram slots, and whether more than the given shares of its words are repeats."""
+    words = Words.of(texts)
+    hashes, first = words.hashes(), words.first
+    again = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
+    again[first[:-1][first[:-1] < len(again)]] = False
+    share = np.diff(np.append(0, np.cumsum(again))[first]) / np.maximum(np.diff(first), 1)
+    return np.concatenate([gram_flags(texts, LONGEST, BITS), share[:, None] > np.array(REPEATS)], 1, dtype=np.float32)
+
+
 @dataclass
 class QualityModel:
     weight: np.ndarray
@@ -29,7 +40,7 @@ class QualityModel:
     shift: float = 0.0
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        flags = gram_flags(texts, LONGEST, BITS)
+        flags = indicators(texts)
         size = np.sqrt(flags.sum(1))  # a long text has more n-grams, not more quality
         return flags @ self.weight / np.maximum(size, 1)
 
@@ -59,8 +70,8 @@ def fit_quality(sample: pa.Table) -> QualityModel:
     """Fit on a table of (text, label 0 or 1); with a single class, every score is that class's."""
     label = sample.column("label").to_numpy().astype(int) if len(sample) else np.zeros(0, int)
     if not len(label) or label.min() == label.max():
-        return QualityModel(np.zeros(1 << BITS, np.float32), shift=3.0 * (2 * label[0] - 1) if len(label) else 0.0)
-    x = np.concatenate([gram_flags(b.column("text"), LONGEST, BITS) for b in blocks(sample.to_batches(), "text")])
+        return QualityModel(np.zeros((1 << BITS) + len(REPEATS), np.float32), shift=3.0 * (2 * label[0] - 1) if len(label) else 0.0)
+    x = np.concatenate([indicators(b.column("text")) for b in blocks(sample.to_batches(), "text")])
     train = np.arange(len(x)) % 5 > 0  # the rest calibrates
     share = [(1 + x[train & (label == k)].sum(0)) / (2 + (train & (label == k)).sum()) for k in (0, 1)]
     ratio = np.log(share[1] / share[0]).astype(np.float32)
@@ -69,7 +80,11 @@ def fit_quality(sample: pa.Table) -> QualityModel:
     x /= size
     cost = np.where(label == 1, 1.0, max(1.0, label.sum() / max(1, (label == 0).sum())))
     weight = hinge_weights(x[train], np.where(label[train] == 1, 1, -1), cost[train])
-    return QualityModel(ratio * weight, *scaling((x[~train] @ weight).astype(float), label[~train]))
+    margin, label = (x[~train] @ weight).astype(float), label[~train]
+    slope, shift = scaling(margin, label)
+    # The score from which texts are kept belongs where the classes part best.
+    keep = np.log(KEEP_SCORE / (1 - KEEP_SCORE))
+    return QualityModel(ratio * weight, slope, shift + keep - best_cut(slope * margin + shift, label, keep))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:

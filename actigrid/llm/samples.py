@@ -48,3 +48,18 @@ def scaling(margin: np.ndarray, label: np.ndarray, steps: int = 50) -> tuple[flo
         step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2), x.T @ (p - target) + 1e-3 * w)
         w -= np.clip(step, -2, 2)
     return float(w[0] / (margin.std() + 1e-9)), float(w[1])
+
+
+def best_cut(logit: np.ndarray, label: np.ndarray, otherwise: float) -> float:
+    """The middle of the widest gap among those that part the classes with the least mean error.
+
+    With a single class there is nothing to part, and ``otherwise`` is the answer.
+    """
+    if not len(label) or label.min() == label.max():
+        return otherwise
+    order = np.argsort(logit)
+    ends, good = logit[order], label[order] == 1
+    lost, passed = np.cumsum(good)[:-1] / good.sum(), 1 - np.cumsum(~good)[:-1] / (~good).sum()
+    errors, gaps = np.round(lost + passed, 9), np.diff(ends)
+    best = min(range(len(gaps)), key=lambda k: (errors[k], -gaps[k]))
+    return float(ends[best] + gaps[best] / 2)
