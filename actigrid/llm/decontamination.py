@@ -112,6 +112,12 @@ def contained_items(
     )
 
 
+def without_items(docs: DataFrame, items: DataFrame, percent: int = 80, id_col: str = "doc_id") -> DataFrame:
+    """The rows, with all their columns, of the documents that contain none of the items."""
+    leaks = contained_items(docs, items, percent, id_col).select(id_col).distinct()
+    return docs.join(leaks, id_col, "left_anti").select(docs.columns)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a ``benchmark`` item that it contains."""
     return contained_items(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from actigrid.llm.ngrams import gram_counts
 from actigrid.llm.samples import fold, labelled_sample
+from actigrid.llm.tables import filtered
 from actigrid.llm.words import blocks
 
 LONGEST, BITS = 3, 12
 FOLDS, HELD_OUT = 4, 2
 UNKNOWN = "und"
+SURE = 0.4  # probability from which a corpus keeps a text
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.002, 0.001
 
 
@@ -139,6 +141,13 @@ def predicted_languages(docs: DataFrame, model: LanguageModel, id_col: str = "do
     )
 
 
+def documents_in_known_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows, with all their columns, whose text has letters and one clearly likeliest language."""
+    model = language_model(docs, id_col, text_col, lang_col)
+    lettered = docs.where(F.col(text_col).rlike(r"\p{L}"))
+    return filtered(lettered, text_col, lambda texts: model.probabilities(model.features(texts)).max(1) >= SURE)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from the ``lang`` column."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

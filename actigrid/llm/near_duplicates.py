@@ -197,6 +197,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     return out.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, of the document with the smallest id of each group."""
+    spare = near_duplicates(docs, percent, id_col, text_col).where("not kept").select(id_col)
+    return docs.join(spare, id_col, "left_anti").select(docs.columns)
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all ``documents`` at a similarity of 0.85."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), percent=85)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from actigrid.llm.ngrams import gram_flags
 from actigrid.llm.samples import best_cut, fold, labelled_sample, scaling, sigmoid
+from actigrid.llm.tables import filtered
 from actigrid.llm.words import Words, blocks
 
 LONGEST, BITS = 4, 13
@@ -113,6 +114,12 @@ def quality_scores(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     )
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text scores ``KEEP_SCORE`` or more."""
+    model = quality_model(docs, labels, id_col, text_col)
+    return filtered(docs, text_col, lambda texts: model.scores(texts) >= KEEP_SCORE)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learnt from ``labels.quality``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

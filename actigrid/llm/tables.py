@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from actigrid.llm.words import blocks
 from actigrid.session import checkpoint_root
 
 
@@ -30,6 +31,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def filtered(df: DataFrame, text_col: str, decide) -> DataFrame:
+    """The whole rows whose text ``decide`` (from an Arrow array to a numpy mask) keeps."""
+
+    def run(batches):
+        for batch in blocks(batches, text_col):
+            yield batch.filter(pa.array(decide(batch.column(text_col))))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def in_blocks(members: DataFrame, key: str, member: str, blocks: Column) -> DataFrame:
     """Deal groups out to tasks so that any two members of a group meet in some task.
 
