@@ -26,8 +26,8 @@ from actigrid.llm.words import Words, blocks, text_buffers
 #: How the rank files expect a text to be cut (``split_words`` finds the same matches).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-KNOWN_WORDS = 1_000_000  # words whose tokens a Python worker remembers at most
-TEXT_BYTES = 16 << 20  # text whose new words are encoded at once
+KNOWN_WORDS = 800_000  # words whose tokens a Python worker remembers at most
+TEXT_BYTES = 6 << 20  # text whose new words are encoded at once
 LONG_WORD = 256  # bytes from which a word is merged by a queue, since rounds grow with its length
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
 
