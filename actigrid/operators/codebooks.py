@@ -4,10 +4,10 @@ A codebook row is (label, match, code, roll-ups...). ``match`` is 'prefix' or 'e
 Prefix entries win over exact ones, and among prefixes the longest wins; the matched
 *entry* supplies every roll-up, so one code may carry different roll-ups.
 
-Codebooks are small vocabularies. Their size is proven before use (a bounded fetch
-that refuses more than :data:`MAX_CODEBOOK_ROWS` rows). Exact entries are then joined
-with a broadcast hash join, which keeps the event side's partitioning and never
-shuffles it; the few prefix entries become one short ``CASE`` expression.
+Both kinds are equality joins against the codebook table itself: exact entries on the whole
+label, prefix entries on the label's first character, under which they are gathered with the
+longest first. Spark broadcasts the codebook when its files are small enough, which leaves the
+events where they are, and joins a larger one in its own way.
 """
 
 from __future__ import annotations
@@ -15,51 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest codebook accepted for a broadcast lookup.
-MAX_CODEBOOK_ROWS = 5000
-
-
-class CodebookTooLarge(ValueError):
-    """The codebook exceeds :data:`MAX_CODEBOOK_ROWS`."""
-
-
-
-
-# Fetched codebooks, keyed by their files and columns: a job looks up the same codebook
-# many times while its plan is built, and fetching it once is enough.
-_FETCHED: dict[tuple, list[dict]] = {}
-
-
-def load_codebook(codebook: DataFrame, columns: list[str]) -> list[dict]:
-    """Fetch a codebook's rows, refusing one larger than :data:`MAX_CODEBOOK_ROWS`."""
-    files = tuple(sorted(codebook.inputFiles()))
-    key = (files, tuple(columns)) if files else None
-    if key is not None and key in _FETCHED:
-        return _FETCHED[key]
-    rows = codebook.select("label", "match", *columns).limit(MAX_CODEBOOK_ROWS + 1).collect()
-    if len(rows) > MAX_CODEBOOK_ROWS:
-        raise CodebookTooLarge(f"codebook has more than {MAX_CODEBOOK_ROWS} rows")
-    entries = [r.asDict() for r in rows]
-    if key is not None:
-        _FETCHED[key] = entries
-    return entries
-
-
-def prefix_lookup(label: Column, entries: list[dict], columns: list[str]) -> Column:
-    """A struct of ``columns`` for the longest prefix entry that ``label`` starts with, else NULL."""
-    struct_type = ", ".join(f"`{c}`: string" for c in columns)
-    prefixes = [e for e in entries if (e["match"] or "").strip().lower() == "prefix" and e["label"]]
-    # Longest prefix first; equal labels are copies, so the first kept is as good as any.
-    prefixes.sort(key=lambda e: (-len(e["label"]), e["label"]))
-    chain = None
-    for e in prefixes:
-        value = F.struct(*[F.lit(e[c]).cast("string").alias(c) for c in columns])
-        cond = label.startswith(e["label"])
-        chain = F.when(cond, value) if chain is None else chain.when(cond, value)
-    return chain if chain is not None else F.lit(None).cast(f"struct<{struct_type}>")
-
-
-
 
 def encode(
     df: DataFrame,
@@ -74,20 +29,18 @@ def encode(
     some rows (others get NULL), e.g. the events of one track.
     """
     src = list(dict.fromkeys(columns.values()))
-    entries = load_codebook(codebook, src)
-    hit = "_cb_hit"
-    exact_rows = {}
-    for e in entries:
-        if (e["match"] or "").strip().lower() == "exact" and e["label"]:
-            exact_rows.setdefault(e["label"], tuple(None if e[c] is None else str(e[c]) for c in src))
-    struct_ddl = ", ".join(f"`{c}`: string" for c in src)
-    # The fetched, size-checked entries are broadcast as they are: no second scan.
-    exact = df.sparkSession.createDataFrame(
-        [(k, v) for k, v in sorted(exact_rows.items())], f"_cb_label string, _cb_exact struct<{struct_ddl}>"
+    entry = F.struct(*[F.col(c).cast("string").alias(c) for c in src])
+    entries = codebook.where(F.length("label") > 0).select("label", F.lower(F.trim("match")).alias("match"), entry.alias("entry"))
+    exact = entries.where("match = 'exact'").groupBy(F.col("label").alias("_cb_label")).agg(F.min("entry").alias("_cb_exact"))
+    ranked = F.struct((-F.length("label")).alias("rank"), "label", "entry")
+    prefixes = entries.where("match = 'prefix'").groupBy(F.substring("label", 1, 1).alias("_cb_first")).agg(
+        F.sort_array(F.collect_list(ranked)).alias("_cb_prefixes")
     )
-    joined = df.join(F.broadcast(exact), df[label_col] == exact["_cb_label"], "left").drop("_cb_label")
-    value = F.coalesce(prefix_lookup(F.col(label_col), entries, src), F.col("_cb_exact"))
+    joined = df.join(exact, df[label_col] == exact["_cb_label"], "left")
+    joined = joined.join(prefixes, F.substring(label_col, 1, 1) == F.col("_cb_first"), "left")
+    starting = F.filter("_cb_prefixes", lambda p: F.col(label_col).startswith(p["label"]))
+    value = F.coalesce(F.get(starting, F.lit(0))["entry"], F.col("_cb_exact"))
     if when is not None:
         value = F.when(when, value)
-    joined = joined.withColumn(hit, value).drop("_cb_exact")
-    return joined.withColumns({out: F.col(f"{hit}.{c}") for out, c in columns.items()}).drop(hit)
+    joined = joined.withColumn("_cb_hit", value).drop("_cb_label", "_cb_exact", "_cb_first", "_cb_prefixes")
+    return joined.withColumns({out: F.col(f"_cb_hit.{c}") for out, c in columns.items()}).drop("_cb_hit")

@@ -103,7 +103,7 @@ def as_of_runs(
     survivors = ev.withColumn("_n", F.lead("start_s").over(w)).where(
         F.col("_n").isNull() | (F.col("_n") != F.col("start_s"))
     )
-    bounded = survivors.withColumn("_stop", F.coalesce(F.lead("start_s").over(w) - 1, F.col("_grid_end")))
+    bounded = survivors.withColumn("_stop", F.least(F.lead("start_s").over(w) - 1, F.col("_grid_end")))
     covered = F.struct(
         F.col("start_s").alias("start"), F.least(F.col("end_s"), F.col("_stop")).alias("end"),
         *[F.col(c).alias(c) for c in payload],

@@ -28,19 +28,9 @@ def explode_runs(
 ) -> DataFrame:
     """One row per tick of every non-empty run, the run's payload repeated.
 
-    Runs shorter than ``chunk`` ticks are expanded in place (no shuffle). Longer runs are
-    split into chunk rows, hash-partitioned on (chunk start, run start) and expanded there.
+    Every run is cut into chunks, and the chunks are spread over the tasks that expand them.
     """
     s, e = F.col(start), F.col(end)
-    valid = runs.where(s.isNotNull() & e.isNotNull() & (e >= s))
-    short = valid.where(e - s < chunk).withColumn(tick, F.explode(F.sequence(s, e)))
-    long_ = (
-        valid.where(e - s >= chunk)
-        .withColumn("_chunk_lo", F.explode(F.sequence(s, e, F.lit(chunk).cast(runs.schema[start].dataType))))
-        .repartition("_chunk_lo", start)
-        .withColumn(tick, F.explode(F.sequence(F.col("_chunk_lo"), F.least(e, F.col("_chunk_lo") + (chunk - 1)))))
-        .drop("_chunk_lo")
-    )
-    out = short.unionByName(long_)
-    return out.drop(start, end) if drop_bounds else out
-
+    chunks = runs.where(e >= s).withColumn("_lo", F.explode(F.sequence(s, e, F.lit(chunk).cast(runs.schema[start].dataType))))
+    out = chunks.repartition("_lo", start).withColumn(tick, F.explode(F.sequence(F.col("_lo"), F.least(e, F.col("_lo") + (chunk - 1)))))
+    return out.drop("_lo", start, end) if drop_bounds else out.drop("_lo")

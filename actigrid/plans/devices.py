@@ -165,12 +165,19 @@ def detect_bouts(spark: SparkSession, root: str) -> DataFrame:
     return bouts(align_devices(spark, root))
 
 
+RANGE = 240  # epochs of a range in which bouts are matched: two hours
+
+
 def match(bout_rows: DataFrame) -> DataFrame:
     """Pairs of A and B bouts of one participant that share at least one position."""
     a = bout_rows.where(F.col("device") == "a").select("participant", F.col("first_pos").alias("a_first_pos"), F.col("last_pos").alias("a_last_pos"))
     b = bout_rows.where(F.col("device") == "b").select("participant", F.col("first_pos").alias("b_first_pos"), F.col("last_pos").alias("b_last_pos"))
-    j = a.join(b, "participant", "inner").where(
-        (F.col("a_first_pos") <= F.col("b_last_pos")) & (F.col("b_first_pos") <= F.col("a_last_pos"))
+    # Bouts meet in the ranges of positions that they touch, and count in the first shared one.
+    a, b = (x.withColumn("_range", F.explode(F.sequence(F.floor(F.col(f"{d}_first_pos") / RANGE), F.floor(F.col(f"{d}_last_pos") / RANGE)))) for x, d in ((a, "a"), (b, "b")))
+    j = a.join(b, ["participant", "_range"]).where(
+        (F.col("a_first_pos") <= F.col("b_last_pos"))
+        & (F.col("b_first_pos") <= F.col("a_last_pos"))
+        & (F.col("_range") == F.floor(F.greatest("a_first_pos", "b_first_pos") / RANGE))
     )
     return j.select("participant", "a_first_pos", "b_first_pos")
 

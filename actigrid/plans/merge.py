@@ -230,13 +230,18 @@ def merged_full(spark: SparkSession, root: str, inp: MergeInputs | None = None)
     return apply_overrides(full, override_rules(spark, root)).select(*MERGED_COLUMNS)
 
 
-def merged_clean(spark: SparkSession, root: str, full: DataFrame | None = None) -> DataFrame:
-    """The clean edition: codable seconds with a coded posture, corrections applied again."""
-    full = merged_full(spark, root) if full is None else full
-    clean = full.where(
-        ~F.coalesce(F.col("posture") == "not coded", F.lit(False)) & (F.col("quality") == "Codable")
+def clean_edition(full: DataFrame) -> DataFrame:
+    """Codable seconds of the merged ground truth without private or non-codable states."""
+    return full.where(
+        (F.col("quality") == "Codable")
+        & ~F.col("activity_type").eqNullSafe("non_codable")
+        & ~F.col("posture").eqNullSafe("private/not coded")
     )
-    return apply_overrides(clean, override_rules(spark, root)).select(*MERGED_COLUMNS)
+
+
+def merged_truth_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The clean edition of the merged ground truth, corrections applied."""
+    return clean_edition(merged_full(spark, root))
 
 
 def merged_truth(spark: SparkSession, root: str) -> DataFrame:

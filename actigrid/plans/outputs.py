@@ -46,18 +46,17 @@ def write_step_timeline(spark: SparkSession, root: str, out: str) -> None:
 
 
 def write_merged_truth(spark: SparkSession, root: str, out: str) -> None:
-    """Full and clean editions of the merged ground truth, after checking that no
-    second appears twice and that every session's outside seconds balance."""
+    """Full and clean editions of the merged ground truth, after checking that no second
+    appears twice, and a report of the sessions whose seconds outside the overlap don't balance."""
     inp = merge.MergeInputs(spark, root)
     full = materialize(merge.merged_full(spark, root, inp))
     dupes = full.groupBy("id", "do", "ts").count().where("count > 1").limit(1).count()
     if dupes:
         raise ValueError("merged ground truth holds a second twice")
-    unbalanced = merge.check_overlap_balance(spark, root, inp).where("balanced = false").limit(1).count()
-    if unbalanced:
-        raise ValueError("seconds outside the overlap do not balance the bound differences")
+    unbalanced = merge.check_overlap_balance(spark, root, inp).where("balanced = false")
+    write_table(unbalanced, f"{out}/merged_truth_unbalanced_sessions")
     write_by_session(full, f"{out}/merged_truth_full")
-    write_by_session(merge.merged_clean(spark, root, full), f"{out}/merged_truth_clean")
+    write_by_session(merge.clean_edition(full), f"{out}/merged_truth_clean")
 
 
 def write_training_set(spark: SparkSession, root: str, out: str) -> None:

@@ -36,8 +36,8 @@ def _starts(spark: SparkSession, root: str) -> DataFrame:
 def frequencies(df: DataFrame, col: str) -> DataFrame:
     """Count and share of each value of ``col``, NULL as its own value."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("n") / total)
+    total = df.agg(F.count(F.lit(1)).alias("_total"))  # one row
+    return counts.join(F.broadcast(total)).withColumn("share", F.col("n") / F.col("_total")).drop("_total")
 
 
 def label_frequencies(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +67,7 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls")) for i, c in enumerate(cols)])).alias("_kv"),
     )
     return long.select(
-        "_kv.column_name", F.col("_kv.nulls").cast("bigint").alias("nulls"), (F.col("_kv.nulls") / F.col("_rows")).alias("share")
+        "_kv.column_name", F.col("_kv.nulls").cast("bigint").alias("nulls"), F.try_divide("_kv.nulls", "_rows").alias("share")
     )
 
 
@@ -131,14 +131,13 @@ def duration_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _bounded(spark: SparkSession, root: str) -> DataFrame:
-    ev = _starts(spark, root).where(
-        F.col("date_time_absolute").isNotNull() & F.col("id").isNotNull() & F.col("do").isNotNull()
-    )
-    return event_bounds(ev)
+    return event_bounds(_starts(spark, root).where(F.col("date_time_absolute").isNotNull()))
 
 
 def span_vs_duration(spark: SparkSession, root: str) -> DataFrame:
-    """Per session, summed durations against the inclusive span of event starts."""
+    """Per session, summed durations against the inclusive span of event starts.
+
+    Events without a session key form a group of their own."""
     agg = _bounded(spark, root).groupBy(*KEYS).agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
         (F.max("start_s") - F.min("start_s") + 1).cast("bigint").alias("span_s"),
@@ -148,11 +147,14 @@ def span_vs_duration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def estimate_grid_size(spark: SparkSession, root: str) -> DataFrame:
-    """Rounded-up duration seconds per session, plus a total row with NULL keys."""
+    """Rounded-up duration seconds per session, plus a total row with NULL keys.
+
+    Events without a session key count in the total only."""
     b = _bounded(spark, root).where(F.col("duration_sf").isNotNull()).select(
         *KEYS, F.ceil("duration_sf").cast("bigint").alias("_s")
     )
-    return b.groupingSets([[F.col("id"), F.col("do")], []], "id", "do").agg(F.sum("_s").cast("bigint").alias("seconds"))
+    sums = b.groupingSets([[F.col("id"), F.col("do")], []], "id", "do").agg(F.sum("_s").cast("bigint").alias("seconds"), F.grouping_id().alias("_all"))
+    return sums.where((F.col("_all") > 0) | (F.col("id").isNotNull() & F.col("do").isNotNull())).drop("_all")
 
 
 def session_spans(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from actigrid.operators.runs import explode_runs
 from actigrid.operators.sessions import attach_session_start, normalize_session_log
 from actigrid.plans.common import table
 from actigrid.plans.relative import track_segments
+from actigrid.session import materialize
 
 KEYS = ["id", "do"]
 SECOND_KEYS = ["id", "do", "ts"]
@@ -72,7 +73,7 @@ def _length() -> F.Column:
     return F.col("end") - F.col("start") + 1
 
 
-def annotated_truth(spark: SparkSession, root: str) -> DataFrame:
+def annotated_truth(spark: SparkSession, root: str, c: DataFrame | None = None) -> DataFrame:
     """T rows with ``t`` (epoch second) and the covering C run's codes; ``covered`` tells
     whether a C second exists there.
 
@@ -80,7 +81,7 @@ def annotated_truth(spark: SparkSession, root: str) -> DataFrame:
     stream per session, ordered by time, and each T row takes the latest C run started
     at or before it, which covers it when the run has not ended.
     """
-    c = candidate_runs(spark, root)
+    c = candidate_runs(spark, root) if c is None else c
     t = truth(spark, root).withColumn("t", epoch_seconds("ts"))
     c_side = c.select(
         *KEYS, F.col("start").alias("t"), F.lit(0).alias("_kind"),
@@ -104,8 +105,8 @@ def annotated_truth(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _pairs(spark: SparkSession, root: str) -> DataFrame:
-    return annotated_truth(spark, root).where("covered")
+def _pairs(spark: SparkSession, root: str, c: DataFrame | None = None) -> DataFrame:
+    return annotated_truth(spark, root, c).where("covered")
 
 
 def _compared_long(pairs: DataFrame) -> DataFrame:
@@ -120,9 +121,9 @@ def _compared_long(pairs: DataFrame) -> DataFrame:
     return pairs.select(*SECOND_KEYS, F.explode(F.array(*cols)).alias("_v")).select(*SECOND_KEYS, "_v.*")
 
 
-def column_agreement(spark: SparkSession, root: str) -> DataFrame:
+def column_agreement(spark: SparkSession, root: str, c: DataFrame | None = None) -> DataFrame:
     """Matches and mismatches per compared column on shared seconds."""
-    long = _compared_long(_pairs(spark, root))
+    long = _compared_long(_pairs(spark, root, c))
     same = F.col("c_value").eqNullSafe(F.col("t_value"))
     agg = long.groupBy("column_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_if(same).cast("bigint").alias("matches")
@@ -148,15 +149,15 @@ def mismatch_samples(spark: SparkSession, root: str) -> DataFrame:
     return top.select("column_name", *SECOND_KEYS, "c_value", "t_value")
 
 
-def _session_rows(spark: SparkSession, root: str) -> DataFrame:
-    c = candidate_runs(spark, root).groupBy(*KEYS).agg(F.sum(_length()).alias("c_rows"))
+def _session_rows(spark: SparkSession, root: str, c: DataFrame | None = None) -> DataFrame:
+    c = (candidate_runs(spark, root) if c is None else c).groupBy(*KEYS).agg(F.sum(_length()).alias("c_rows"))
     t = truth(spark, root).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("t_rows"))
     return c.join(t, KEYS, "full")
 
 
-def session_count_diff(spark: SparkSession, root: str) -> DataFrame:
+def session_count_diff(spark: SparkSession, root: str, c: DataFrame | None = None) -> DataFrame:
     """Rows per session on each side, their difference and presence status."""
-    j = _session_rows(spark, root)
+    j = _session_rows(spark, root, c)
     status = (
         F.when(F.col("c_rows").isNotNull() & F.col("t_rows").isNotNull(), F.lit("both"))
         .when(F.col("c_rows").isNotNull(), F.lit("c_only"))
@@ -174,10 +175,10 @@ def session_count_diff(spark: SparkSession, root: str) -> DataFrame:
 DAY_S = 86400
 
 
-def _c_only_runs(spark: SparkSession, root: str) -> DataFrame:
+def _c_only_runs(spark: SparkSession, root: str, c: DataFrame | None = None) -> DataFrame:
     """C seconds without a T row, as runs: each C run is cut at the T seconds inside it."""
-    c = candidate_runs(spark, root).select(*KEYS, "start", "end")
-    hits = annotated_truth(spark, root).where("covered").select(*KEYS, "t").distinct()
+    c = candidate_runs(spark, root) if c is None else c
+    hits = annotated_truth(spark, root, c).where("covered").select(*KEYS, "t").distinct()
     c_ranges = c.select(*KEYS, "start", "end")
     # Each covered T second is attached to its C run by the same as-of merge, keyed by run start.
     marks = c_ranges.select(*KEYS, F.col("start").alias("t"), F.lit(0).alias("_kind"), F.col("start").alias("_run"), "end")
@@ -244,16 +245,17 @@ def unmatched_breakdown(spark: SparkSession, root: str) -> DataFrame:
     seconds stay runs throughout: cut at ground-truth seconds and at midnight, their
     count, range, mean and median come from run arithmetic and ranks.
     """
-    c_first = candidate_runs(spark, root).groupBy(*KEYS).agg(F.min("start").alias("_first"))
-    c_only = _by_day(_c_only_runs(spark, root)).join(c_first, KEYS, "inner")
+    c = materialize(candidate_runs(spark, root))
+    c_first = c.groupBy(*KEYS).agg(F.min("start").alias("_first"))
+    c_only = _by_day(_c_only_runs(spark, root, c)).join(c_first, KEYS, "inner")
     c_only = c_only.select(
         F.lit("c").alias("side"), *KEYS, "date",
         (F.col("start") - F.col("_first")).alias("lo"), (F.col("end") - F.col("_first")).alias("hi"),
     )
-    at = annotated_truth(spark, root).where(F.col("t").isNotNull())
+    at = annotated_truth(spark, root, c).where(F.col("t").isNotNull())
     t_first = Window.partitionBy(*KEYS)
     t_only = at.withColumn("_off", F.col("t") - F.min("t").over(t_first)).where(~F.col("covered"))
-    t_only = t_only.select(F.lit("t").alias("side"), *KEYS, F.to_date("ts").alias("date"), F.col("_off").alias("lo"), F.col("_off").alias("hi"))
+    t_only = t_only.select(F.lit("t").alias("side"), *KEYS, F.to_date("ts").alias("date"), F.col("_off").alias("lo"), F.col("_off").alias("hi")).distinct()
     return _run_stats(c_only.unionByName(t_only), ["side", *KEYS, "date"])
 
 
@@ -267,17 +269,34 @@ def compare_distributions(spark: SparkSession, root: str) -> DataFrame:
     all_ = Window.partitionBy()
     return counts.select(
         "value",
-        F.coalesce(F.col("c_n") / F.sum("c_n").over(all_), F.lit(0.0)).alias("c_share"),
-        F.coalesce(F.col("t_n") / F.sum("t_n").over(all_), F.lit(0.0)).alias("t_share"),
+        F.coalesce(F.try_divide(F.col("c_n"), F.sum("c_n").over(all_)), F.lit(0.0)).alias("c_share"),
+        F.coalesce(F.try_divide(F.col("t_n"), F.sum("t_n").over(all_)), F.lit(0.0)).alias("t_share"),
     )
 
 
-def _second_overlap(spark: SparkSession, root: str) -> DataFrame:
+def column_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of every value of the compared columns on each side, missing values included."""
+
+    def side(rows: DataFrame, index: int, n: F.Column, name: str) -> DataFrame:
+        values = [F.struct(F.lit(c[0]).alias("column_name"), F.trim(F.col(c[index]).cast("string")).alias("value")) for c in COMPARED]
+        other = {"c_n": "t_n", "t_n": "c_n"}[name]
+        return rows.select(F.explode(F.array(*values)).alias("_v"), n.cast("bigint").alias(name), F.lit(0).cast("bigint").alias(other)).select("_v.*", "c_n", "t_n")
+
+    both = side(candidate_runs(spark, root), 1, _length(), "c_n").unionByName(side(truth(spark, root), 2, F.lit(1), "t_n"))
+    counts = both.groupBy("column_name", "value").agg(F.sum("c_n").alias("c_n"), F.sum("t_n").alias("t_n"))
+    totals = counts.groupBy("column_name").agg(F.sum("c_n").alias("c_all"), F.sum("t_n").alias("t_all"))
+    return counts.join(totals, "column_name").select(
+        "column_name", "value",
+        *[F.coalesce(F.try_divide(f"{s}_n", f"{s}_all"), F.lit(0.0)).alias(f"{s}_share") for s in "ct"],
+    )
+
+
+def _second_overlap(spark: SparkSession, root: str, c: DataFrame | None = None) -> DataFrame:
     """Per session: candidate seconds, distinct ground-truth seconds, and those shared."""
-    c = candidate_runs(spark, root).groupBy(*KEYS).agg(F.sum(_length()).alias("c_secs"))
-    t = annotated_truth(spark, root).select(*KEYS, "t", "covered").distinct().groupBy(*KEYS).agg(
+    t = annotated_truth(spark, root, c).select(*KEYS, "t", "covered").distinct().groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("t_secs"), F.count_if("covered").alias("both_secs")
     )
+    c = (candidate_runs(spark, root) if c is None else c).groupBy(*KEYS).agg(F.sum(_length()).alias("c_secs"))
     j = c.join(t, KEYS, "full")
     return j.select(*KEYS, *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("c_secs", "t_secs", "both_secs")],
                     F.col("c_secs").isNotNull().alias("in_c"), F.col("t_secs").isNotNull().alias("in_t"))
@@ -285,13 +304,14 @@ def _second_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per-session length and row differences, and hours held by one side only."""
-    c = candidate_runs(spark, root).groupBy(*KEYS).agg(
+    runs = materialize(candidate_runs(spark, root))
+    c = runs.groupBy(*KEYS).agg(
         (F.max("end") - F.min("start")).alias("c_length_s"), F.sum(_length()).alias("c_rows")
     )
     t = truth(spark, root).where(F.col("ts").isNotNull()).groupBy(*KEYS).agg(
         F.timestamp_diff("SECOND", F.min("ts"), F.max("ts")).alias("t_length_s"), F.count(F.lit(1)).alias("t_rows")
     )
-    ov = _second_overlap(spark, root).select(
+    ov = _second_overlap(spark, root, runs).select(
         *KEYS, (F.col("c_secs") + F.col("t_secs") - 2 * F.col("both_secs")).alias("_one")
     )
     j = c.join(t, KEYS, "inner").join(ov, KEYS, "left")
@@ -336,9 +356,9 @@ def compare_profiles(spark: SparkSession, root: str) -> DataFrame:
     return c.join(t, "column_name", "full")
 
 
-def key_overlap(spark: SparkSession, root: str) -> DataFrame:
+def key_overlap(spark: SparkSession, root: str, c: DataFrame | None = None) -> DataFrame:
     """Shared and one-sided distinct keys per second and per session."""
-    ov = _second_overlap(spark, root)
+    ov = _second_overlap(spark, root, c)
     second = ov.agg(
         F.sum("both_secs").alias("both"), (F.sum("c_secs") - F.sum("both_secs")).alias("c_only"),
         (F.sum("t_secs") - F.sum("both_secs")).alias("t_only"),
@@ -381,16 +401,17 @@ def value_domain_diff(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_timelines(spark: SparkSession, root: str) -> DataFrame:
     """Full comparison as one long table: (check, item, value) from the agreement,
     key-overlap and session-count views."""
-    agree = column_agreement(spark, root).select(
+    c = materialize(candidate_runs(spark, root))
+    agree = column_agreement(spark, root, c).select(
         F.lit("match_pct").alias("check"), F.col("column_name").alias("item"), F.col("match_pct").alias("value")
     )
-    overlap = key_overlap(spark, root)
+    overlap = key_overlap(spark, root, c)
     ov = overlap.select(
         F.explode(F.array(*[
             F.struct(F.lit(f"keys_{m}").alias("check"), F.col("level").alias("item"), F.col(m).cast("double").alias("value"))
             for m in ["both", "c_only", "t_only", "union_count"]
         ])).alias("_r")
     ).select("_r.*")
-    counts = session_count_diff(spark, root).groupBy("status").agg(F.count(F.lit(1)).cast("double").alias("value"))
+    counts = session_count_diff(spark, root, c).groupBy("status").agg(F.count(F.lit(1)).cast("double").alias("value"))
     cs = counts.select(F.lit("sessions").alias("check"), F.col("status").alias("item"), "value")
     return agree.unionByName(ov).unionByName(cs)

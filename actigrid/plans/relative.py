@@ -108,6 +108,21 @@ def minutes_per_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def minutes_per_state_by_session(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds and minutes of each session in each activity and posture of the two-track
+    timeline, summed from segment lengths; a missing state is a state of its own."""
+    states = F.array(
+        F.struct(F.lit("activity").alias("track"), F.col("activity_type").alias("state")),
+        F.struct(F.lit("posture").alias("track"), F.col("posture").alias("state")),
+    )
+    seg = two_track_segments(spark, root).select(*KEYS, (F.col("end") - F.col("start") + 1).alias("_n"), F.explode(states).alias("_s"))
+    return (
+        seg.groupBy(*KEYS, F.col("_s.track").alias("track"), F.col("_s.state").alias("state"))
+        .agg(F.sum("_n").cast("bigint").alias("ticks"))
+        .withColumn("minutes", F.col("ticks") / 60.0)
+    )
+
+
 def merge_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Both tracks' states per session second (full outer), with their codes."""
     seg = track_segments(spark, root)
@@ -211,11 +226,11 @@ def two_track_timeline(spark: SparkSession, root: str) -> DataFrame:
     """
     from actigrid.plans.steps import count_step_runs
 
-    seg = two_track_segments(spark, root).withColumn("track", F.lit("timeline"))
+    seg = two_track_segments(spark, root).withColumns({"track": F.lit("timeline"), "kept": F.lit(True)})
     steps = count_step_runs(spark, root).withColumn("track", F.lit("steps"))
     runs = seg.unionByName(steps, allowMissingColumns=True)
-    merged = merge_track_segments(runs, {"timeline": TIMELINE_FIELDS, "steps": ["steps", "quality"]})
-    merged = merged.where(F.col("timeline_activity_type").isNotNull() | F.col("timeline_posture").isNotNull())
+    merged = merge_track_segments(runs, {"timeline": [*TIMELINE_FIELDS, "kept"], "steps": ["steps", "quality"]})
+    merged = merged.where("timeline_kept")  # seconds without any code stay; steps alone make none
     sessions = normalize_session_log(table(spark, root, "session_log"))
     merged = attach_session_start(merged, sessions).drop("conflict")
     ticks = explode_runs(merged)

@@ -250,7 +250,7 @@ expanded AS (
 SELECT id, "do", track, make_timestamp(t * 1000000) AS ts, label {extra} FROM expanded
 """
 
-TRUTH_TIMELINE_SQL = """
+TRUTH_TIMELINE_SQL = r"""
 WITH u AS ({until_next}),
 a AS (SELECT * FROM u WHERE track = 'activity'),
 p AS (SELECT * FROM u WHERE track = 'posture'),

@@ -7,7 +7,7 @@ the job depends on are present with the expected types before any plan is built.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 # Required columns and their Spark types, per input table.
 TABLE_SCHEMAS: dict[str, dict[str, str]] = {
@@ -83,18 +83,33 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Schemas already read from a table's files, by path: a job reads the same table many
-# times while its plan is built, and inferring the schema once is enough.
-_SCHEMAS: dict[str, StructType] = {}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``root`` (one Parquet dataset per table) and validate it."""
+    """Read table ``name`` from folder ``root`` and validate it.
+
+    A table is one Parquet dataset or, where there is none, headed CSV as ``<name>.csv``: its
+    columns are then read as the table's types, and text that does not parse becomes NULL.
+    """
     path = table_path(root, name)
-    known = _SCHEMAS.get(path)
-    if known is not None:
-        df = spark.read.schema(known).parquet(path)
-    else:
-        df = spark.read.parquet(path)
-        _SCHEMAS[path] = df.schema
+    if name in TABLE_SCHEMAS and not path_exists(spark, path) and path_exists(spark, csv_path(root, name)):
+        return read_csv_table(spark, csv_path(root, name), name)
+    df = spark.read.parquet(path)
     return validate_schema(df, name) if name in TABLE_SCHEMAS else df
+
+
+def csv_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.csv"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A headed CSV edition of table ``name``; columns are found by name, in any order."""
+    text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    required = TABLE_SCHEMAS[name]
+    if missing := [c for c in required if c not in text.columns]:
+        raise SchemaError(f"{name}: missing required columns {missing}")
+    return text.select(*[F.expr(f"try_cast(`{c}` AS {kind})").alias(c) for c, kind in required.items()])
