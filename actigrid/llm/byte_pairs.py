@@ -12,7 +12,7 @@ import base64
 import hashlib
 import heapq
 import os
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import duckdb
 import numpy as np
@@ -26,7 +26,8 @@ from actigrid.llm.words import Words, blocks, text_buffers
 #: How the rank files expect a text to be cut (``split_words`` finds the same matches).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-KNOWN_WORDS = 800_000  # words whose tokens a Python worker remembers at most
+QUERY_WORDS = 40_000  # words in a query, which holds the rows of all its rounds
+KNOWN_WORDS = 600_000  # words whose tokens a Python worker remembers at most
 TEXT_BYTES = 6 << 20  # text whose new words are encoded at once
 LONG_WORD = 256  # bytes from which a word is merged by a queue, since rounds grow with its length
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
@@ -102,7 +103,7 @@ class Codec:
         merges = [(ranks[w[:k]], ranks[w[k:]], r) for w, r in ranks.items() for k in range(1, len(w)) if w[:k] in ranks and w[k:] in ranks]
         self.kinds, self.merged, self.pieces = _character_kinds(), {(a, b): r for a, b, r in merges}, {r: w for w, r in ranks.items()}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "700MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         token, following, rank = np.array(merges, np.int64).T
         self.db.register("merge_rows", pa.table({"token": token, "next": following, "rank": rank}))
         self.db.register("piece_rows", pa.table({"token": pa.array(ranks.values(), pa.int64()), "piece": pa.array(ranks.keys(), pa.binary())}))
@@ -162,9 +163,11 @@ class Codec:
             for h, a, n in zip(distinct[new].tolist(), words.start[example[new]].tolist(), words.length[example[new]].tolist(), strict=True):
                 (short if n < LONG_WORD else long)[h] = data[a : a + n]
             found.append((distinct, back))
-        if short:
-            count, tokens, decoded = self.encode(list(short.values()))
-            self.count, self.tokens, self.decoded = np.append(self.count, count), self.tokens + tokens, self.decoded + decoded
+        for some in batched(short.values(), QUERY_WORDS):
+            count, tokens, decoded = self.encode(list(some))
+            self.count = np.append(self.count, count)
+            self.tokens += tokens
+            self.decoded += decoded
         for word in long.values():
             tokens = self.encode_long(word)
             self.count = np.append(self.count, len(tokens))
