@@ -18,6 +18,8 @@ KEYS = ["id", "do"]
 # Posture codes that make a second sedentary, and those that make it light.
 SEDENTARY_POSTURES = ["sitting", "lying", "kneel_squat"]
 LIGHT_POSTURES = ["stand", "stand_move", "stretch"]
+# In the ground truth, standing with movement has the intensity that its coder gave.
+LIGHT_TRUTH_POSTURES = ["stand", "stretch"]
 # Activity codes of travelling by car, where sitting is split out as 'sed_drive'.
 DRIVING_ACTIVITIES = ["trav_drive", "trav_pass"]
 # Activity codes during which the work sector is shown.
@@ -130,11 +132,11 @@ def raw_intensity(posture_code: Column, modifier: Column) -> Column:
 
 
 def truth_intensity(posture_code: Column, modifier: Column) -> Column:
-    """Ground-truth intensity: the posture rule, private seconds 'non_codable', else the
-    modifier exactly as given."""
+    """Ground-truth intensity: sedentary postures, plain standing and stretching 'light', private
+    seconds 'non_codable', else the posture event's own modifier exactly as given."""
     return (
         F.when(posture_code.isin(SEDENTARY_POSTURES), F.lit("sedentary"))
-        .when(posture_code.isin(LIGHT_POSTURES), F.lit("light"))
+        .when(posture_code.isin(LIGHT_TRUTH_POSTURES), F.lit("light"))
         .when(posture_code == "not_coded", F.lit("non_codable"))
         .otherwise(modifier)
     )

@@ -14,6 +14,8 @@ from actigrid.functions import epoch_seconds, parse_iso_datetime, participant_fr
 from actigrid.plans.common import table
 
 EPOCH_S = 30
+# Epochs by which a device's clock may be off.
+MOST_LAG = 10
 MIN_BOUT = 4
 TIME_FIELD = "Time(approx)"
 CYCLING_FIELD = "Cycling Time (s)"
@@ -221,6 +223,39 @@ def device_agreement(spark: SparkSession, root: str) -> DataFrame:
     return agreement(align_devices(spark, root).join(both, "participant", "left_semi"))
 
 
+def device_clock_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per participant with readings on both devices, the shift of device B in epochs at which the two
+    agree best on whether the participant cycled.
+
+    Readings are counted per epoch first, so repeated times multiply as numbers, not as rows.
+    """
+
+    def counted(df: DataFrame, value: str, side: str) -> DataFrame:
+        known = df.where(F.col("participant").isNotNull() & F.col("epoch_ts").isNotNull() & F.col(value).isNotNull())
+        return known.groupBy("participant", (epoch_seconds(snap_to_epoch_ts(F.col("epoch_ts"), EPOCH_S)) / EPOCH_S).cast("bigint").alias("epoch")).agg(
+            F.count_if(F.col(value) > 0).alias(f"{side}_on"), F.count_if(F.col(value) <= 0).alias(f"{side}_off")
+        )
+
+    a, b = counted(ingest_device_a(spark, root), "cycle_a", "a"), counted(ingest_device_b(spark, root), "cycle_b", "b")
+    lags = F.explode(F.sequence(F.lit(-MOST_LAG).cast("bigint"), F.lit(MOST_LAG).cast("bigint"))).alias("lag")
+    moved = b.select("participant", "epoch", "b_on", "b_off", lags).withColumn("epoch", F.col("epoch") + F.col("lag"))
+    pairs = a.join(moved, ["participant", "epoch"]).select(
+        "participant", "lag", ((F.col("a_on") + F.col("a_off")) * (F.col("b_on") + F.col("b_off"))).alias("pairs"),
+        (F.col("a_on") * F.col("b_on") + F.col("a_off") * F.col("b_off")).alias("agreeing"),
+    )
+    both = a.select("participant").distinct().join(b, "participant", "left_semi")
+    none = both.select("participant", lags, F.lit(0).cast("bigint").alias("pairs"), F.lit(0).cast("bigint").alias("agreeing"))
+    sums = pairs.unionByName(none).groupBy("participant", "lag").agg(F.sum("pairs").alias("pairs"), F.sum("agreeing").alias("agreeing"))
+    rank = F.struct("agreeing", (-F.abs("lag")).alias("near"), (-F.col("lag")).alias("back"), "lag", "pairs")
+    best = sums.groupBy("participant").agg(
+        F.max(rank).alias("best"), F.sum("pairs").alias("all"), F.max(F.when(F.col("lag") == 0, F.col("agreeing"))).alias("agreeing_unmoved")
+    )
+    return best.select(
+        "participant", F.when(F.col("all") > 0, F.col("best.lag")).alias("lag_epochs"), F.col("best.pairs").alias("pairs"),
+        F.col("best.agreeing").alias("agreeing"), "agreeing_unmoved",
+    )
+
+
 def device_b_file_report(spark: SparkSession, root: str) -> DataFrame:
     """Device B files that contribute no epochs: no data lines, or a missing named field."""
     lines = table(spark, root, "device_b_lines")

@@ -303,6 +303,22 @@ def training_set(spark: SparkSession, root: str) -> DataFrame:
     return label_samples(spark, root).join(listed, KEYS, "left_semi")
 
 
+def training_views(spark: SparkSession, root: str) -> DataFrame:
+    """The training set with every label of each sample's second: the merged ground truth's, and the
+    classes of the ground-truth timeline where it has that second."""
+    inp = MergeInputs(spark, root)
+    classes = inp.truth_timeline().select(*KEYS, "ts", "broad_activity_type", "work_type", "sedentary_not", "walking_not")
+    labels = merged_full(spark, root, inp).join(classes, [*KEYS, "ts"], "left").withColumnRenamed("ts", "date_time")
+    listed = table(spark, root, "session_log").select(*KEYS)
+    rows = samples(spark, root).where(F.col("ts").isNotNull()).join(listed, KEYS, "left_semi")
+    rows = rows.withColumn("date_time", from_epoch_seconds(epoch_seconds("ts"))).join(labels, [*KEYS, "date_time"])
+    return rows.select(
+        *KEYS, "ts", "date_time", F.to_date("date_time").alias("date"), "activity_type", "broad_activity_type", "work_type", "posture",
+        "sedentary_not", "walking_not", "activity_intensity", "quality", "x", "y", "z",
+        F.when(F.col("ts") == F.col("date_time"), F.col("steps")).otherwise(0).cast("bigint").alias("step"),
+    )
+
+
 def training_set_report(spark: SparkSession, root: str) -> DataFrame:
     """Listed sessions with no sample file, and sample files with no labelled second."""
     listed = table(spark, root, "session_log").select(*KEYS).distinct()

@@ -12,7 +12,10 @@ from actigrid.sources.writers import write_by_session, write_session_views, writ
 
 # The two per-session views of the labelled training samples.
 TRAINING_VIEWS = {
-    "all_labels": ["ts", "x", "y", "z", "posture", "activity_type", "step"],
+    "all_labels": [
+        "ts", "date_time", "date", "activity_type", "broad_activity_type", "work_type", "posture", "sedentary_not", "walking_not",
+        "activity_intensity", "quality", "x", "y", "z", "step",
+    ],
     "motion": ["ts", "x", "y", "z", "posture", "step"],
 }
 
@@ -61,7 +64,7 @@ def write_merged_truth(spark: SparkSession, root: str, out: str) -> None:
 
 def write_training_set(spark: SparkSession, root: str, out: str) -> None:
     """Two views per session of the labelled samples, plus the coverage report."""
-    write_session_views(merge.training_set(spark, root), f"{out}/training_set", TRAINING_VIEWS)
+    write_session_views(materialize(merge.training_views(spark, root)), f"{out}/training_set", TRAINING_VIEWS)
     write_table(merge.training_set_report(spark, root), f"{out}/training_set_report")
 
 

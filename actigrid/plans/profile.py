@@ -13,6 +13,7 @@ from actigrid.functions import blank_to_null, parse_offset
 from actigrid.operators.codebooks import encode
 from actigrid.operators.events import is_state_start, prepared_events
 from actigrid.operators.expand import event_bounds
+from actigrid.operators.quantiles import quantiles
 from actigrid.plans import absolute
 from actigrid.plans.common import table
 from actigrid.plans.relative import code_postures
@@ -22,7 +23,7 @@ TEXT_COLUMNS = ["event_type", "behavior", "modifier_1", "modifier_2", "modifier_
 HISTOGRAM_BINS = 30
 TOP_N = 10
 # Postures that imply their own intensity, so a missing modifier is expected.
-SELF_INTENSITY_POSTURES = ["sitting", "lying", "kneel_squat", "stand", "stand_move"]
+SELF_INTENSITY_POSTURES = ["sitting", "lying", "kneel_squat", "stand", "stretch"]
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -74,14 +75,19 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
 def duration_summary(spark: SparkSession, root: str) -> DataFrame:
     """Exact distribution summary of start-event durations per track."""
     d = F.col("duration_sf")
-    return _starts(spark, root).groupBy("track").agg(
+    starts = _starts(spark, root).select("track", "duration_sf")
+    points = quantiles(starts, ["track"], "duration_sf", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, 60.0)
+    points = points.withColumnRenamed("track", "_track")
+    stats = starts.groupBy("track").agg(
         F.count(d).cast("bigint").alias("n"),
         F.count_if(d.isNull()).cast("bigint").alias("missing"),
         F.count_if(d <= 0).cast("bigint").alias("non_positive"),
         F.avg(d).alias("mean"), F.stddev_samp(d).alias("stddev"), F.min(d).alias("min"),
-        F.percentile(d, 0.05).alias("p05"), F.percentile(d, 0.5).alias("p50"), F.percentile(d, 0.95).alias("p95"),
         F.max(d).alias("max"),
     )
+    return stats.join(points, F.col("track").eqNullSafe(F.col("_track")), "left").select(
+        "track", "n", "missing", "non_positive", "mean", "stddev", "min", "p05", "p50", "p95", "max"
+    )
 
 
 def approx_duration_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -218,11 +218,12 @@ TIMELINE_FIELDS = [
 ]
 
 
-def two_track_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned two-track timeline: coded seconds with clock time and steps.
+def timeline_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The two-track timeline as tick ranges ``start``..``end`` with constant values, and the
+    session's ``start_ts``.
 
     Step counts are runs too, so they join the coded segments through the same
-    change-point merge (no per-second join); seconds are generated once, at the end.
+    change-point merge (no per-second join).
     """
     from actigrid.plans.steps import count_step_runs
 
@@ -232,16 +233,20 @@ def two_track_timeline(spark: SparkSession, root: str) -> DataFrame:
     merged = merge_track_segments(runs, {"timeline": [*TIMELINE_FIELDS, "kept"], "steps": ["steps", "quality"]})
     merged = merged.where("timeline_kept")  # seconds without any code stay; steps alone make none
     sessions = normalize_session_log(table(spark, root, "session_log"))
-    merged = attach_session_start(merged, sessions).drop("conflict")
-    ticks = explode_runs(merged)
-    out = ticks.withColumn("date_time", add_seconds("start_ts", "tick")).withColumn("date", F.to_date("date_time"))
-    return out.select(
-        *KEYS, "tick", "date", "date_time",
+    return attach_session_start(merged, sessions).select(
+        *KEYS, "start", "end", "start_ts",
         *[F.col(f"timeline_{c}").alias(c) for c in TIMELINE_FIELDS],
         F.col("steps_quality").alias("quality"), F.col("steps_steps").cast("bigint").alias("steps"),
     )
 
 
+def two_track_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned two-track timeline: coded seconds with clock time and steps."""
+    ticks = explode_runs(timeline_runs(spark, root))
+    out = ticks.withColumn("date_time", add_seconds("start_ts", "tick")).withColumn("date", F.to_date("date_time"))
+    return out.select(*KEYS, "tick", "date", "date_time", *TIMELINE_FIELDS, "quality", "steps")
+
+
 def code_activities(spark: SparkSession, root: str) -> DataFrame:
     """Activity events with their code, broad and reporting domains."""
     ev = prepared_events(table(spark, root, "behavior_events")).where(F.col("track") == "activity")

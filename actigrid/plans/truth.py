@@ -109,7 +109,7 @@ def expand_until_next(spark: SparkSession, root: str) -> DataFrame:
     return explode_runs(runs).select(*KEYS, "track", from_epoch_seconds("tick").alias("ts"), "label")
 
 
-ACT_FIELDS = ["label", "code", "truth_class", "modifier_1", "modifier_2", "modifier_3"]
+ACT_FIELDS = ["label", "code", "truth_class", "modifier_1", "modifier_3"]
 POS_FIELDS = ["label", "code", "sedentary_flag", "walking_flag", "modifier_2"]
 
 
@@ -138,9 +138,7 @@ def _truth_segments(spark: SparkSession, root: str) -> DataFrame:
         posture_text(F.col("posture_label")).alias("posture"),
         F.col("posture_sedentary_flag").alias("sedentary_not"),
         F.col("posture_walking_flag").alias("walking_not"),
-        truth_intensity(
-            F.col("posture_code"), F.coalesce(F.col("posture_modifier_2"), F.col("activity_modifier_2"))
-        ).alias("activity_intensity"),
+        truth_intensity(F.col("posture_code"), F.col("posture_modifier_2")).alias("activity_intensity"),
         F.col("activity_code"),
         F.col("posture_code"),
     )
@@ -259,7 +257,7 @@ pl AS (SELECT DISTINCT label FROM p),
 ac AS ({activity_codes}),
 pc AS ({posture_codes}),
 j AS (
-  SELECT a.id, a."do", a.ts, a.modifier_1, a.modifier_2 AS a_mod, a.modifier_3, p.modifier_2 AS p_mod, p.label AS p_label,
+  SELECT a.id, a."do", a.ts, a.modifier_1, a.modifier_3, p.modifier_2 AS p_mod, p.label AS p_label,
          ac.code AS a_code, ac.truth_class, pc.code AS p_code, pc.sedentary_flag, pc.walking_flag,
          CASE WHEN nullif(trim(a.modifier_3), '') IS NULL THEN NULL
               ELSE 'work_' || replace(regexp_replace(lower(trim(regexp_replace(trim(a.modifier_3), '^(?i)sp-\s*', ''))), '[\s/]+', '_', 'g'),
@@ -277,9 +275,9 @@ SELECT id, "do", ts, CAST(ts AS DATE) AS date,
        CASE WHEN contains(p_label, '-') THEN trim(regexp_extract(p_label, '^[^-]*-(.*)$', 1)) ELSE p_label END AS posture,
        sedentary_flag AS sedentary_not, walking_flag AS walking_not,
        CASE WHEN p_code IN ('sitting', 'lying', 'kneel_squat') THEN 'sedentary'
-            WHEN p_code IN ('stand', 'stand_move', 'stretch') THEN 'light'
+            WHEN p_code IN ('stand', 'stretch') THEN 'light'
             WHEN p_code = 'not_coded' THEN 'non_codable'
-            ELSE coalesce(p_mod, a_mod) END AS activity_intensity
+            ELSE p_mod END AS activity_intensity
 FROM j
 """
 
