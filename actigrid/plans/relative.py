@@ -35,10 +35,7 @@ POSTURE_FIELDS = ["label", "modifier_2", "code", "broad_class", "reporting_class
 
 
 def with_codes(events: DataFrame, activity_codebook: DataFrame, posture_codebook: DataFrame) -> DataFrame:
-    """Add the matching codebook entry's code and roll-ups, looked up by the event's track.
-
-    Codebooks are size-checked and broadcast, so the lookup never shuffles the events.
-    """
+    """Add the matching codebook entry's code and roll-ups, looked up by the event's track."""
     is_a = F.col("track") == "activity"
     is_p = F.col("track") == "posture"
     ev = encode(events, "label", activity_codebook,
