@@ -1,10 +1,14 @@
 """Language-model scores by masked pseudo-likelihood.
 
-Every word is predicted from the words on both sides of it. A word's class is the word itself for
-the most frequent words, and a band of frequency for the others. How often each class stands
-between each two others is counted over all texts; these counts say all that the training texts
-say about such a window, so the network is trained on them instead of on the texts. A word's
-probability is that of its class between its neighbours, times its share of the class.
+Every word is predicted from its neighbours on both sides by a small neural network. Words are
+told apart by their full hashes and counted in a Spark table; each word that occurs often enough
+to learn has an embedding and a leaf of a Huffman tree of its own, so the model grows with the
+corpus. A word's probability is that of the turns on the way to its leaf, which takes a few steps
+however large the vocabulary is, and sums to 1 over all words. The rarer words share a leaf, whose
+probability depends on the neighbours too and is dealt out by the words' exact counts.
+
+The network is trained on all texts: each core goes through its part of them, and the copies are
+averaged by how much each has learned about a word.
 """
 
 from __future__ import annotations
@@ -16,91 +20,249 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from actigrid.llm.tables import stored
 from actigrid.llm.words import Words, blocks
 
-BITS = 16  # words are told apart by so many bits of their hashes
-FREQUENT, BANDS = 63, 16
-CLASSES = 1 + FREQUENT + BANDS  # class 0 stands outside the text
-DIM, HIDDEN, STEPS, RATE = 16, 48, 250, 0.03
+LEAST = 10  # occurrences from which a word is learned by itself
+REACH = 2  # neighbours on each side
+DIM, HIDDEN = 16, 16
+BATCH, RATE = 4096, 0.15  # places learned at once, and how fast
+TOP = 255  # inner nodes that all words are multiplied with
+ROUNDS = ((0, 0), (1, 2), (3, 7))  # eighths of the texts (first, last) that are learned before each averaging
+STEADY_WORDS, MOST_TIMES = 8_000_000, 50  # texts of fewer words in all are learned several times
+COUNTED = 1 << 22  # words of a task that are counted at once
+PART = 4096  # rows of a parameter table that are averaged together
+OUTSIDE, RARE = 0, 1  # classes before those of the learned words
 
 
 @dataclass
-class WordClasses:
-    of_slot: np.ndarray  # the class of each hash slot
-    share: np.ndarray  # log of the slot's share of its class
+class Vocabulary:
+    """Classes of words, and the way from the root of the Huffman tree to each class."""
+
+    hashes: np.ndarray  # of the learned words, sorted
+    classes: np.ndarray  # their classes, by falling frequency
+    first: np.ndarray  # where each class's turns begin in ``turns``
+    turns: np.ndarray  # twice the inner node, plus 1 for a turn to the right
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, counts: np.ndarray, rare: int) -> Vocabulary:
+        order = np.lexsort((hashes, -counts))
+        classes = np.empty(len(hashes), np.int32)
+        classes[order] = np.arange(2, len(hashes) + 2)
+        by_hash = np.argsort(hashes)
+        first, turns = huffman(np.append(max(rare, 1), counts[order]))
+        return cls(hashes[by_hash], classes[by_hash], np.append(0, first), turns)
+
+    def of_words(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), RARE, np.int32)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.classes[at], RARE)
+
+
+def huffman(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The turns to every leaf of a Huffman tree, end to end, and where each leaf's begin.
+
+    Inner nodes are numbered from the root, so that those met most come first.
+    """
+    n = len(counts)
+    order = np.argsort(counts, kind="stable")
+    leaves, inner, parent = counts[order].tolist(), [], np.zeros(2 * n - 1, np.int64)
+    a = b = 0  # the lightest leaf and inner node that are still free
+    for node in range(n, 2 * n - 1):
+        weight = 0
+        for side in (0, 1):
+            if b >= len(inner) or (a < n and leaves[a] <= inner[b]):
+                weight, child, a = weight + leaves[a], a, a + 1
+            else:
+                weight, child, b = weight + inner[b], n + b, b + 1
+            parent[child] = 2 * node + side
+        inner.append(weight)
+    at, leaf, found = np.arange(n), np.arange(n), []
+    while len(leaf := leaf[at < 2 * n - 2]):
+        turn = parent[at[at < 2 * n - 2]]
+        found.append((order[leaf].astype(np.int32), (2 * (2 * n - 2 - (turn >> 1)) + (turn & 1)).astype(np.int32)))
+        at = turn >> 1
+    if not found:
+        return np.zeros(n + 1, np.int64), np.zeros(0, np.int32)
+    owner, turns = (np.concatenate(x) for x in zip(*found, strict=True))
+    return np.append(0, np.cumsum(np.bincount(owner, minlength=n))), turns[np.argsort(owner, kind="stable")]
+
+
+def _summed(keys: np.ndarray, rows: np.ndarray, in_order: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the sum of each one's rows."""
+    if not in_order:
+        order = np.argsort(keys)
+        keys, rows = keys[order], rows.take(order, 0)
+    cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[cuts], np.add.reduceat(rows, cuts, axis=0)
+
+
+class Network:
+    """Embeddings of the neighbours, a hidden layer, and a vector for each inner node of the tree.
+
+    ``squares`` sums up the squared gradients of each table's rows, which set their step sizes.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, tables: list[np.ndarray] | None = None, squares: list[np.ndarray] | None = None):
+        random, n, inputs = np.random.default_rng(4), len(vocabulary.hashes) + 2, 2 * REACH * DIM + 1
+        self.vocabulary = vocabulary
+        self.tables = tables or [
+            (random.standard_normal((n, DIM), np.float32) * 0.3),
+            (random.standard_normal((inputs, HIDDEN), np.float32) * inputs**-0.5),
+            np.zeros((max(n - 2, 1), HIDDEN), np.float32),
+        ]
+        self.squares = squares or [np.full(len(t), 1e-6, np.float32) for t in self.tables]
+
+    def sequence(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The words' classes with room outside the texts between them, and each word's place."""
+        text = np.repeat(np.arange(1, len(words.first)), np.diff(words.first))
+        place = np.arange(len(text)) + REACH * text
+        out = np.full(len(text) + REACH * (len(words.first) + 1), OUTSIDE, np.int32)
+        out[place] = self.vocabulary.of_words(words.hashes())
+        return out, place
+
+    def run(self, near: np.ndarray, learn: bool) -> np.ndarray:
+        """Log-probability of every class in ``near`` but the outermost, which are only neighbours.
 
+        All words are multiplied with the ``TOP`` nodes next to the root at once, since most turns
+        are there; the vectors of the other nodes are looked up turn by turn.
+        """
+        embedding, layer, node = self.tables
+        n, first = len(near) - 2 * REACH, self.vocabulary.first
+        own = near[REACH : REACH + n]
+        vectors = embedding.take(near, 0)
+        sides = [k for k in range(2 * REACH + 1) if k != REACH]
+        x = np.concatenate([*(vectors[k : k + n] for k in sides), np.ones((n, 1), np.float32)], 1)
+        hidden = np.tanh(x @ layer)
+        hidden[:, 0] = 1  # so that each node has a constant of its own
 
-def _slots(words: Words) -> np.ndarray:
-    return (words.hashes() >> np.uint64(64 - BITS)).astype(np.int32)
+        begin, size = first[own], first[own + 1] - first[own]
+        row = np.repeat(np.arange(n), size)
+        turn = self.vocabulary.turns[np.arange(len(row)) + np.repeat(begin - np.cumsum(size) + size, size)]
+        at, side = turn >> 1, (2 * (turn & 1) - 1).astype(np.float32)
+        high, low = np.flatnonzero(at < TOP), np.flatnonzero(at >= TOP)
+        top, cell = node[:TOP], row[high] * len(node[:TOP]) + at[high]
+        margin = np.empty(len(row), np.float32)
+        margin[high] = (hidden @ top.T).ravel()[cell]
+        weights, inputs = node.take(at[low], 0), hidden.take(row[low], 0)
+        margin[low] = np.einsum("ij,ij->i", weights, inputs)
+        odds = np.exp(-np.clip(side * margin, -30, 30))
+        if not learn:
+            return -np.bincount(row, np.log1p(odds), n).astype(float)
 
+        error = side * odds / (1 + odds)
+        errors = np.zeros((n, len(top)), np.float32)
+        errors.ravel()[cell] = error[high]
+        back = errors @ top
+        if len(low):
+            weights *= error[low, None]
+            inputs *= error[low, None]
+            rows, sums = _summed(row[low], weights, True)
+            back[rows] += sums
+            nodes = _summed(at[low], inputs)
+        self.step(2, np.arange(len(top)), errors.T @ hidden)
+        if len(low):
+            self.step(2, *nodes)
+        back *= 1 - hidden * hidden  # nothing for the constant
+        spread, pull = back @ layer.T, np.zeros_like(vectors)
+        for k, s in enumerate(sides):
+            pull[s : s + n] += spread[:, k * DIM : (k + 1) * DIM]
+        self.step(1, np.arange(len(layer)), x.T @ back)
+        self.step(0, *_summed(near, pull))
+        return np.zeros(n)
 
-def _sums(texts: DataFrame, size: int, keys) -> np.ndarray:
-    """How often each key from 0 to size - 1 comes up in all texts; ``keys`` finds those of a block."""
+    def step(self, k: int, rows: np.ndarray, gradient: np.ndarray) -> None:
+        squares = self.squares[k][rows] + np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        self.squares[k][rows] = squares
+        self.tables[k][rows] += gradient * (RATE / np.sqrt(squares))[:, None]
+
+    def batches(self, sequence: np.ndarray):
+        for start in range(0, len(sequence) - 2 * REACH, BATCH):
+            yield sequence[start : start + BATCH + 2 * REACH]
+
+    def learn(self, words: Words, times: int) -> None:
+        padded = np.pad(self.sequence(words)[0], REACH)
+        for _ in range(times):
+            for near in self.batches(padded):
+                self.run(near, True)
+
+    def score(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's log-probability (for a rare word, that of any rare word) and class."""
+        sequence, place = self.sequence(words)
+        found = [self.run(near, False) for near in self.batches(np.pad(sequence, REACH))]
+        return np.concatenate(found)[place], sequence[place]
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word, told by its hash, comes up in all texts."""
 
     def count(batches):
-        total = np.zeros(size, np.int64)
+        held, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.record_batch([found.view(np.int64), n], ["word", "n"])
+
         for batch in blocks(batches, "text"):
-            total += np.bincount(keys(Words.of(batch.column("text"))), minlength=size)
-        found = np.flatnonzero(total)
-        yield pa.record_batch([found, total[found]], ["key", "n"])
-
-    rows = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(size, np.int64)
-    out[rows.column("key").to_numpy()] = rows.column("n").to_numpy()
-    return out
-
-
-def word_classes(counts: np.ndarray) -> WordClasses:
-    """The most frequent slots are classes of their own; the others form bands of equal weight."""
-    order = np.argsort(-counts, kind="stable")
-    of_slot = np.zeros(len(counts), np.int64)
-    of_slot[order[:FREQUENT]] = np.arange(1, FREQUENT + 1)
-    rest = np.cumsum(counts[order[FREQUENT:]] + 1)
-    of_slot[order[FREQUENT:]] = FREQUENT + 1 + np.minimum(rest * BANDS // (rest[-1] + 1), BANDS - 1)
-    total = np.bincount(of_slot, counts + 1, CLASSES)
-    return WordClasses(of_slot, np.log((counts + 1) / total[of_slot]))
-
-
-def windows(words: Words, classes: WordClasses) -> tuple[np.ndarray, np.ndarray]:
-    """For every word (class before, class after, own class) as one number, and its hash slot."""
-    slots, first = _slots(words), words.first
-    own = classes.of_slot[slots]
-    before, after = np.append(0, own)[: len(own)], np.append(own, 0)[1:]
-    full = np.diff(first) > 0
-    before[first[:-1][full]] = 0
-    after[first[1:][full] - 1] = 0
-    return (before * CLASSES + after) * CLASSES + own, slots
-
-
-def train_windows(counts: np.ndarray) -> np.ndarray:
-    """Log-probabilities of every class between every two classes, from a network fitted to the counts."""
-    random = np.random.default_rng(4)
-    seen = counts.reshape(-1, CLASSES).astype(np.float32)
-    weight = seen.sum(1, keepdims=True)
-    target, weight = seen / np.maximum(weight, 1), np.sqrt(weight)  # rare windows count a little more than they occur
-    weight /= max(float(weight.sum()), 1.0)
-    sizes = [(CLASSES, DIM), (CLASSES, DIM), (2 * DIM, HIDDEN), (1, HIDDEN), (HIDDEN, CLASSES), (1, CLASSES)]
-    p = [(random.normal(size=s) * 0.3).astype(np.float32) for s in sizes]
-    mean, square = [np.zeros_like(x) for x in p], [np.zeros_like(x) for x in p]
-
-    def forward():
-        both = np.concatenate([np.repeat(p[0], CLASSES, 0), np.tile(p[1], (CLASSES, 1))], 1)
-        hidden = np.tanh(both @ p[2] + p[3])
-        logits = hidden @ p[4] + p[5]
-        logits -= logits.max(1, keepdims=True)
-        return both, hidden, logits - np.log(np.exp(logits).sum(1, keepdims=True))
-
-    for step in range(1, STEPS + 1):
-        both, hidden, log_p = forward()
-        error = (np.exp(log_p) - target) * weight
-        inner = (error @ p[4].T) * (1 - hidden * hidden)
-        sides = (inner @ p[2].T).reshape(CLASSES, CLASSES, 2 * DIM)
-        grads = [sides[:, :, :DIM].sum(1), sides[:, :, DIM:].sum(0), both.T @ inner, inner.sum(0, keepdims=True), hidden.T @ error, error.sum(0, keepdims=True)]
-        for x, m, s, g in zip(p, mean, square, grads, strict=True):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            x -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
-    return forward()[2].ravel()
+            held.append(Words.of(batch.column("text")).hashes())
+            size += len(held[-1])
+            if size >= COUNTED:
+                yield counted()
+                held, size = [], 0
+        if held:
+            yield counted()
+
+    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _averaged(network: Network, copies: DataFrame) -> Network:
+    """The mean of the trained copies; a row counts as much as a copy has learned about it."""
+
+    def add(batches):
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                key, values = (row["number"], row["start"]), np.frombuffer(row["rows"], np.float32)
+                sums[key] = sums[key] + values if key in sums else values
+        yield pa.record_batch([[k for k, _ in sums], [s for _, s in sums], pa.array([v.tobytes() for v in sums.values()], pa.binary())], schema=schema)
+
+    schema = pa.schema([("number", pa.int32()), ("start", pa.int64()), ("rows", pa.binary())])
+    dealt = copies.withColumn("copy", F.spark_partition_id()).repartition("number", "start").sortWithinPartitions("number", "start", "copy")
+    tables, squares = [t.copy() for t in network.tables], [s.copy() for s in network.squares]
+    for row in dealt.mapInArrow(add, "number int, start long, rows binary").toArrow().to_batches():
+        for k, start, rows in zip(*(c.to_pylist() for c in row.columns), strict=True):
+            values = np.frombuffer(rows, np.float32).reshape(-1, tables[k].shape[1] + 1)
+            moved = np.flatnonzero(values[:, -1] > 0)
+            tables[k][start + moved] = values[moved, :-1] / values[moved, -1:]
+            squares[k][start + moved] += values[moved, -1]
+    return Network(network.vocabulary, tables, squares)
+
+
+def trained(texts: DataFrame, vocabulary: Vocabulary, n_words: int) -> Network:
+    """A network that has learned every text."""
+    context, network = texts.sparkSession.sparkContext, Network(vocabulary)
+    times = min(max(1, STEADY_WORDS // max(n_words, 1)), MOST_TIMES)
+    known = context.broadcast(vocabulary)
+    for first, last in ROUNDS:
+        shared = context.broadcast((network.tables, network.squares))
+
+        def learn(batches, shared=shared):
+            tables, squares = shared.value
+            own = Network(known.value, [t.copy() for t in tables], [s.copy() for s in squares])
+            for batch in blocks(batches, "text"):
+                own.learn(Words.of(batch.column("text")), times)
+            for k, table in enumerate(own.tables):
+                learned = (own.squares[k] - squares[k])[:, None]
+                for start in range(0, len(table), PART):
+                    part = slice(start, start + PART)
+                    rows = np.append(table[part] * learned[part], learned[part], 1)
+                    yield pa.record_batch([pa.array([k], pa.int32()), [start], [rows.tobytes()]], ["number", "start", "rows"])
+
+        some = texts.where(F.pmod(F.xxhash64("text"), F.lit(8)).between(first, last)).coalesce(context.defaultParallelism)
+        network = _averaged(network, some.mapInArrow(learn, "number int, start long, rows binary"))
+        shared.unpersist()
+    return network
 
 
 def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -112,20 +274,30 @@ def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     kind = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    texts = source.select("text")
-    classes = word_classes(_sums(texts, 1 << BITS, _slots))
-    log_p = train_windows(_sums(texts, CLASSES**3, lambda words: windows(words, classes)[0]))
+    counts = stored(word_counts(source.select("text")), "word_counts")
+    total, rare = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("n") < LEAST, F.col("n"))), F.lit(0))).first()
+    often = counts.where(F.col("n") >= LEAST).toArrow()
+    vocabulary = Vocabulary.of(often.column("word").to_numpy().view(np.uint64), often.column("n").to_numpy(), rare)
+    network = source.sparkSession.sparkContext.broadcast(trained(source.select("text"), vocabulary, total))
 
     def score(batches):
         for batch in blocks(batches, "text"):
             words = Words.of(batch.column("text"))
-            window, slots = windows(words, classes)
-            total = np.append(0, np.cumsum(log_p[window] + classes.share[slots]))
-            yield pa.record_batch([batch.column("id"), np.diff(words.first), np.diff(total[words.first])], ["id", "n_words", "log_prob"])
+            log_p, classes = network.value.score(words)
+            is_rare = classes == RARE
+            log_p[is_rare] -= np.log(max(rare, 1))  # the word's own count is multiplied in below
+            sums, cuts = np.append(0, np.cumsum(log_p)), np.append(0, np.cumsum(is_rare))[words.first]
+            unknown = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words.hashes()[is_rare].view(np.int64))
+            yield pa.record_batch([batch.column("id"), np.diff(words.first), np.diff(sums[words.first]), unknown], ["id", "n_words", "log_prob", "rare"])
 
-    scored = source.mapInArrow(score, f"id {kind}, n_words long, log_prob double")
+    scored = source.mapInArrow(score, f"id {kind}, n_words long, log_prob double, rare array<long>")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    repeated = counts.where((F.col("n") > 1) & (F.col("n") < LEAST))
+    shares = scored.select("row", F.explode("rare").alias("word")).join(repeated, "word").groupBy("row").agg(F.sum(F.log("n")).alias("share"))
+    log_prob = F.col("log_prob") + F.coalesce("share", F.lit(0.0))
     mean = F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words"))
-    return scored.select(F.col("id").alias(id_col), "n_words", "log_prob", mean.alias("mean_log_prob"))
+    out = scored.drop("rare").join(shares, "row", "left").withColumn("log_prob", log_prob)
+    return out.select(F.col("id").alias(id_col), "n_words", "log_prob", mean.alias("mean_log_prob"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import random
 import re
 
 import duckdb
+import numpy as np
 import pytest
 
 from actigrid.llm import byte_pairs, components, decontamination, language, language_model, near_duplicates, quality, toxicity, url_rules, vector_search, warc
@@ -163,5 +164,23 @@ def test_likely_words_score_higher(spark):
     assert scores[0] > scores[200]
 
 
+def test_every_word_is_scored_by_its_neighbours(spark):
+    """Made-up pairs of words: more of them than there are common words, each pair always together."""
+    pairs = [(f"left{k}", f"right{k}") for k in range(150)]
+    texts = [f"{a} {b}" for a, b in pairs] * 40 + [f"{pairs[k][0]} {pairs[k - 1][1]}" for k in range(150)]
+    scores = {r.doc_id: r.mean_log_prob for r in language_model.pseudo_likelihood(documents(spark, texts)).collect()}
+    assert sum(scores[k] > scores[6000 + k] + 0.5 for k in range(150)) >= 140
+
+
+def test_probabilities_sum_to_one():
+    """The words that may stand between four given ones, under a network with random weights."""
+    random = np.random.default_rng(5)
+    vocabulary = language_model.Vocabulary.of(np.arange(600, dtype=np.uint64), random.integers(10, 10**5, 600), 70)
+    network = language_model.Network(vocabulary)
+    network.tables[2] += random.normal(size=network.tables[2].shape)
+    found = [network.run(np.array([3, 0, own, 1, 99]), False)[0] for own in range(1, 602)]
+    assert abs(np.exp(found).sum() - 1) < 1e-4
+
+
 def test_tokenizer_folder_is_named_by_the_environment():
     assert os.path.isfile(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS))
