@@ -113,7 +113,7 @@ def _against(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids
                 likely = np.argpartition(score, len(ids) - 2 * k)[-2 * k :]
                 likely = likely[ids[likely] != query_ids[i]]
                 sample = queries[:, i] @ points[:, likely]
-                bound = np.partition(sample, len(sample) - k)[len(sample) - k]
+                bound = np.partition(sample, len(sample) - k)[len(sample) - k] if len(sample) >= k else -np.inf
             else:
                 bound = known[-1] if len(known) >= k else -np.inf
             for group in range(1, len(point_rest)):

@@ -131,6 +131,12 @@ def test_tokens_equal_the_library(spark):
     assert {r.doc_id: bytes(r.decoded).decode() for r in byte_pairs.decode_ids(encoded, ranks).collect()} == {k: t or "" for k, t in enumerate(texts)}
 
 
+def test_search_with_a_query_that_repeats(spark):
+    points = spark.createDataFrame([(0, [99, 99])] * 10 + [(k, [k, 0]) for k in range(1, 50)], "vec_id long, vector array<long>").coalesce(1)
+    got = vector_search.top_k(points, points.where("vec_id = 0"), k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 49, 4851), (0, 2, 48, 4752), (0, 3, 47, 4653)]
+
+
 def test_classifiers_on_held_out_documents(spark, medium):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{medium}/labels.parquet").collect()}
     scored = [r for r in quality.document_quality(spark, medium).collect() if r.held_out and r.doc_id in labels]
