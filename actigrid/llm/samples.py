@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 4000  # labelled texts that a classifier is fitted on, at most
 SAMPLE_BYTES = 60_000_000  # of text, at most
+LONGEST_TEXT = 1_000_000  # bytes; a longer text is left out, since a few of them would fill the sample
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -18,10 +19,11 @@ def fold(id_col: str, folds: int) -> Column:
 def labelled_sample(labelled: DataFrame, id_col: str, text_col: str, rows: int = SAMPLE_ROWS):
     """An Arrow table of (text, label): the rows with the lowest hashes, so the same on each run.
 
+    Texts of more than ``LONGEST_TEXT`` bytes take no part.
     Hashes decide before any text is read, so the texts of other rows never move.
     """
-    labelled = labelled.where(F.col("label").isNotNull())
     size = F.coalesce(F.octet_length(text_col), F.lit(0))
+    labelled = labelled.where(F.col("label").isNotNull() & (size <= LONGEST_TEXT))
     chosen = labelled.select(F.col(id_col).alias("_id"), size.alias("_size"), F.xxhash64(F.lit(11), id_col).alias("_order"))
     chosen = chosen.orderBy("_order", "_id").limit(rows).toArrow()
     within = int((np.cumsum(chosen.column("_size").to_numpy()) <= SAMPLE_BYTES).sum())

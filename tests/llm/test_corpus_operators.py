@@ -12,8 +12,9 @@ import re
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from actigrid.llm import byte_pairs, components, decontamination, language, language_model, near_duplicates, quality, toxicity, url_rules, vector_search, warc
+from actigrid.llm import byte_pairs, components, decontamination, language, language_model, near_duplicates, quality, samples, toxicity, url_rules, vector_search, warc
 from actigrid.llm.tables import new_folder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -137,6 +138,14 @@ def test_search_with_a_query_that_repeats(spark):
     assert [tuple(r) for r in got] == [(0, 1, 49, 4851), (0, 2, 48, 4752), (0, 3, 47, 4653)]
 
 
+def test_a_very_long_text_does_not_end_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(samples, "SAMPLE_BYTES", 1_500_000)
+    first = spark.range(20).orderBy(F.xxhash64(F.lit(11), "id")).first().id
+    rows = [(k, "x" * (2_000_000 if k == first else 10), 1) for k in range(20)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    assert samples.labelled_sample(labelled, "doc_id", "text").num_rows == 19
+
+
 def test_classifiers_on_held_out_documents(spark, medium):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{medium}/labels.parquet").collect()}
     scored = [r for r in quality.document_quality(spark, medium).collect() if r.held_out and r.doc_id in labels]
