@@ -35,13 +35,15 @@ def sketch_size(n: int, percent: int) -> int:
 def _item_shingles(percent: int, size: int):
     def find(batches):
         for batch in blocks(batches, "text"):
-            sets = distinct_shingles(Words.of(batch.column("text")), size)
+            words = Words.of(batch.column("text"))
+            sets = distinct_shingles(words, size)
             n = np.array([len(s) for s in sets], np.int64)
             order = np.concatenate([np.arange(k) for k in n.tolist()] or [n])
             sketch = np.array([sketch_size(k, percent) if k else 0 for k in n.tolist()], np.int64)
             values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
             ids = batch.column("item").take(pa.array(np.repeat(np.arange(len(n)), n)))
-            yield pa.record_batch([ids, values, order < np.repeat(sketch, n)], ["item", "shingle", "in_sketch"])
+            length = np.repeat(np.minimum(np.diff(words.first), size), n)
+            yield pa.record_batch([ids, values, order < np.repeat(sketch, n), length], ["item", "shingle", "in_sketch", "words"])
 
     return find
 
@@ -54,21 +56,26 @@ def _slots(shingle_rows: DataFrame) -> np.ndarray:
     return np.packbits(bits)
 
 
-def _hits(sketch_bits: np.ndarray, all_bits: np.ndarray, size: int):
-    """Shingles that items may have, of the texts that may contain a sketch value."""
+def _hits(sketch_bits: np.ndarray, all_bits: np.ndarray, sizes: list[int]):
+    """Shingles of the given sizes that items may have, of the texts that may contain a sketch value."""
 
     def find(batches):
         sketch, every = np.unpackbits(sketch_bits).view(bool), np.unpackbits(all_bits).view(bool)
         for batch in blocks(batches, "text"):
-            values, at = shingles(Words.of(batch.column("text")), size)
-            slot = (values & np.uint64(SLOTS - 1)).astype(np.int32)
-            found = np.flatnonzero(every[slot])
-            row = np.searchsorted(at, found, side="right") - 1
+            words, found, rows = Words.of(batch.column("text")), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for size in sizes:
+                values, at = shingles(words, size)
+                near = np.flatnonzero(every[(values & np.uint64(SLOTS - 1)).astype(np.int32)])
+                found.append(values[near])
+                rows.append(np.searchsorted(at, near, side="right") - 1)
+            values, row = np.concatenate(found), np.concatenate(rows)
+            order = np.argsort(row, kind="stable")
+            values, row = values[order], row[order]
             maybe = np.zeros(batch.num_rows, bool)
-            maybe[row[sketch[slot[found]]]] = True
-            found, row = found[maybe[row]], row[maybe[row]]
+            maybe[row[sketch[(values & np.uint64(SLOTS - 1)).astype(np.int32)]]] = True
+            values, row = values[maybe[row]], row[maybe[row]]
             cuts = np.searchsorted(row, np.arange(batch.num_rows + 1)).tolist()
-            sets = [distinct(values[found[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            sets = [distinct(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             ids = batch.column("doc").take(pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets])))
             yield pa.record_batch([ids, np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)], ["doc", "shingle"])
 
@@ -82,18 +89,19 @@ def contained_items(
 
     Returns the two ids, item_shingles, shared_shingles and containment (their ratio); a pair
     appears once, however often its rows repeat. Rows that repeat an id are read as one text set.
-    Texts that are null or without words and items without an id take no part. A text of fewer than ``size`` words is one
-    shingle as a whole, so such an item is only found in a document of the same words. Other
+    Texts that are null or without words and items without an id take no part. An item of fewer than ``size`` words is one
+    shingle as a whole, which is looked up among the document's sequences of as many words. Other
     columns are not read.
     """
     ids = dict(doc=docs.schema[id_col].dataType.simpleString(), item=items.schema[item_col].dataType.simpleString())
     known = stored(
         items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
-        .mapInArrow(_item_shingles(percent, size), f"item {ids['item']}, shingle long, in_sketch boolean")
-        .groupBy("item", "shingle").agg(F.max("in_sketch").alias("in_sketch")),
+        .mapInArrow(_item_shingles(percent, size), f"item {ids['item']}, shingle long, in_sketch boolean, words long")
+        .groupBy("item", "shingle").agg(F.max("in_sketch").alias("in_sketch"), F.max("words").alias("words")),
         "items",
     )
-    find = _hits(_slots(known.where("in_sketch")), _slots(known), size)
+    sizes = sorted(r.words for r in known.select("words").distinct().collect())
+    find = _hits(_slots(known.where("in_sketch")), _slots(known), sizes)
     hits = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).mapInArrow(find, f"doc {ids['doc']}, shingle long")
     return (
         hits.join(known, "shingle")

@@ -146,6 +146,13 @@ def test_a_very_long_text_does_not_end_the_sample(spark, monkeypatch):
     assert samples.labelled_sample(labelled, "doc_id", "text").num_rows == 19
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    texts = ["x " * 50 + "Blue  whale song" + " y" * 50, "blue whale", "whale song blue", "a blue whale", "song"]
+    items = spark.createDataFrame([(1, "blue whale song"), (2, "blue whale"), (3, "song")], "item_id long, text string")
+    found = decontamination.contained_items(documents(spark, texts), items).collect()
+    assert {(x.doc_id, x.item_id) for x in found} == {(0, 1), (0, 2), (0, 3), (1, 2), (2, 3), (3, 2), (4, 3)}
+
+
 def test_classifiers_on_held_out_documents(spark, medium):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{medium}/labels.parquet").collect()}
     scored = [r for r in quality.document_quality(spark, medium).collect() if r.held_out and r.doc_id in labels]
