@@ -82,12 +82,15 @@ class Words:
         return cls(lowered, start, length, np.searchsorted(start, at))
 
     def hashes(self, head: int | None = None) -> np.ndarray:
-        """A 64-bit hash of every word, or of its first ``head`` bytes (at most eight)."""
+        """A 64-bit hash of every word, or of its first ``head`` bytes (at most eight).
+
+        The length is part of it, since a word may end in NUL characters.
+        """
         eight = np.ndarray((len(self.lowered) - 7,), "<u8", self.lowered, 0, (1,))
         if head is not None:
             size = np.minimum(self.length, head)
-            return mix((eight[self.start] & _MASKS[size]) * _ODD[15])
-        h = mix((eight[self.start] & _MASKS[np.minimum(self.length, 8)]) * _ODD[14])
+            return mix((eight[self.start] & _MASKS[size]) * _ODD[15] + size.astype(np.uint64) * _ODD[12])
+        h = mix((eight[self.start] & _MASKS[np.minimum(self.length, 8)]) * _ODD[14] + self.length.astype(np.uint64) * _ODD[12])
         rest, done = np.flatnonzero(self.length > 8), 8
         while len(rest):
             size = np.minimum(self.length[rest] - done, 8)

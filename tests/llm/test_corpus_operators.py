@@ -153,6 +153,13 @@ def test_short_items_are_found_inside_long_documents(spark):
     assert {(x.doc_id, x.item_id) for x in found} == {(0, 1), (0, 2), (0, 3), (1, 2), (2, 3), (3, 2), (4, 3)}
 
 
+def test_tokens_of_texts_with_nul_characters(spark):
+    """Made-up texts that differ only in NUL characters, together in one task."""
+    texts = ["!", "!\0", "!\0\0", "a ", "a \0", "\0", "", "12345678", "12345678\0"]
+    encoded = byte_pairs.encode_texts(documents(spark, texts).coalesce(1), byte_pairs.rank_bytes())
+    assert {r.doc_id: r.decoded_sha256 for r in encoded.collect()} == {k: hashlib.sha256(t.encode()).hexdigest() for k, t in enumerate(texts)}
+
+
 def test_classifiers_on_held_out_documents(spark, medium):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{medium}/labels.parquet").collect()}
     scored = [r for r in quality.document_quality(spark, medium).collect() if r.held_out and r.doc_id in labels]
