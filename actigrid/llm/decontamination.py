@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actigrid.llm.tables import stored
+from actigrid.llm.tables import numbered, stored
 from actigrid.llm.words import Words, blocks, distinct, distinct_shingles, shingles
 
 SLOTS = 1 << 22  # bits of the filters that tasks test shingles against; their size never grows
@@ -120,10 +120,11 @@ def contained_items(
     )
 
 
-def without_items(docs: DataFrame, items: DataFrame, percent: int = 80, id_col: str = "doc_id") -> DataFrame:
-    """The rows, with all their columns, of the documents that contain none of the items."""
-    leaks = contained_items(docs, items, percent, id_col).select(id_col).distinct()
-    return docs.join(leaks, id_col, "left_anti").select(docs.columns)
+def without_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
+    """The rows, with all their columns, whose text contains none of the items; ids play no part."""
+    rows = numbered(docs)
+    leaks = contained_items(rows, numbered(items.select("text")).withColumnRenamed("_row", "_item"), percent, "_row", "_item").select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrid.llm.components import components
-from actigrid.llm.tables import in_blocks, joined_up, stored, whole_groups
+from actigrid.llm.tables import in_blocks, joined_up, numbered, stored, whole_groups
 from actigrid.llm.words import Words, blocks, distinct_shingles, mix
 
 HASHES = 224
@@ -198,9 +198,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, of the document with the smallest id of each group."""
-    spare = near_duplicates(docs, percent, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(spare, id_col, "left_anti").select(docs.columns)
+    """The row with the smallest id of each group, with all its columns.
+
+    Every row is a document of its own, also if its id is null or repeats; null comes after all ids.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows, percent, "_row", text_col).select("_row", "component_id")
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_row")
+    firsts = groups.join(rows.select("_row", id_col), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(firsts.select(F.col("first._row").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

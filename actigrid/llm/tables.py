@@ -31,6 +31,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """The rows with a number of their own in ``_row``, written so that it stays the same."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def filtered(df: DataFrame, text_col: str, decide) -> DataFrame:
     """The whole rows whose text ``decide`` (from an Arrow array to a numpy mask) keeps."""
 

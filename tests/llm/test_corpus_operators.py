@@ -160,6 +160,16 @@ def test_tokens_of_texts_with_nul_characters(spark):
     assert {r.doc_id: r.decoded_sha256 for r in encoded.collect()} == {k: hashlib.sha256(t.encode()).hexdigest() for k, t in enumerate(texts)}
 
 
+def test_rows_without_an_id_or_with_the_same_one_are_judged_by_themselves(spark):
+    long = " ".join(f"w{k}" for k in range(30))
+    rows = [(5, long), (3, long), (3, long), (None, long), (None, "other words"), (7, "other"), (7, "a b c d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in near_duplicates.without_near_duplicates(docs).collect()]
+    assert sorted(found, key=str) == sorted([(3, long), *rows[4:]], key=str)
+    items = spark.createDataFrame([(None, long), (1, "a b c d e f")], "item_id long, text string")
+    assert sorted(map(tuple, decontamination.without_items(docs, items).collect()), key=str) == sorted(rows[4:6], key=str)
+
+
 def test_classifiers_on_held_out_documents(spark, medium):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{medium}/labels.parquet").collect()}
     scored = [r for r in quality.document_quality(spark, medium).collect() if r.held_out and r.doc_id in labels]
