@@ -11,13 +11,18 @@ one long run is spread over many tasks instead of being generated inside one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Ticks generated from one chunk of a long run.
 DEFAULT_CHUNK = 4096
 
 
+def expansion_tasks(spark: SparkSession) -> int:
+    """Tasks that expand runs: the session's shuffle partitions, or its cores if those are more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def explode_runs(
     runs: DataFrame,
     start: str = "start",
@@ -28,9 +33,11 @@ def explode_runs(
 ) -> DataFrame:
     """One row per tick of every non-empty run, the run's payload repeated.
 
-    Every run is cut into chunks, and the chunks are spread over the tasks that expand them.
+    Every run is cut into chunks, and the chunks are spread over the tasks that expand them. The
+    number of tasks is explicit: chunks are few bytes, so adaptive execution would otherwise merge
+    them into one partition, whose task would then make every tick.
     """
     s, e = F.col(start), F.col(end)
     chunks = runs.where(e >= s).withColumn("_lo", F.explode(F.sequence(s, e, F.lit(chunk).cast(runs.schema[start].dataType))))
-    out = chunks.repartition("_lo", start).withColumn(tick, F.explode(F.sequence(F.col("_lo"), F.least(e, F.col("_lo") + (chunk - 1)))))
+    out = chunks.repartition(expansion_tasks(runs.sparkSession), "_lo", start).withColumn(tick, F.explode(F.sequence(F.col("_lo"), F.least(e, F.col("_lo") + (chunk - 1)))))
     return out.drop("_lo", start, end) if drop_bounds else out.drop("_lo")

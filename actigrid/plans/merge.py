@@ -1,9 +1,8 @@
 """Ground truth and step counts on one repaired clock, corrections and sample labelling.
 
-Session bounds come from runs (no expansion needed); the per-second combination is a
-full outer join on (id, do, ts) with the bounds attached per session; correction rules
-are joined on the session key with a closed-range condition, so each second only meets
-the few rules of its own session.
+All of it happens on runs: ground-truth segments, step counts and correction rules are tick
+ranges on the absolute clock, cut where any of them changes. Bounds, overlaps and totals come
+from run lengths, and only what a job returns by the second is expanded, once.
 """
 
 from __future__ import annotations
@@ -12,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrid.functions import epoch_seconds, from_epoch_seconds, parse_iso_datetime
+from actigrid.operators.overlay import overlaid
+from actigrid.operators.runs import explode_runs
+from actigrid.operators.tracks import merge_track_segments
 from actigrid.plans import steps as step_plans
 from actigrid.plans import truth as truth_plans
 from actigrid.plans.common import table
@@ -26,21 +28,9 @@ class MergeInputs:
     """The two run-level inputs of the merge jobs, materialized once per job: the
     ground-truth segments and the step-count runs. Every branch of a job reads these."""
 
-    def __init__(self, spark: SparkSession, root: str, materialized: bool = True):
-        self.spark, self.root = spark, root
-        if materialized:
-            self.truth_segments = truth_plans.truth_segments(spark, root)
-            self.step_runs = step_plans.step_runs(spark, root)
-        else:
-            # For jobs that read each input once, a written copy would only add work.
-            self.truth_segments = truth_plans._truth_segments(spark, root)
-            self.step_runs = step_plans._step_runs(spark, root)
-
-    def truth_timeline(self) -> DataFrame:
-        return truth_plans.timeline_from_segments(self.truth_segments)
-
-    def step_timeline(self) -> DataFrame:
-        return step_plans.timeline_from_runs(self.step_runs)
+    def __init__(self, spark: SparkSession, root: str):
+        self.truth_segments = truth_plans.truth_segments(spark, root)
+        self.step_runs = step_plans.step_runs(spark, root)
 
 
 def truth_bounds(inp: MergeInputs) -> DataFrame:
@@ -60,6 +50,7 @@ def step_bounds(inp: MergeInputs) -> DataFrame:
 
 
 def _bounds(inp: MergeInputs) -> DataFrame:
+    """Both sides' bounds per session, and whether the step clock is half a day early."""
     b = truth_bounds(inp).join(step_bounds(inp), KEYS, "full")
     return b.withColumns(
         {
@@ -71,7 +62,7 @@ def _bounds(inp: MergeInputs) -> DataFrame:
 
 def compare_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Per session, start and end differences between the behaviour and step timelines."""
-    b = _bounds(MergeInputs(spark, root, materialized=False))
+    b = _bounds(MergeInputs(spark, root))
     return b.select(
         *KEYS,
         from_epoch_seconds("a_start_s").alias("a_start"), from_epoch_seconds("a_end_s").alias("a_end"),
@@ -80,64 +71,91 @@ def compare_bounds(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _repaired_steps(inp: MergeInputs) -> DataFrame:
-    """Step timeline rows with the session's half-day repair flag and repaired second."""
-    st = inp.step_timeline()
+def repaired_step_runs(inp: MergeInputs) -> DataFrame:
+    """Step-count runs on the absolute clock (epoch seconds), sessions whose steps start far before
+    the behaviour timeline moved forward by 12 hours.
+
+    A session's runs are disjoint, so every second has one row: the steps counted in it and the
+    quality in force. ``shifted`` tells whether the session was moved.
+    """
     flags = _bounds(inp).where(F.col("b_start_s").isNotNull()).select(*KEYS, "shifted")
-    st = st.join(flags, KEYS, "left").withColumn("shifted", F.coalesce("shifted", F.lit(False)))
-    return st.withColumn(
-        "ts_fixed", F.when(F.col("shifted"), F.timestamp_add("SECOND", F.lit(HALF_DAY_S), F.col("ts"))).otherwise(F.col("ts"))
+    runs = inp.step_runs.where(F.col("anchor_s").isNotNull()).join(flags, KEYS)
+    move = F.col("anchor_s") + F.when(F.col("shifted"), HALF_DAY_S).otherwise(0)
+    return runs.select(
+        *KEYS, (F.col("start") + move).alias("start"), (F.col("end") + move).alias("end"),
+        F.col("steps").cast("bigint").alias("steps"), step_plans.repaired_quality().alias("quality"), "shifted",
     )
 
 
 def repair_half_day_shift(spark: SparkSession, root: str) -> DataFrame:
     """Step seconds moved forward 12 hours in sessions that start far before the behaviour timeline."""
-    return _repaired_steps(MergeInputs(spark, root)).select(*KEYS, "ts", "ts_fixed", "shifted")
-
-
-def _collapsed(inp: MergeInputs) -> DataFrame:
-    st = _repaired_steps(inp)
-    return st.groupBy(*KEYS, F.col("ts_fixed").alias("ts")).agg(
-        F.max("steps").cast("bigint").alias("steps"), F.min_by("quality", "second").alias("quality")
-    )
+    ticks = explode_runs(repaired_step_runs(MergeInputs(spark, root)))
+    logged = F.col("tick") - F.when(F.col("shifted"), HALF_DAY_S).otherwise(0)
+    return ticks.select(*KEYS, from_epoch_seconds(logged).alias("ts"), from_epoch_seconds("tick").alias("ts_fixed"), "shifted")
 
 
 def collapse_duplicate_ticks(spark: SparkSession, root: str) -> DataFrame:
     """One repaired step row per session second: the most steps and the first quality."""
-    return _collapsed(MergeInputs(spark, root))
+    ticks = explode_runs(repaired_step_runs(MergeInputs(spark, root)))
+    return ticks.select(*KEYS, from_epoch_seconds("tick").alias("ts"), "steps", "quality")
 
 
-def _combined(inp: MergeInputs) -> DataFrame:
-    """Full outer combination of truth seconds (with their labels) and repaired step
-    seconds, with both sides' bounds.
+def override_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Correction rules keyed like the timeline."""
+    r = table(spark, root, "range_overrides")
+    return r.select(
+        "id", F.col("observation").alias("do"), "from_ts", "to_ts", F.trim(F.col("column")).alias("column"), "value", "priority"
+    )
+
 
-    Only sessions with step rows take part. ``in_overlap`` is the closed range from the
-    later start to the earlier end; ``a`` and ``b`` tell which side holds the second.
-    Bounds are per-session aggregates joined back (broadcast when small), never windows
-    over seconds.
+def override_runs(rules: DataFrame, columns: list[str] = OVERRIDE_COLUMNS) -> DataFrame:
+    """Per session and column, disjoint runs of whole seconds with the value that the rules give.
+
+    A rule covers the closed range ``from_ts`` to ``to_ts``, nothing if that is reversed. Where
+    several cover a second, the highest priority wins, then the latest ``to_ts``, then the
+    greatest value.
     """
-    a = inp.truth_timeline().select(*KEYS, "ts", "activity_type", "posture", "activity_intensity", F.lit(True).alias("a"))
-    b = _collapsed(inp).withColumn("b", F.lit(True))
-    b_bounds = b.groupBy(*KEYS).agg(F.min("ts").alias("b_lo"), F.max("ts").alias("b_hi"))
-    a_bounds = truth_bounds(inp).select(
-        *KEYS, from_epoch_seconds("a_start_s").alias("a_lo"), from_epoch_seconds("a_end_s").alias("a_hi")
+    first = epoch_seconds("from_ts")
+    first = first + F.when(from_epoch_seconds(first) < F.col("from_ts"), 1).otherwise(0)  # the first whole second inside
+    ranged = rules.where(F.col("column").isin(columns)).select(
+        *KEYS, "column", first.alias("start"), epoch_seconds("to_ts").alias("end"), "value", "priority", "to_ts"
     )
-    bounds = b_bounds.join(a_bounds, KEYS, "left")
-    a = a.join(b_bounds.select(*KEYS), KEYS, "left_semi")
-    both = a.join(b, [*KEYS, "ts"], "full").join(bounds, KEYS, "inner")
-    lo = F.greatest("a_lo", "b_lo")
-    hi = F.least("a_hi", "b_hi")
-    return both.withColumns(
-        {
-            "a": F.coalesce("a", F.lit(False)),
-            "b": F.coalesce("b", F.lit(False)),
-            "in_overlap": F.coalesce(F.col("ts").between(lo, hi), F.lit(False)),
-        }
+    return overlaid(ranged, [*KEYS, "column"], F.struct("priority", "to_ts", "value"))
+
+
+TRUTH_STATES = ["activity_type", "posture", "activity_intensity"]
+
+
+def _combined(inp: MergeInputs, rules: DataFrame | None = None) -> DataFrame:
+    """Runs of the full outer combination of ground truth and repaired steps, with both sides' bounds.
+
+    Only sessions with step rows take part. ``a`` and ``b`` tell which side holds the run;
+    ``in_overlap`` is the closed range from the later start to the earlier end, all steps of a
+    session without ground truth. All four bounds are ends of runs, so no run of the combination lies on both sides of one. With ``rules``
+    (:func:`override_runs`), ``new_<column>`` is the corrected value.
+    """
+    steps = repaired_step_runs(inp)
+    b_bounds = steps.groupBy(*KEYS).agg(F.min("start").alias("b_lo"), F.max("end").alias("b_hi"))
+    bounds = b_bounds.join(truth_bounds(inp).withColumnsRenamed({"a_start_s": "a_lo", "a_end_s": "a_hi"}), KEYS, "left")
+    held = F.lit(True).alias("held")
+    runs = inp.truth_segments.select(*KEYS, F.lit("a").alias("track"), "start", "end", held, *TRUTH_STATES)
+    runs = runs.unionByName(steps.select(*KEYS, F.lit("b").alias("track"), "start", "end", held, "steps", "quality"), allowMissingColumns=True)
+    fields = {"a": ["held", *TRUTH_STATES], "b": ["held", "steps", "quality"]}
+    if rules is not None:
+        runs = runs.unionByName(rules.withColumnRenamed("column", "track"), allowMissingColumns=True)
+        fields |= {c: ["value"] for c in OVERRIDE_COLUMNS}
+    merged = merge_track_segments(runs, fields).where("a_held or b_held").join(bounds, KEYS)
+    inside = F.col("start").between(F.greatest("a_lo", "b_lo"), F.least("a_hi", "b_hi"))
+    return merged.select(
+        *KEYS, "start", "end", "a_lo", "a_hi", "b_lo", "b_hi",
+        F.coalesce("a_held", F.lit(False)).alias("a"), F.coalesce("b_held", F.lit(False)).alias("b"), inside.alias("in_overlap"),
+        *[F.col(f"a_{c}").alias(c) for c in TRUTH_STATES], F.col("b_steps").alias("steps"), F.col("b_quality").alias("quality"),
+        *([] if rules is None else [F.col(f"{c}_value").alias(f"new_{c}") for c in OVERRIDE_COLUMNS]),
     )
 
 
 def _kept(c: DataFrame) -> DataFrame:
-    """Seconds the merged ground truth keeps: all of the overlap, and truth seconds outside it
+    """Runs that the merged ground truth keeps: all of the overlap, and ground truth outside it
     with 0 steps and 'Codable' quality."""
     return c.where(F.col("in_overlap") | F.col("a")).withColumns(
         {
@@ -149,19 +167,18 @@ def _kept(c: DataFrame) -> DataFrame:
 
 def merge_on_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour seconds combined with repaired step seconds, as the merged ground truth keeps them."""
-    return _kept(_combined(MergeInputs(spark, root))).select(*KEYS, "ts", "in_overlap", "steps", "quality")
+    ticks = explode_runs(_kept(_combined(MergeInputs(spark, root))))
+    return ticks.select(*KEYS, from_epoch_seconds("tick").alias("ts"), "in_overlap", "steps", "quality")
 
 
 def check_overlap_balance(spark: SparkSession, root: str, inp: MergeInputs | None = None) -> DataFrame:
     """Per session, whether the seconds outside the overlap equal the bound differences."""
-    c = _combined(inp or MergeInputs(spark, root))
-    per = c.groupBy(*KEYS).agg(
-        F.count_if(~F.col("in_overlap") & F.col("a")).alias("a_outside"),
-        F.count_if(~F.col("in_overlap") & F.col("b")).alias("b_outside"),
-        F.first("a_lo").alias("a_lo"), F.first("a_hi").alias("a_hi"),
-        F.first("b_lo").alias("b_lo"), F.first("b_hi").alias("b_hi"),
+    outside = F.when(~F.col("in_overlap"), F.col("end") - F.col("start") + 1)
+    per = _combined(inp or MergeInputs(spark, root)).groupBy(*KEYS, "a_lo", "a_hi", "b_lo", "b_hi").agg(
+        F.coalesce(F.sum(F.when(F.col("a"), outside)), F.lit(0)).alias("a_outside"),
+        F.coalesce(F.sum(F.when(F.col("b"), outside)), F.lit(0)).alias("b_outside"),
     )
-    expected = F.abs(F.timestamp_diff("SECOND", "b_lo", "a_lo")) + F.abs(F.timestamp_diff("SECOND", "b_hi", "a_hi"))
+    expected = F.abs(F.col("a_lo") - F.col("b_lo")) + F.abs(F.col("a_hi") - F.col("b_hi"))
     return per.select(
         *KEYS, F.col("a_outside").cast("bigint"), F.col("b_outside").cast("bigint"),
         expected.cast("bigint").alias("expected"),
@@ -169,65 +186,35 @@ def check_overlap_balance(spark: SparkSession, root: str, inp: MergeInputs | Non
     )
 
 
-def override_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Correction rules keyed like the timeline."""
-    r = table(spark, root, "range_overrides")
-    return r.select(
-        "id", F.col("observation").alias("do"), "from_ts", "to_ts", F.trim(F.col("column")).alias("column"), "value", "priority"
-    )
+MERGED_COLUMNS = ["id", "do", "ts", "relative_time", "activity_type", "posture", "activity_intensity", "quality", "steps"]
 
 
-def apply_overrides(df: DataFrame, rules: DataFrame, columns: list[str] = OVERRIDE_COLUMNS) -> DataFrame:
-    """Overwrite ``columns`` where a rule of the row's session covers its ``ts`` (closed range).
+def merged_runs(spark: SparkSession, root: str, inp: MergeInputs | None = None) -> DataFrame:
+    """Runs (``start``..``end`` in epoch seconds) of the merged ground truth, corrections applied.
 
-    Per row and column the rule with the highest priority, then the latest ``to_ts``,
-    then the greatest value wins; a rule whose range is reversed applies to nothing.
-    Rules are gathered into one array per session and joined to the rows by session key;
-    each row filters its session's array, so rows are never regrouped and rules never
-    add or remove rows.
+    Steps are zeroed unless the second is codable, before the corrections, so a quality
+    corrected to 'Codable' keeps zero steps. ``origin`` is the session's first kept second.
     """
-    rule = F.struct(
-        F.col("priority").alias("priority"), F.col("to_ts").alias("to_ts"), F.col("value").alias("value"),
-        F.col("from_ts").alias("from_ts"), F.col("column").alias("column"),
-    )
-    per_session = (
-        rules.where(F.col("column").isin(columns) & (F.col("from_ts") <= F.col("to_ts")))
-        .groupBy(*KEYS)
-        .agg(F.collect_list(rule).alias("_rules"))
+    rules = override_runs(override_rules(spark, root))
+    kept = _kept(_combined(inp or MergeInputs(spark, root), rules))
+    steps = F.when(F.col("quality") == "Codable", F.coalesce("steps", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    return kept.select(
+        *KEYS, "start", "end", F.coalesce("a_lo", "b_lo").alias("origin"), steps.alias("steps"),
+        *[F.coalesce(f"new_{c}", c).alias(c) for c in OVERRIDE_COLUMNS],
     )
-    out = df.join(per_session, KEYS, "left")
 
-    def best(c: str) -> F.Column:
-        hits = F.filter(
-            F.col("_rules"),
-            lambda r: (r["column"] == c) & (r["from_ts"] <= F.col("ts")) & (r["to_ts"] >= F.col("ts")),
-        )
-        ranked = F.transform(hits, lambda r: F.struct(r["priority"].alias("p"), r["to_ts"].alias("t"), r["value"].alias("v")))
-        return F.array_max(ranked)["v"]
 
-    return out.withColumns(
-        {c: F.coalesce(F.when(F.col("_rules").isNotNull(), best(c)), F.col(c)) for c in columns}
-    ).drop("_rules")
-
-
-MERGED_COLUMNS = ["id", "do", "ts", "relative_time", "activity_type", "posture", "activity_intensity", "quality", "steps"]
+def merged_seconds(runs: DataFrame) -> DataFrame:
+    """The merged ground truth by the second, from its runs."""
+    ticks = explode_runs(runs)
+    relative = (F.col("tick") - F.col("origin")).cast("bigint").alias("relative_time")
+    return ticks.withColumn("ts", from_epoch_seconds("tick")).withColumn("relative_time", relative).select(*MERGED_COLUMNS)
 
 
 def merged_full(spark: SparkSession, root: str, inp: MergeInputs | None = None) -> DataFrame:
-    """The full edition of the merged ground truth, corrections applied.
-
-    Steps are zeroed unless the second is codable, before the corrections, so a quality
-    corrected to 'Codable' keeps zero steps. ``relative_time`` counts from the session's
-    first kept second: the first truth second, or the first step second without truth.
-    """
-    kept = _kept(_combined(inp or MergeInputs(spark, root)))
-    full = kept.withColumns(
-        {
-            "steps": F.when(F.col("quality") == "Codable", F.coalesce("steps", F.lit(0))).otherwise(F.lit(0)).cast("bigint"),
-            "relative_time": F.timestamp_diff("SECOND", F.coalesce("a_lo", "b_lo"), F.col("ts")).cast("bigint"),
-        }
-    )
-    return apply_overrides(full, override_rules(spark, root)).select(*MERGED_COLUMNS)
+    """The full edition of the merged ground truth, corrections applied. ``relative_time`` counts
+    from the session's first kept second."""
+    return merged_seconds(merged_runs(spark, root, inp))
 
 
 def clean_edition(full: DataFrame) -> DataFrame:
@@ -256,7 +243,9 @@ def apply_range_overrides(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_session_log(spark: SparkSession, root: str) -> DataFrame:
     """Observed bounds against logged bounds, and a corrected log preferring observed."""
-    obs = merged_full(spark, root).groupBy(*KEYS).agg(F.min("ts").alias("obs_start"), F.max("ts").alias("obs_end"))
+    obs = merged_runs(spark, root).groupBy(*KEYS).agg(
+        from_epoch_seconds(F.min("start")).alias("obs_start"), from_epoch_seconds(F.max("end")).alias("obs_end")
+    )
     log = truth_plans.sessions(spark, root).select(*KEYS, F.col("start_ts").alias("log_start"), F.col("stop_ts").alias("log_stop"))
     j = obs.join(log, KEYS, "full")
     return j.select(
@@ -269,9 +258,10 @@ def reconcile_session_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def steps_by_state(spark: SparkSession, root: str) -> DataFrame:
-    """Total steps and seconds by activity, posture and quality."""
-    return merged_full(spark, root).groupBy("activity_type", "posture", "quality").agg(
-        F.sum("steps").cast("bigint").alias("steps"), F.count(F.lit(1)).cast("bigint").alias("seconds")
+    """Total steps and seconds by activity, posture and quality, summed from run lengths."""
+    length = F.col("end") - F.col("start") + 1
+    return merged_runs(spark, root).groupBy("activity_type", "posture", "quality").agg(
+        F.sum(F.col("steps") * length).cast("bigint").alias("steps"), F.sum(length).cast("bigint").alias("seconds")
     )
 
 
@@ -307,7 +297,7 @@ def training_views(spark: SparkSession, root: str) -> DataFrame:
     """The training set with every label of each sample's second: the merged ground truth's, and the
     classes of the ground-truth timeline where it has that second."""
     inp = MergeInputs(spark, root)
-    classes = inp.truth_timeline().select(*KEYS, "ts", "broad_activity_type", "work_type", "sedentary_not", "walking_not")
+    classes = truth_plans.timeline_from_segments(inp.truth_segments).select(*KEYS, "ts", "broad_activity_type", "work_type", "sedentary_not", "walking_not")
     labels = merged_full(spark, root, inp).join(classes, [*KEYS, "ts"], "left").withColumnRenamed("ts", "date_time")
     listed = table(spark, root, "session_log").select(*KEYS)
     rows = samples(spark, root).where(F.col("ts").isNotNull()).join(listed, KEYS, "left_semi")
