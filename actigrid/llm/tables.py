@@ -78,7 +78,7 @@ def whole_groups(batches, key: str, rows: int = 4096) -> Iterator[pa.RecordBatch
             continue
         table = pa.Table.from_batches(held).combine_chunks()
         last = table.column(key)[-1]
-        cut = pc.index(table.column(key), last).as_py()  # the last group may go on
+        cut = pc.index(table.column(key), last).as_py() if last.is_valid else 0  # the last group may go on; null is the first
         if cut:
             yield from table.slice(0, cut).to_batches()
         held = table.slice(cut).to_batches()
