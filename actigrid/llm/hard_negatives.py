@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from actigrid.llm.tables import stored
 from actigrid.llm.vector_search import best
 
 POINTS, ANCHORS = 16_384, 4096  # vectors in a packed block
@@ -179,7 +180,7 @@ def mined_negatives(
     scored = _scored(points, anchors, matches, "anchor_id long, positive_id long, positive_score long")
     chosen = _first(scored, ["anchor_id"], "positive_score", "positive_id", positives)
     match = F.struct("positive_id", "positive_score")
-    chosen = chosen.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(match).alias("matches"))
+    chosen = stored(chosen.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(match).alias("matches")), "matches")
     scored = _scored(
         points, anchors.join(chosen, "id"), near_misses,
         "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long",

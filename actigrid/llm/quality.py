@@ -91,8 +91,8 @@ def fit_quality(sample: pa.Table) -> QualityModel:
 def quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """A model fitted on at most ``SAMPLE_ROWS`` labelled documents outside the held-out fold."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(id_col).agg(F.max("quality").alias("label"))
-    labelled = docs.select(id_col, text_col).where(fold(id_col, FOLDS) != 0).join(known, id_col)
-    return fit_quality(labelled_sample(labelled, id_col, text_col))
+    learnt = docs.select(id_col, text_col).where(fold(id_col, FOLDS) != 0)
+    return fit_quality(labelled_sample(learnt, id_col, text_col, labels=known))
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

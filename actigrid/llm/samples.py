@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +17,31 @@ def fold(id_col: str, folds: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(folds)), F.lit(0))
 
 
-def labelled_sample(labelled: DataFrame, id_col: str, text_col: str, rows: int = SAMPLE_ROWS):
+def labelled_sample(docs: DataFrame, id_col: str, text_col: str, rows: int = SAMPLE_ROWS, labels: DataFrame | None = None, label: Column | None = None):
     """An Arrow table of (text, label): the rows with the lowest hashes, so the same on each run.
 
-    Texts of more than ``LONGEST_TEXT`` bytes take no part.
-    Hashes decide before any text is read, so the texts of other rows never move.
+    ``label`` is an expression (the column ``label`` if not given) over the columns of ``docs``
+    without the texts and those of ``labels``, a table of one row per id. Rows are chosen by id and
+    length alone; only the chosen texts, at most ``rows``, leave their files. Rows with a null id or
+    label and texts of more than ``LONGEST_TEXT`` bytes take no part.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0))
-    labelled = labelled.where(F.col("label").isNotNull() & (size <= LONGEST_TEXT))
-    chosen = labelled.select(F.col(id_col).alias("_id"), size.alias("_size"), F.xxhash64(F.lit(11), id_col).alias("_order"))
-    chosen = chosen.orderBy("_order", "_id").limit(rows).toArrow()
-    within = int((np.cumsum(chosen.column("_size").to_numpy()) <= SAMPLE_BYTES).sum())
-    if not within:
-        return labelled.select(F.col(text_col).alias("text"), "label").limit(0).toArrow()
-    last = chosen.column("_order")[within - 1].as_py()
-    taken = labelled.where(F.xxhash64(F.lit(11), id_col) <= last)
-    return taken.orderBy(F.xxhash64(F.lit(11), id_col)).select(F.col(text_col).alias("text"), "label").limit(rows).toArrow()
+    known = docs.withColumn("_size", size).drop(text_col).where(F.col(id_col).isNotNull() & (F.col("_size") <= LONGEST_TEXT))
+    known = known if labels is None else known.join(labels, id_col)
+    known = known.select(F.col(id_col).alias("_id"), "_size", F.xxhash64(F.lit(11), id_col).alias("_order"), (F.col("label") if label is None else label).alias("label"))
+    chosen = known.where(F.col("label").isNotNull()).orderBy("_order", "_id").limit(rows).toArrow()
+    chosen = chosen.slice(0, int((np.cumsum(chosen.column("_size").to_numpy()) <= SAMPLE_BYTES).sum()))
+    if not len(chosen):
+        return pa.table({"text": pa.array([], pa.string()), "label": chosen.column("label")})
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+    ids = docs.sparkSession.createDataFrame(chosen.select(["_id"])).distinct()  # at most ``rows`` ids
+    texts = texts.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST_TEXT).join(F.broadcast(ids), "_id").limit(len(chosen)).toArrow()
+    own = dict(zip(chosen.column("_id").to_pylist(), chosen.column("label").to_pylist(), strict=True))
+    place = {k: n for n, k in enumerate(own)}
+    found = texts.column("_id").to_pylist()
+    order = sorted(range(len(found)), key=lambda n: place[found[n]])
+    labels_found = pa.array([own[found[n]] for n in order], chosen.schema.field("label").type)
+    return pa.table({"text": texts.column("text").take(pa.array(order, pa.int64())), "label": labels_found})
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

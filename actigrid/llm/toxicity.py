@@ -175,9 +175,8 @@ def fit_toxicity(sample: pa.Table) -> ToxicityModel:
 def toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ToxicityModel:
     """A model fitted on at most ``SAMPLE_ROWS`` labelled documents outside the held-out fold."""
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy(id_col).agg(F.max("toxic").alias("toxic"))
-    labelled = docs.where(fold(id_col, FOLDS) != 0).join(known, id_col)
-    labelled = labelled.select(id_col, text_col, F.struct("toxic", F.col(lang_col).alias("lang")).alias("label"))
-    return fit_toxicity(labelled_sample(labelled, id_col, text_col, SAMPLE_ROWS))
+    learnt = docs.select(id_col, text_col, F.col(lang_col).alias("lang")).where(fold(id_col, FOLDS) != 0)
+    return fit_toxicity(labelled_sample(learnt, id_col, text_col, SAMPLE_ROWS, known, F.struct("toxic", "lang")))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
