@@ -46,9 +46,8 @@ WITH RECURSIVE merging AS (
     ) USING (word)
     WHERE pos != spot
 )
-SELECT count(*) AS n, string_agg(token, ',' ORDER BY pos) AS tokens, list(piece ORDER BY pos) AS pieces
+SELECT count(*) AS n, string_agg(token, ',' ORDER BY pos) AS tokens
 FROM merging JOIN (SELECT word, max(round) AS round FROM merging GROUP BY word) USING (word, round)
-JOIN pieces USING (token)
 GROUP BY word ORDER BY word
 """
 DECODE_SQL = "SELECT text, list(piece ORDER BY pos) AS pieces FROM tokens JOIN pieces USING (token) GROUP BY text ORDER BY text"
@@ -101,35 +100,61 @@ class Codec:
     def __init__(self, rank_file: bytes):
         ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in rank_file.splitlines() if line)}
         merges = [(ranks[w[:k]], ranks[w[k:]], r) for w, r in ranks.items() for k in range(1, len(w)) if w[:k] in ranks and w[k:] in ranks]
-        self.kinds, self.merged, self.pieces = _character_kinds(), {(a, b): r for a, b, r in merges}, {r: w for w, r in ranks.items()}
+        self.kinds, self.merged = _character_kinds(), {(a, b): r for a, b, r in merges}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         token, following, rank = np.array(merges, np.int64).T
-        self.db.register("merge_rows", pa.table({"token": token, "next": following, "rank": rank}))
-        self.db.register("piece_rows", pa.table({"token": pa.array(ranks.values(), pa.int64()), "piece": pa.array(ranks.keys(), pa.binary())}))
-        self.db.sql("CREATE TABLE merges AS FROM merge_rows")
-        self.db.sql("CREATE TABLE pieces AS FROM piece_rows")
+        self.tables = {
+            "merges": pa.table({"token": token, "next": following, "rank": rank}),
+            "pieces": pa.table({"token": pa.array(ranks.values(), pa.int64()), "piece": pa.array(ranks.keys(), pa.binary())}),
+        }
+        self.db = None
         self.forget()
 
+    def query(self, statement: str, **rows: pa.Table) -> pa.Table:
+        """Run a statement over the merges, the pieces and the given rows."""
+        if self.db is None:
+            self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+            for name, table in self.tables.items():
+                self.db.register("given", table)
+                self.db.sql(f"CREATE TABLE {name} AS FROM given")
+        for name, table in rows.items():
+            self.db.register(name, table)
+        found = self.db.sql(statement).to_arrow_table().combine_chunks()
+        for name in rows:
+            self.db.unregister(name)
+        return found
+
+    def close(self) -> None:
+        """Give back the database's memory; words stay known."""
+        if self.db is not None:
+            self.db.close()
+            self.db = None
+
     def forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)  # sorted, with the place of each word in the lists
         self.place = np.zeros(0, np.int64)
-        self.count, self.tokens, self.decoded = np.zeros(0, np.int64), [], []
+        self.count, self.tokens = np.zeros(0, np.int64), []
 
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, list[str], list[bytes]]:
-        """For each word: how many tokens, the tokens joined by commas, and what they decode to."""
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, list[str]]:
+        """For each word: how many tokens, and the tokens joined by commas."""
         size = np.array([len(w) for w in words], np.int64)
         token = self.single[np.frombuffer(b"".join(words), np.uint8)]
         following, ends = np.append(token[1:], -1), np.cumsum(size)
         following[ends - 1] = -1
         pos = np.arange(len(token)) - np.repeat(ends - size, size)
-        self.db.register("symbols", pa.table({"word": np.repeat(np.arange(len(words)), size), "pos": pos, "token": token, "next": following}))
-        out = self.db.sql(ENCODE_SQL).to_arrow_table().combine_chunks()
-        pieces = out.column("pieces").combine_chunks()
+        symbols = pa.table({"word": np.repeat(np.arange(len(words)), size), "pos": pos, "token": token, "next": following})
+        out = self.query(ENCODE_SQL, symbols=symbols)
+        return out.column("n").to_numpy(), out.column("tokens").to_pylist()
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """The bytes of each text, given all texts' tokens in a row and how many each has."""
+        text = np.repeat(np.arange(len(counts)), counts)
+        out = self.query(DECODE_SQL, tokens=pa.table({"text": text, "pos": np.arange(len(text)), "token": ids}))
+        pieces = out.column("pieces").combine_chunks() if len(out) else pa.array([], pa.list_(pa.binary()))
         raw, at = _bytes_of(pieces.flatten())
-        cuts = at[np.append(0, np.cumsum(pieces.value_lengths().to_numpy()))].tolist()
-        decoded = [raw[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        return out.column("n").to_numpy(), out.column("tokens").to_pylist(), decoded
+        cuts = at[np.append(0, np.cumsum(pieces.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))].tolist()
+        decoded = dict(zip(out.column("text").to_pylist(), (raw[a:b] for a, b in pairwise(cuts)), strict=True))
+        return [decoded.get(k, b"") for k in range(len(counts))]
 
     def encode_long(self, word: bytes) -> list[int]:
         """The same merges for one long word, with the next pair taken from a queue."""
@@ -164,15 +189,13 @@ class Codec:
                 (short if n < LONG_WORD else long)[h] = data[a : a + n]
             found.append((distinct, back))
         for some in batched(short.values(), QUERY_WORDS):
-            count, tokens, decoded = self.encode(list(some))
+            count, tokens = self.encode(list(some))
             self.count = np.append(self.count, count)
             self.tokens += tokens
-            self.decoded += decoded
         for word in long.values():
             tokens = self.encode_long(word)
             self.count = np.append(self.count, len(tokens))
             self.tokens.append(",".join(map(str, tokens)))
-            self.decoded.append(b"".join([self.pieces[t] for t in tokens]))
         if new := [*short, *long]:
             known = np.append(self.hashes, np.array(new, np.uint64))
             order = np.argsort(known)
@@ -201,19 +224,21 @@ def _round_trip(rank_file: bytes, with_ids: bool):
         own = codec(rank_file)
         for batch in blocks(batches, "text", TEXT_BYTES):
             parts = [split_words(part.column("text"), own.kinds) for part in blocks([batch], "text")]
-            n_tokens, ids, ids_hash, text_hash = [], [], [], []
+            counts, joined = [], []
             for words, place in zip(parts, own.look_up(parts), strict=True):
-                cuts, counts, place = words.first, np.append(0, np.cumsum(own.count[place])), place.tolist()
-                n_tokens.append(counts[cuts[1:]] - counts[cuts[:-1]])
-                for a, b in pairwise(cuts.tolist()):
-                    joined = ",".join([own.tokens[p] for p in place[a:b]])
-                    ids_hash.append(hashlib.sha256(joined.encode()).hexdigest())
-                    text_hash.append(hashlib.sha256(b"".join([own.decoded[p] for p in place[a:b]])).hexdigest())
-                    if with_ids:
-                        ids.append(np.array(joined.split(",") if joined else [], np.int32))
-            columns = [batch.column("id"), np.concatenate(n_tokens), ids_hash, text_hash]
-            names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
-            yield pa.record_batch(columns + [pa.array(ids, pa.list_(pa.int32()))] * with_ids, names + ["ids"] * with_ids)
+                total, place = np.append(0, np.cumsum(own.count[place])), place.tolist()
+                counts.append(np.diff(total[words.first]))
+                joined += [",".join([own.tokens[p] for p in place[a:b]]) for a, b in pairwise(words.first.tolist())]
+            counts = np.concatenate(counts)
+            ids = np.fromstring(",".join(filter(None, joined)), np.int32, sep=",")
+            texts = own.decode(ids, counts)
+            digests = [[hashlib.sha256(v).hexdigest() for v in values] for values in (map(str.encode, joined), texts)]
+            columns, names = [batch.column("id"), counts, *digests], ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
+            if with_ids:
+                columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), ids))
+                names.append("ids")
+            yield pa.record_batch(columns, names)
+        own.close()
 
     return run
 
@@ -245,12 +270,9 @@ def decode_ids(tokens: DataFrame, ranks: bytes, id_col: str = "doc_id", ids_col:
         own = codec(ranks)
         for batch in batches:
             ids = batch.column("ids").fill_null([])
-            text = np.repeat(np.arange(len(ids)), ids.value_lengths().to_numpy())
-            flat = ids.flatten().cast(pa.int64())
-            own.db.register("tokens", pa.table({"text": text, "pos": np.arange(len(text)), "token": flat}))
-            found = own.db.sql(DECODE_SQL).to_arrow_table().to_pydict()
-            decoded = dict(zip(found["text"], map(b"".join, found["pieces"]), strict=True))
-            yield pa.record_batch([batch.column("id"), pa.array([decoded.get(k, b"") for k in range(len(ids))], pa.binary())], ["id", "decoded"])
+            decoded = own.decode(ids.flatten().to_numpy(), ids.value_lengths().to_numpy())
+            yield pa.record_batch([batch.column("id"), pa.array(decoded, pa.binary())], ["id", "decoded"])
+        own.close()
 
     kind = tokens.schema[id_col].dataType.simpleString()
     source = tokens.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))

@@ -31,6 +31,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made with :func:`new_folder` and no longer reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """The rows with a number of their own in ``_row``, written so that it stays the same."""
     return stored(df.withColumn("_row", F.monotonically_increasing_id()), "rows")

@@ -11,6 +11,7 @@ import re
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +133,19 @@ def test_tokens_equal_the_library(spark):
     assert {r.doc_id: bytes(r.decoded).decode() for r in byte_pairs.decode_ids(encoded, ranks).collect()} == {k: t or "" for k, t in enumerate(texts)}
 
 
+def test_digest_of_the_text_comes_from_the_tokens():
+    """A codec that remembers a wrong token for a word decodes to another text."""
+    own = byte_pairs.codec(byte_pairs.rank_bytes())
+    batch = pa.record_batch([[1], ["made up"]], ["id", "text"])
+    run = byte_pairs._round_trip(byte_pairs.rank_bytes(), True)
+    right = next(run([batch]))
+    own.tokens = [own.tokens[0]] * len(own.tokens)
+    wrong = next(run([batch]))
+    own.forget()
+    assert right.column("decoded_sha256")[0].as_py() == hashlib.sha256(b"made up").hexdigest()
+    assert right.column("decoded_sha256") != wrong.column("decoded_sha256")
+
+
 def test_search_with_a_query_that_repeats(spark):
     points = spark.createDataFrame([(0, [99, 99])] * 10 + [(k, [k, 0]) for k in range(1, 50)], "vec_id long, vector array<long>").coalesce(1)
     got = vector_search.top_k(points, points.where("vec_id = 0"), k=3).orderBy("rank").collect()
