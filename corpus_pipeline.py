@@ -13,7 +13,7 @@ from actigrid.llm.decontamination import without_items
 from actigrid.llm.language import documents_in_known_languages
 from actigrid.llm.near_duplicates import without_near_duplicates
 from actigrid.llm.quality import good_documents
-from actigrid.llm.tables import stored
+from actigrid.llm.tables import discard, new_folder
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +46,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` table: each kept document's tokens."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    """All stages over the ``documents`` table: each kept document's tokens.
+
+    A stage's documents are deleted once the next stage has written its own.
+    """
+    docs, done = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name)
+        path = new_folder(spark, name)
+        stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
+        if done:
+            discard(spark, done)
+        done = path
     return docs
