@@ -12,6 +12,7 @@ import base64
 import hashlib
 import heapq
 import os
+from functools import cached_property
 from itertools import batched, pairwise
 
 import duckdb
@@ -26,9 +27,9 @@ from actigrid.llm.words import Words, blocks, text_buffers
 #: How the rank files expect a text to be cut (``split_words`` finds the same matches).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-QUERY_WORDS = 40_000  # words in a query, which holds the rows of all its rounds
+QUERY_WORDS = 10_000  # words in a query, which holds the rows of all its rounds
 KNOWN_WORDS = 600_000  # words whose tokens a Python worker remembers at most
-TEXT_BYTES = 6 << 20  # text whose new words are encoded at once
+TEXT_BYTES = 2 << 20  # text whose new words are encoded at once
 LONG_WORD = 256  # bytes from which a word is merged by a queue, since rounds grow with its length
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
 
@@ -100,7 +101,7 @@ class Codec:
     def __init__(self, rank_file: bytes):
         ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in rank_file.splitlines() if line)}
         merges = [(ranks[w[:k]], ranks[w[k:]], r) for w, r in ranks.items() for k in range(1, len(w)) if w[:k] in ranks and w[k:] in ranks]
-        self.kinds, self.merged = _character_kinds(), {(a, b): r for a, b, r in merges}
+        self.kinds = _character_kinds()
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         token, following, rank = np.array(merges, np.int64).T
         self.tables = {
@@ -110,6 +111,11 @@ class Codec:
         self.db = None
         self.forget()
 
+    @cached_property
+    def merged(self) -> dict[tuple[int, int], int]:
+        """What each pair merges to; only long words need it here."""
+        return dict(zip(zip(*(self.tables["merges"].column(c).to_pylist() for c in ("token", "next")), strict=True), self.tables["merges"].column("rank").to_pylist(), strict=True))
+
     def query(self, statement: str, **rows: pa.Table) -> pa.Table:
         """Run a statement over the merges, the pieces and the given rows."""
         if self.db is None:
@@ -224,16 +230,16 @@ def _round_trip(rank_file: bytes, with_ids: bool):
         own = codec(rank_file)
         for batch in blocks(batches, "text", TEXT_BYTES):
             parts = [split_words(part.column("text"), own.kinds) for part in blocks([batch], "text")]
-            counts, joined = [], []
+            counts, ids, ids_hash, text_hash = [], [], [], []
             for words, place in zip(parts, own.look_up(parts), strict=True):
                 total, place = np.append(0, np.cumsum(own.count[place])), place.tolist()
+                tokens = [",".join([own.tokens[p] for p in place[a:b]]) for a, b in pairwise(words.first.tolist())]
                 counts.append(np.diff(total[words.first]))
-                joined += [",".join([own.tokens[p] for p in place[a:b]]) for a, b in pairwise(words.first.tolist())]
-            counts = np.concatenate(counts)
-            ids = np.fromstring(",".join(filter(None, joined)), np.int32, sep=",")
-            texts = own.decode(ids, counts)
-            digests = [[hashlib.sha256(v).hexdigest() for v in values] for values in (map(str.encode, joined), texts)]
-            columns, names = [batch.column("id"), counts, *digests], ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
+                ids.append(np.fromstring(",".join(filter(None, tokens)), np.int32, sep=","))
+                ids_hash += [hashlib.sha256(t.encode()).hexdigest() for t in tokens]
+                text_hash += [hashlib.sha256(t).hexdigest() for t in own.decode(ids[-1], counts[-1])]
+            counts, ids = np.concatenate(counts), np.concatenate(ids)
+            columns, names = [batch.column("id"), counts, ids_hash, text_hash], ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
             if with_ids:
                 columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), ids))
                 names.append("ids")
