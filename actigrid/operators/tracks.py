@@ -116,6 +116,37 @@ def fill_both_ways(df: DataFrame, cols: list[str], keys: list[str] = KEYS, order
     )
 
 
+# Ticks of a session that one task fills: about a day of seconds.
+FILL_TICKS = 86_400
+
+
+def fill_in_blocks(df: DataFrame, cols: list[str], keys: list[str] = KEYS, order: str = "start", ticks: int = FILL_TICKS) -> DataFrame:
+    """:func:`fill_both_ways` for groups of any length.
+
+    A group is cut into blocks of ``ticks`` along ``order``. Each block's last and first values are
+    carried over the blocks, of which there are few, and every block is then filled by itself, so one
+    long session spreads over many tasks. ``df`` is read twice and should be a stored table.
+    """
+    df = df.withColumn("_block", F.floor(F.col(order) / ticks))
+    block = [*keys, "_block"]
+    known = {c: F.when(F.col(c).isNotNull(), F.col(order)) for c in cols}
+    ends = df.groupBy(*block).agg(
+        *[F.max_by(c, known[c]).alias(f"_l_{c}") for c in cols], *[F.min_by(c, known[c]).alias(f"_f_{c}") for c in cols]
+    )
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(
+        *block, *[F.last(f"_l_{c}", True).over(before).alias(f"_before_{c}") for c in cols],
+        *[F.last(f"_f_{c}", True).over(after).alias(f"_after_{c}") for c in cols],
+    )
+    up_to = Window.partitionBy(*block).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    on_from = Window.partitionBy(*block).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumns({f"_here_{c}": F.last(c, True).over(up_to) for c in cols})
+    df = df.withColumns({f"_next_{c}": F.last(c, True).over(on_from) for c in cols}).join(ends, block)
+    filled = {c: F.coalesce(*[f"_{part}_{c}" for part in ("here", "before", "next", "after")]) for c in cols}
+    return df.withColumns(filled).drop("_block", *[f"_{part}_{c}" for part in ("here", "before", "next", "after") for c in cols])
+
+
 def raw_intensity(posture_code: Column, modifier: Column) -> Column:
     """Intensity from posture, else from the intensity modifier (vig*, mod*, light, sedentary)."""
     m = F.lower(F.trim(modifier))

@@ -35,9 +35,8 @@ def _read_time(text: F.Column) -> F.Column:
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), parse_iso_datetime(t))
 
 
-def ingest_device_a(spark: SparkSession, root: str) -> DataFrame:
-    """Device A epochs: participant, epoch instant and cycling seconds (indicator x 30)."""
-    a = table(spark, root, "device_a_epochs")
+def device_a_epochs(a: DataFrame) -> DataFrame:
+    """Participant, instant and cycling seconds (indicator x 30) of each ``device_a_epochs`` row."""
     return a.select(
         participant_from_file("file_name").alias("participant"),
         "file_name",
@@ -46,9 +45,13 @@ def ingest_device_a(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def device_b_headers(spark: SparkSession, root: str) -> DataFrame:
+def ingest_device_a(spark: SparkSession, root: str) -> DataFrame:
+    """Device A epochs: participant, epoch instant and cycling seconds (indicator x 30)."""
+    return device_a_epochs(table(spark, root, "device_a_epochs"))
+
+
+def device_b_headers(lines: DataFrame) -> DataFrame:
     """Per device B file: positions (1-based, 0 when absent) of the time and cycling fields."""
-    lines = table(spark, root, "device_b_lines")
     head = lines.where(F.col("line_no") == 2).select(
         "file_name", F.transform(F.split("line", ";"), lambda x: F.trim(x)).alias("_fields")
     )
@@ -59,17 +62,16 @@ def device_b_headers(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def device_b_data(spark: SparkSession, root: str) -> DataFrame:
+def device_b_data(lines: DataFrame) -> DataFrame:
     """Device B data lines (after the preamble and header) with their header positions."""
-    lines = table(spark, root, "device_b_lines").where(F.col("line_no") > 2)
-    return lines.join(device_b_headers(spark, root), "file_name", "inner").withColumn(
+    return lines.where(F.col("line_no") > 2).join(device_b_headers(lines), "file_name", "inner").withColumn(
         "_fields", F.split("line", ";")
     )
 
 
-def ingest_device_b(spark: SparkSession, root: str) -> DataFrame:
-    """Device B epochs from files that name both the time and the cycling field."""
-    d = device_b_data(spark, root).where((F.col("time_pos") > 0) & (F.col("cycle_pos") > 0))
+def device_b_epochs(lines: DataFrame) -> DataFrame:
+    """Epochs in the lines (``file_name``, ``line_no``, ``line``) of files that name both the time and the cycling field."""
+    d = device_b_data(lines).where((F.col("time_pos") > 0) & (F.col("cycle_pos") > 0))
     return d.select(
         participant_from_file("file_name").alias("participant"),
         "file_name", "line_no",
@@ -78,23 +80,31 @@ def ingest_device_b(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ingest_device_b(spark: SparkSession, root: str) -> DataFrame:
+    """Device B epochs from files that name both the time and the cycling field."""
+    return device_b_epochs(table(spark, root, "device_b_lines"))
+
+
 def snap_to_epoch(spark: SparkSession, root: str) -> DataFrame:
     """Device B times snapped to the nearest 30-second epoch boundary."""
-    d = device_b_data(spark, root).where(F.col("time_pos") > 0)
+    d = device_b_data(table(spark, root, "device_b_lines")).where(F.col("time_pos") > 0)
     raw = _read_time(F.get("_fields", F.col("time_pos") - 1))
     return d.select("file_name", "line_no", raw.alias("raw_ts"), snap_to_epoch_ts(raw, EPOCH_S).alias("snapped_ts"))
 
 
-def align(a: DataFrame, b: DataFrame, snap: bool = True) -> DataFrame:
-    """Pair the two devices' epochs on participant and (snapped) time; every pair is a row."""
+def align(a: DataFrame, b: DataFrame, snap: bool = True, a_origin: tuple = (), b_origin: tuple = ()) -> DataFrame:
+    """Pair the two devices' epochs on participant and (snapped) time; every pair is a row.
+
+    ``a_origin`` and ``b_origin`` are further columns to keep from either side.
+    """
     def key(df):
         return snap_to_epoch_ts(F.col("epoch_ts"), EPOCH_S) if snap else F.col("epoch_ts")
 
-    left = a.select("participant", key(a).alias("epoch_ts"), "cycle_a")
-    right = b.select("participant", key(b).alias("epoch_ts"), "cycle_b")
+    left = a.select("participant", key(a).alias("epoch_ts"), "cycle_a", *a_origin)
+    right = b.select("participant", key(b).alias("epoch_ts"), "cycle_b", *b_origin)
     j = left.join(right, ["participant", "epoch_ts"], "inner")
     return j.where(F.col("cycle_a").isNotNull() & F.col("cycle_b").isNotNull()).select(
-        "participant", "epoch_ts", "cycle_a", "cycle_b"
+        "participant", "epoch_ts", "cycle_a", "cycle_b", *a_origin, *b_origin
     )
 
 
@@ -260,7 +270,7 @@ def device_b_file_report(spark: SparkSession, root: str) -> DataFrame:
     """Device B files that contribute no epochs: no data lines, or a missing named field."""
     lines = table(spark, root, "device_b_lines")
     files = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 2).alias("data_lines"))
-    info = files.join(device_b_headers(spark, root), "file_name", "left")
+    info = files.join(device_b_headers(lines), "file_name", "left")
     missing = ~(F.coalesce(F.col("time_pos"), F.lit(0)) > 0) | ~(F.coalesce(F.col("cycle_pos"), F.lit(0)) > 0)
     return info.select(
         "file_name", participant_from_file("file_name").alias("participant"),
@@ -272,7 +282,7 @@ def diagnose_source_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Per participant, why its two device sources do or do not align."""
     a = ingest_device_a(spark, root)
     lines = table(spark, root, "device_b_lines")
-    heads = device_b_headers(spark, root)
+    heads = device_b_headers(lines)
     b_files = lines.select("file_name").distinct().withColumn("participant", participant_from_file("file_name"))
     b_data = lines.where(F.col("line_no") > 2).groupBy("file_name").agg(F.count(F.lit(1)).alias("_data"))
     b_file_info = b_files.join(b_data, "file_name", "left").join(heads, "file_name", "left")
@@ -281,7 +291,7 @@ def diagnose_source_pairs(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.coalesce(F.col("_data"), F.lit(0))).alias("_max_data"),
         F.max(~(F.coalesce(F.col("time_pos"), F.lit(0)) > 0) | ~(F.coalesce(F.col("cycle_pos"), F.lit(0)) > 0)).alias("b_missing_column"),
     )
-    d = device_b_data(spark, root).where(F.col("time_pos") > 0)
+    d = device_b_data(lines).where(F.col("time_pos") > 0)
     tfield = F.trim(F.get("_fields", F.col("time_pos") - 1))
     b_times = d.select(
         participant_from_file("file_name").alias("participant"),
@@ -295,8 +305,8 @@ def diagnose_source_pairs(spark: SparkSession, root: str) -> DataFrame:
     sa = a.where(F.col("epoch_ts").isNotNull()).select("participant", snap_to_epoch_ts(F.col("epoch_ts")).alias("_s")).distinct()
     sb = b_times.where(F.col("_t").isNotNull()).select("participant", snap_to_epoch_ts(F.col("_t")).alias("_s")).distinct()
     shared = sa.join(sb, ["participant", "_s"], "inner").groupBy("participant").agg(F.count(F.lit(1)).alias("shared_times"))
-    p = pair_sources(spark, root).select("participant", "in_a", "in_b")
-    out = p.join(a_sum, "participant", "left").join(b_sum, "participant", "left").join(b_time_sum, "participant", "left").join(shared, "participant", "left")
+    named = a.select("participant").unionByName(b_files.select("participant"))  # by a file of either device, readable or not
+    out = named.where(F.col("participant").isNotNull()).distinct().join(a_sum, "participant", "left").join(b_sum, "participant", "left").join(b_time_sum, "participant", "left").join(shared, "participant", "left")
     z, f = _zero, _false
     b_empty = z("_max_data") == 0
     status = (

@@ -20,6 +20,7 @@ from actigrid.operators.tracks import (
     WORK_ACTIVITIES,
     carry_forward,
     collapse_mvpa,
+    fill_in_blocks,
     fill_both_ways as fill_runs_both_ways,
     merge_track_segments,
     raw_intensity,
@@ -28,6 +29,7 @@ from actigrid.operators.tracks import (
     work_sector,
 )
 from actigrid.plans.common import table
+from actigrid.session import materialize
 
 KEYS = ["id", "do"]
 ACTIVITY_FIELDS = ["label", "modifier_2", "modifier_1", "modifier_3", "code", "broad_domain", "reporting_domain"]
@@ -73,9 +75,10 @@ def track_runs(spark: SparkSession, root: str) -> DataFrame:
     return carry_forward_runs(relative_start_events(spark, root), [*KEYS, "track"], payload=RUN_PAYLOAD)
 
 
-def track_segments(spark: SparkSession, root: str) -> DataFrame:
+def track_segments(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:
     """Segments of the full outer combination of both tracks."""
-    return merge_track_segments(track_runs(spark, root), {"activity": ACTIVITY_FIELDS, "posture": POSTURE_FIELDS})
+    runs = track_runs(spark, root) if raw is None else track_runs_from_events(spark, root, raw)
+    return merge_track_segments(runs, {"activity": ACTIVITY_FIELDS, "posture": POSTURE_FIELDS})
 
 
 def _intensity_modifier() -> F.Column:
@@ -172,13 +175,14 @@ def drop_non_codable(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_both_ways(spark: SparkSession, root: str) -> DataFrame:
     """Codable seconds with both codes filled forward, then backward, within the session."""
-    seg = fill_runs_both_ways(_codable_segments(track_segments(spark, root)), ["activity_code", "posture_code"])
+    seg = materialize(_codable_segments(track_segments(spark, root)).select(*KEYS, "start", "end", "activity_code", "posture_code"))
+    seg = fill_in_blocks(seg, ["activity_code", "posture_code"])
     return explode_runs(seg).select(*KEYS, "tick", "activity_code", "posture_code")
 
 
-def two_track_segments(spark: SparkSession, root: str) -> DataFrame:
+def two_track_segments(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:
     """Codable, filled and coded segments of the two-track timeline (before steps)."""
-    seg = _codable_segments(track_segments(spark, root))
+    seg = _codable_segments(track_segments(spark, root, raw))
     act = F.when(
         F.col("activity_code").isNotNull(),
         F.struct(*[F.col(f"activity_{c}").alias(c) for c in ["code", "modifier_1", "modifier_3", "broad_domain", "reporting_domain"]]),
@@ -215,16 +219,17 @@ TIMELINE_FIELDS = [
 ]
 
 
-def timeline_runs(spark: SparkSession, root: str) -> DataFrame:
+def timeline_runs(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:
     """The two-track timeline as tick ranges ``start``..``end`` with constant values, and the
     session's ``start_ts``.
 
     Step counts are runs too, so they join the coded segments through the same
-    change-point merge (no per-second join).
+    change-point merge (no per-second join). ``raw`` defaults to the folder's behaviour log;
+    with other rows, the timeline has the sessions that these give.
     """
     from actigrid.plans.steps import count_step_runs
 
-    seg = two_track_segments(spark, root).withColumns({"track": F.lit("timeline"), "kept": F.lit(True)})
+    seg = two_track_segments(spark, root, raw).withColumns({"track": F.lit("timeline"), "kept": F.lit(True)})
     steps = count_step_runs(spark, root).withColumn("track", F.lit("steps"))
     runs = seg.unionByName(steps, allowMissingColumns=True)
     merged = merge_track_segments(runs, {"timeline": [*TIMELINE_FIELDS, "kept"], "steps": ["steps", "quality"]})
@@ -237,13 +242,18 @@ def timeline_runs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def two_track_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned two-track timeline: coded seconds with clock time and steps."""
-    ticks = explode_runs(timeline_runs(spark, root))
+def timeline_seconds(runs: DataFrame) -> DataFrame:
+    """The cleaned two-track timeline by the second, from its runs."""
+    ticks = explode_runs(runs)
     out = ticks.withColumn("date_time", add_seconds("start_ts", "tick")).withColumn("date", F.to_date("date_time"))
     return out.select(*KEYS, "tick", "date", "date_time", *TIMELINE_FIELDS, "quality", "steps")
 
 
+def two_track_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned two-track timeline: coded seconds with clock time and steps."""
+    return timeline_seconds(timeline_runs(spark, root))
+
+
 def code_activities(spark: SparkSession, root: str) -> DataFrame:
     """Activity events with their code, broad and reporting domains."""
     ev = prepared_events(table(spark, root, "behavior_events")).where(F.col("track") == "activity")

@@ -80,7 +80,7 @@ def collapse_labels(spark: SparkSession, root: str) -> DataFrame:
     placeholders = F.array(*[F.lit(p) for p in PLACEHOLDERS])
     remaining = F.when(F.size("values") > 1, F.array_except("values", placeholders)).otherwise(F.col("values"))
     return grouped.withColumn("_rest", remaining).select(
-        *KEYS, from_epoch_seconds("sec").alias("ts"), "values",
+        *KEYS, from_epoch_seconds("sec").alias("ts"), F.col("_rest").alias("values"),
         F.when(F.size("_rest") == 1, F.get(F.col("_rest"), 0)).alias("label"),
         (F.size("_rest") >= 2).alias("conflict"),
     )

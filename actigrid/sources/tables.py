@@ -107,8 +107,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A headed CSV edition of table ``name``; columns are found by name, in any order."""
-    text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    """A headed CSV edition of table ``name``; columns are found by name, in any order.
+
+    An empty field is null, a quoted empty one is empty text. Since texts may hold line breaks, one
+    task reads each file.
+    """
+    # The reader gives empty fields the null marker's text first, so that must be one no field holds.
+    options = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "\u0001null\u0001", "emptyValue": ""}
+    text = spark.read.options(**options).csv(path)
     required = TABLE_SCHEMAS[name]
     if missing := [c for c in required if c not in text.columns]:
         raise SchemaError(f"{name}: missing required columns {missing}")

@@ -15,6 +15,16 @@ from actigrid.plans.devices import match
 from actigrid.sources.tables import SchemaError, read_table
 
 
+def copied(study, tmp_path, without):
+    """A new folder with the study's tables but for some; the originals may be read-only."""
+    folder = tmp_path / "study"
+    folder.mkdir()
+    for name in os.listdir(study):
+        if name.removesuffix(".parquet") not in without:
+            shutil.copyfile(f"{study}/{name}", folder / name)
+    return str(folder)
+
+
 def test_large_codebook_longest_prefix_wins(spark):
     rows = [(f"label {k}", "exact", f"e{k}") for k in range(6000)] + [("la", "prefix", "short"), ("label 1", "prefix", "long"), ("xyz", "prefix", "other")]
     labels = spark.createDataFrame([("label 17",), ("label 25",), ("nothing",), (None,), ("",)], "label string")
@@ -33,10 +43,8 @@ def test_tables_are_read_afresh(spark, tmp_path, small):
 
 
 def test_timeline_keeps_seconds_without_a_code(spark, small, tmp_path):
-    folder = str(tmp_path / "study")
-    shutil.copytree(small, folder)
+    folder = copied(small, tmp_path, without=("activity_codebook", "posture_codebook"))
     for name in ("activity_codebook", "posture_codebook"):
-        os.remove(f"{folder}/{name}.parquet")
         spark.read.parquet(f"{small}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
     timeline = relative.two_track_timeline(spark, folder)
     assert timeline.count() == relative.fill_both_ways(spark, folder).count() > 0
@@ -54,9 +62,8 @@ def test_expired_grid_ends_at_its_greatest_end(spark):
 
 
 def test_empty_log_and_missing_side(spark, small, tmp_path):
-    folder = str(tmp_path / "study")
-    shutil.copytree(small, folder)
-    os.remove(f"{folder}/coded_seconds.parquet")
+    folder = copied(small, tmp_path, without=("coded_seconds", "behavior_events"))
+    shutil.copyfile(f"{small}/behavior_events.parquet", f"{folder}/behavior_events.parquet")
     spark.read.parquet(f"{small}/coded_seconds.parquet").limit(0).write.parquet(f"{folder}/coded_seconds.parquet")
     assert {r.t_share for r in reconcile.compare_distributions(spark, folder).collect()} == {0.0}
     shares = reconcile.column_shares(spark, folder).groupBy("column_name").agg({"c_share": "sum", "t_share": "sum"}).collect()
