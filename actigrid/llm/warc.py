@@ -142,7 +142,8 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True, range
 
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))
     ranges = archives.select("path", "bytes", F.explode(starts).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(read, schema)
+    # A row is a few bytes but stands for much reading, so the number of tasks is explicit.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, schema)
 
 
 def _batch(rows: list[dict], names: list[str]) -> pa.RecordBatch:
@@ -177,7 +178,7 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page and read the records back."""
     archives = new_folder(spark, "warc")
     written = archived(spark.read.parquet(f"{folder}/pages.parquet"), archives)
-    page = F.substring_index("record_id", ":", -1).cast("long").alias("page_id")
+    page = F.substring_index("record_id", ":", -1).try_cast("long").alias("page_id")
     original = F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to")
     return read_archives(written, archives, payloads=False).select(page, "payload_bytes", "payload_digest", "record_type", original)
 

@@ -116,6 +116,14 @@ def test_records_belong_to_the_range_they_start_in(spark):
         assert read == {f"urn:page:{k}": "" if k == 3 else "é" * (k * 40) for k in range(60)}
 
 
+def test_archives_are_read_by_several_tasks_and_rows_without_an_id_come_back(spark, tmp_path):
+    rows = [(k or None, "http://x", f"{k} " + "y" * 2000) for k in range(40)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4).write.parquet(f"{tmp_path}/pages.parquet")
+    read = warc.archive_round_trip(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.page_id for r in read} == {None, *range(1, 40)} and len(read) == 40
+    assert len({r.task for r in read}) > 1
+
+
 def test_tokens_equal_the_library(spark):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_pairs.rank_bytes()
