@@ -11,12 +11,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from actigrid.plans import absolute, devices, ingest, merge, outputs, profile, reconcile, relative, steps, truth
+from actigrid.plans import absolute, devices, exports, ingest, merge, outputs, profile, reconcile, relative, steps, truth, views
 from actigrid.session import build_session
 from actigrid.sources.writers import write_table
 from actigrid.streaming import ingest as stream_ingest
 
-MODULES = [ingest, relative, absolute, truth, steps, merge, devices, profile, reconcile, stream_ingest]
+MODULES = [ingest, relative, absolute, truth, steps, merge, devices, profile, reconcile, exports, views, stream_ingest]
 
 
 def jobs() -> dict:
@@ -26,8 +26,8 @@ def jobs() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            params = inspect.signature(fn).parameters.values()
+            if [p.name for p in params if p.default is p.empty] == ["spark", "root"]:
                 found[name] = fn
     return found
 

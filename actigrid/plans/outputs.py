@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from actigrid.plans import absolute, devices, ingest, merge, relative, steps, truth
+from actigrid.plans import absolute, devices, exports, ingest, merge, relative, steps, truth
 from actigrid.session import materialize
 from actigrid.sources.writers import write_by_session, write_session_views, write_table
 
@@ -76,7 +76,20 @@ def write_device_agreement(spark: SparkSession, root: str, out: str) -> None:
     write_table(devices.device_b_file_report(spark, root), f"{out}/device_b_file_report")
 
 
+def write_timeline_csv(spark: SparkSession, root: str, out: str) -> None:
+    """The two-track timeline as headed CSV, sessions and seconds in order."""
+    exports.timeline_as_csv(spark, root, f"{out}/two_track_timeline_csv")
+
+
+def write_published_layouts(spark: SparkSession, root: str, out: str) -> None:
+    """The timeline in every published layout, with the data dictionary."""
+    dictionary = exports.write_layouts(materialize(relative.two_track_timeline(spark, root)), f"{out}/layouts")
+    write_table(dictionary, f"{out}/layout_dictionary")
+
+
 WRITERS = {
+    "timeline_csv": write_timeline_csv,
+    "publish_layouts": write_published_layouts,
     "ingest_behavior_log": write_behavior_log,
     "two_track_timeline": write_two_track_timeline,
     "absolute_timeline": write_absolute_timeline,
