@@ -1,20 +1,18 @@
 """Language-model scores by masked pseudo-likelihood.
 
-Every word is predicted from its neighbours on both sides by a small neural network. Words are
-told apart by their full hashes and counted in a Spark table; each word that occurs often enough
-to learn has an embedding and a leaf of a Huffman tree of its own, so the model grows with the
-corpus. A word's probability is that of the turns on the way to its leaf, which takes a few steps
-however large the vocabulary is, and sums to 1 over all words. The rarer words share a leaf, whose
-probability depends on the neighbours too and is dealt out by the words' exact counts.
-
-The network is trained on all texts: each core goes through its part of them, and the copies are
-averaged by how much each has learned about a word.
+Every word is predicted from its neighbours on both sides by a small neural network. The network
+has one size for every corpus: it knows a word by two digits of its hash and predicts the first
+digit, then the second with the first known. It starts from how often each digit pair occurs in the
+corpus, so what it learns is what the neighbours tell. Words that share both digits share their
+probability by their exact counts, which Spark keeps in a table that grows with the vocabulary.
+The probabilities sum to 1 over all words of the corpus.
+
+Training starts with a fixed number of places from a small sample. Then every text is learned once,
+by one copy of the network per task, and the copies are averaged by how much each has learned.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,186 +21,121 @@ from pyspark.sql import functions as F
 from actigrid.llm.tables import stored
 from actigrid.llm.words import Words, blocks
 
-LEAST = 10  # occurrences from which a word is learned by itself
+DIGITS = 64  # values of each of the two digits
+OUTSIDE = DIGITS * DIGITS  # what stands before and after a text
 REACH = 2  # neighbours on each side
-DIM, HIDDEN = 16, 16
-BATCH, RATE = 4096, 0.15  # places learned at once, and how fast
-TOP = 255  # inner nodes that all words are multiplied with
-ROUNDS = ((0, 0), (1, 2), (3, 7))  # eighths of the texts (first, last) that are learned before each averaging
-STEADY_WORDS, MOST_TIMES = 8_000_000, 50  # texts of fewer words in all are learned several times
+DIM, HIDDEN = 8, 16
+BATCH, RATE = 4096, 0.2  # places learned at once, and how fast
+START_PLACES, SAMPLE_WORDS = 2_000_000, 500_000  # learned at the start, from a sample of about so many words
+TASK_WORDS = 4_000_000  # words that a copy learns at least, where the corpus has them
+LISTED = 1 << 20  # a word with at least this share of all words is listed in memory, so no more than this many are
 COUNTED = 1 << 22  # words of a task that are counted at once
 PART = 4096  # rows of a parameter table that are averaged together
-OUTSIDE, RARE = 0, 1  # classes before those of the learned words
+SIDES = [k for k in range(-REACH, REACH + 1) if k]
 
 
-@dataclass
-class Vocabulary:
-    """Classes of words, and the way from the root of the Huffman tree to each class."""
+def codes(hashes: np.ndarray) -> np.ndarray:
+    """Both digits of each word as one number."""
+    return (hashes % np.uint64(OUTSIDE)).astype(np.int32)
 
-    hashes: np.ndarray  # of the learned words, sorted
-    classes: np.ndarray  # their classes, by falling frequency
-    first: np.ndarray  # where each class's turns begin in ``turns``
-    turns: np.ndarray  # twice the inner node, plus 1 for a turn to the right
 
-    @classmethod
-    def of(cls, hashes: np.ndarray, counts: np.ndarray, rare: int) -> Vocabulary:
-        order = np.lexsort((hashes, -counts))
-        classes = np.empty(len(hashes), np.int32)
-        classes[order] = np.arange(2, len(hashes) + 2)
-        by_hash = np.argsort(hashes)
-        first, turns = huffman(np.append(max(rare, 1), counts[order]))
-        return cls(hashes[by_hash], classes[by_hash], np.append(0, first), turns)
+def sequence(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words' codes with room outside the texts around them, and each word's place."""
+    text = np.repeat(np.arange(1, len(words.first)), np.diff(words.first))
+    place = np.arange(len(text)) + REACH * text
+    out = np.full(len(text) + REACH * len(words.first), OUTSIDE, np.int32)
+    out[place] = codes(words.hashes())
+    return out, place
 
-    def of_words(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(hashes), RARE, np.int32)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.classes[at], RARE)
 
+def _summed(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each key from 0 to ``size`` - 1."""
+    width = rows.shape[1]
+    cells = (keys.astype(np.int64)[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, rows.ravel(), size * width).astype(np.float32).reshape(size, width)
 
-def huffman(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The turns to every leaf of a Huffman tree, end to end, and where each leaf's begin.
 
-    Inner nodes are numbered from the root, so that those met most come first.
-    """
-    n = len(counts)
-    order = np.argsort(counts, kind="stable")
-    leaves, inner, parent = counts[order].tolist(), [], np.zeros(2 * n - 1, np.int64)
-    a = b = 0  # the lightest leaf and inner node that are still free
-    for node in range(n, 2 * n - 1):
-        weight = 0
-        for side in (0, 1):
-            if b >= len(inner) or (a < n and leaves[a] <= inner[b]):
-                weight, child, a = weight + leaves[a], a, a + 1
-            else:
-                weight, child, b = weight + inner[b], n + b, b + 1
-            parent[child] = 2 * node + side
-        inner.append(weight)
-    at, leaf, found = np.arange(n), np.arange(n), []
-    while len(leaf := leaf[at < 2 * n - 2]):
-        turn = parent[at[at < 2 * n - 2]]
-        found.append((order[leaf].astype(np.int32), (2 * (2 * n - 2 - (turn >> 1)) + (turn & 1)).astype(np.int32)))
-        at = turn >> 1
-    if not found:
-        return np.zeros(n + 1, np.int64), np.zeros(0, np.int32)
-    owner, turns = (np.concatenate(x) for x in zip(*found, strict=True))
-    return np.append(0, np.cumsum(np.bincount(owner, minlength=n))), turns[np.argsort(owner, kind="stable")]
-
-
-def _summed(keys: np.ndarray, rows: np.ndarray, in_order: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and the sum of each one's rows."""
-    if not in_order:
-        order = np.argsort(keys)
-        keys, rows = keys[order], rows.take(order, 0)
-    cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[cuts], np.add.reduceat(rows, cuts, axis=0)
+def _chances(scores: np.ndarray) -> np.ndarray:
+    """Softmax of each row, in place. The scores are near logarithms of shares, so none is too large."""
+    np.exp(np.minimum(scores, 80, out=scores), out=scores)
+    scores *= (1 / (scores @ np.ones(DIGITS, np.float32)))[:, None]
+    return scores
 
 
 class Network:
-    """Embeddings of the neighbours, a hidden layer, and a vector for each inner node of the tree.
+    """Embeddings of the neighbours, a hidden layer, and a vector for each value of each digit.
 
+    The first digit's gate weighs the hidden layer before the second digit is predicted.
     ``squares`` sums up the squared gradients of each table's rows, which set their step sizes.
     """
 
-    def __init__(self, vocabulary: Vocabulary, tables: list[np.ndarray] | None = None, squares: list[np.ndarray] | None = None):
-        random, n, inputs = np.random.default_rng(4), len(vocabulary.hashes) + 2, 2 * REACH * DIM + 1
-        self.vocabulary = vocabulary
+    def __init__(self, counts: np.ndarray, tables: list[np.ndarray] | None = None, squares: list[np.ndarray] | None = None):
+        random, inputs = np.random.default_rng(4), len(SIDES) * DIM + 1
+        self.counts = counts.reshape(DIGITS, DIGITS)
+        self.usual = [np.log(np.maximum(c / np.maximum(c.sum(-1, keepdims=True), 1), 1e-17)).astype(np.float32) for c in (self.counts.sum(1), self.counts)]
         self.tables = tables or [
-            (random.standard_normal((n, DIM), np.float32) * 0.3),
-            (random.standard_normal((inputs, HIDDEN), np.float32) * inputs**-0.5),
-            np.zeros((max(n - 2, 1), HIDDEN), np.float32),
+            random.standard_normal((OUTSIDE + 1, DIM), np.float32) * 0.3,
+            random.standard_normal((inputs, HIDDEN), np.float32) * inputs**-0.5,
+            np.zeros((DIGITS, HIDDEN), np.float32),
+            1 + random.standard_normal((DIGITS, HIDDEN), np.float32),
+            np.zeros((DIGITS, HIDDEN), np.float32),
         ]
         self.squares = squares or [np.full(len(t), 1e-6, np.float32) for t in self.tables]
 
-    def sequence(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The words' classes with room outside the texts between them, and each word's place."""
-        text = np.repeat(np.arange(1, len(words.first)), np.diff(words.first))
-        place = np.arange(len(text)) + REACH * text
-        out = np.full(len(text) + REACH * (len(words.first) + 1), OUTSIDE, np.int32)
-        out[place] = self.vocabulary.of_words(words.hashes())
-        return out, place
+    def copy(self) -> Network:
+        return Network(self.counts, [t.copy() for t in self.tables], [s.copy() for s in self.squares])
 
     def run(self, near: np.ndarray, learn: bool) -> np.ndarray:
-        """Log-probability of every class in ``near`` but the outermost, which are only neighbours.
+        """Log-probability of every word in ``near`` but the outermost, which are only neighbours.
 
-        All words are multiplied with the ``TOP`` nodes next to the root at once, since most turns
-        are there; the vectors of the other nodes are looked up turn by turn.
+        It is 0 at places outside the texts.
         """
-        embedding, layer, node = self.tables
-        n, first = len(near) - 2 * REACH, self.vocabulary.first
-        own = near[REACH : REACH + n]
+        embedding, layer, first, gate, second = self.tables
+        n, own = len(near) - 2 * REACH, near[REACH:-REACH]
+        inside, row = own != OUTSIDE, np.arange(n)
+        one, two = np.divmod(np.where(inside, own, 0), DIGITS)
         vectors = embedding.take(near, 0)
-        sides = [k for k in range(2 * REACH + 1) if k != REACH]
-        x = np.concatenate([*(vectors[k : k + n] for k in sides), np.ones((n, 1), np.float32)], 1)
+        x = np.concatenate([*(vectors[REACH + k : REACH + k + n] for k in SIDES), np.ones((n, 1), np.float32)], 1)
         hidden = np.tanh(x @ layer)
-        hidden[:, 0] = 1  # so that each node has a constant of its own
-
-        begin, size = first[own], first[own + 1] - first[own]
-        row = np.repeat(np.arange(n), size)
-        turn = self.vocabulary.turns[np.arange(len(row)) + np.repeat(begin - np.cumsum(size) + size, size)]
-        at, side = turn >> 1, (2 * (turn & 1) - 1).astype(np.float32)
-        high, low = np.flatnonzero(at < TOP), np.flatnonzero(at >= TOP)
-        top, cell = node[:TOP], row[high] * len(node[:TOP]) + at[high]
-        margin = np.empty(len(row), np.float32)
-        margin[high] = (hidden @ top.T).ravel()[cell]
-        weights, inputs = node.take(at[low], 0), hidden.take(row[low], 0)
-        margin[low] = np.einsum("ij,ij->i", weights, inputs)
-        odds = np.exp(-np.clip(side * margin, -30, 30))
+        hidden[:, 0] = 1  # so that each value has a constant of its own
+        gates = gate.take(one, 0)
+        gated = hidden * gates
+        chance_one = _chances(hidden @ first.T + self.usual[0])
+        chance_two = _chances(gated @ second.T + self.usual[1].take(one, 0))
         if not learn:
-            return -np.bincount(row, np.log1p(odds), n).astype(float)
-
-        error = side * odds / (1 + odds)
-        errors = np.zeros((n, len(top)), np.float32)
-        errors.ravel()[cell] = error[high]
-        back = errors @ top
-        if len(low):
-            weights *= error[low, None]
-            inputs *= error[low, None]
-            rows, sums = _summed(row[low], weights, True)
-            back[rows] += sums
-            nodes = _summed(at[low], inputs)
-        self.step(2, np.arange(len(top)), errors.T @ hidden)
-        if len(low):
-            self.step(2, *nodes)
+            return np.where(inside, np.log(np.maximum(chance_one[row, one].astype(float) * chance_two[row, two], 1e-300)), 0)
+
+        chance_one[row, one] -= 1
+        chance_two[row, two] -= 1
+        chance_one[~inside] = chance_two[~inside] = 0
+        back_two = chance_two @ second
+        back = chance_one @ first + back_two * gates
         back *= 1 - hidden * hidden  # nothing for the constant
         spread, pull = back @ layer.T, np.zeros_like(vectors)
-        for k, s in enumerate(sides):
-            pull[s : s + n] += spread[:, k * DIM : (k + 1) * DIM]
-        self.step(1, np.arange(len(layer)), x.T @ back)
-        self.step(0, *_summed(near, pull))
+        for side, k in enumerate(SIDES):
+            pull[REACH + k : REACH + k + n] += spread[:, side * DIM : (side + 1) * DIM]
+        gradients = [_summed(near, pull, OUTSIDE + 1), x.T @ back, chance_one.T @ hidden, _summed(one, back_two * hidden, DIGITS), chance_two.T @ gated]
+        for table, squares, gradient in zip(self.tables, self.squares, gradients, strict=True):
+            squares += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+            table -= gradient * (RATE / np.sqrt(squares))[:, None]
         return np.zeros(n)
 
-    def step(self, k: int, rows: np.ndarray, gradient: np.ndarray) -> None:
-        squares = self.squares[k][rows] + np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-        self.squares[k][rows] = squares
-        self.tables[k][rows] += gradient * (RATE / np.sqrt(squares))[:, None]
-
-    def batches(self, sequence: np.ndarray):
-        for start in range(0, len(sequence) - 2 * REACH, BATCH):
-            yield sequence[start : start + BATCH + 2 * REACH]
-
-    def learn(self, words: Words, times: int) -> None:
-        padded = np.pad(self.sequence(words)[0], REACH)
-        for _ in range(times):
-            for near in self.batches(padded):
-                self.run(near, True)
-
-    def score(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's log-probability (for a rare word, that of any rare word) and class."""
-        sequence, place = self.sequence(words)
-        found = [self.run(near, False) for near in self.batches(np.pad(sequence, REACH))]
-        return np.concatenate(found)[place], sequence[place]
+    def over(self, places: np.ndarray, learn: bool) -> np.ndarray:
+        """Run over a sequence of any length, batch by batch."""
+        padded = np.pad(places, REACH, constant_values=OUTSIDE)
+        found = [self.run(padded[k : k + BATCH + 2 * REACH], learn) for k in range(0, len(places), BATCH)]
+        return np.concatenate([np.zeros(0), *found])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word, told by its hash, comes up in all texts."""
+    """How often each word, told by its hash, comes up in all texts, and its code."""
 
     def count(batches):
         held, size = [], 0
 
         def counted() -> pa.RecordBatch:
             found, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch([found.view(np.int64), n], ["word", "n"])
+            return pa.record_batch([found.view(np.int64), codes(found), n], ["word", "code", "n"])
 
         for batch in blocks(batches, "text"):
             held.append(Words.of(batch.column("text")).hashes())
@@ -213,7 +146,26 @@ def word_counts(texts: DataFrame) -> DataFrame:
         if held:
             yield counted()
 
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count, "word long, code int, n long")
+    return found.groupBy("word").agg(F.first("code").alias("code"), F.sum("n").alias("n"))
+
+
+def _started(texts: DataFrame, counts: np.ndarray) -> Network:
+    """A network that has learned ``START_PLACES`` places of a small sample of the texts, however few there are."""
+
+    def places(batches):
+        for batch in blocks(batches, "text"):
+            found = sequence(Words.of(batch.column("text")))[0][:SAMPLE_WORDS]
+            yield pa.record_batch([[found.tobytes()]], ["places"])
+
+    network, share = Network(counts), SAMPLE_WORDS / max(counts.sum(), 1)
+    sample = texts.sample(share, seed=4) if share < 1 else texts
+    found = np.frombuffer(b"".join(r.places for r in sample.mapInArrow(places, "places binary").toLocalIterator()), np.int32)
+    learned = 0
+    while len(found) and learned < START_PLACES:
+        network.over(found[: START_PLACES - learned], True)
+        learned += max(len(found), BATCH)
+    return network
 
 
 def _averaged(network: Network, copies: DataFrame) -> Network:
@@ -229,40 +181,32 @@ def _averaged(network: Network, copies: DataFrame) -> Network:
 
     schema = pa.schema([("number", pa.int32()), ("start", pa.int64()), ("rows", pa.binary())])
     dealt = copies.withColumn("copy", F.spark_partition_id()).repartition("number", "start").sortWithinPartitions("number", "start", "copy")
-    tables, squares = [t.copy() for t in network.tables], [s.copy() for s in network.squares]
-    for row in dealt.mapInArrow(add, "number int, start long, rows binary").toArrow().to_batches():
-        for k, start, rows in zip(*(c.to_pylist() for c in row.columns), strict=True):
-            values = np.frombuffer(rows, np.float32).reshape(-1, tables[k].shape[1] + 1)
-            moved = np.flatnonzero(values[:, -1] > 0)
-            tables[k][start + moved] = values[moved, :-1] / values[moved, -1:]
-            squares[k][start + moved] += values[moved, -1]
-    return Network(network.vocabulary, tables, squares)
-
-
-def trained(texts: DataFrame, vocabulary: Vocabulary, n_words: int) -> Network:
-    """A network that has learned every text."""
-    context, network = texts.sparkSession.sparkContext, Network(vocabulary)
-    times = min(max(1, STEADY_WORDS // max(n_words, 1)), MOST_TIMES)
-    known = context.broadcast(vocabulary)
-    for first, last in ROUNDS:
-        shared = context.broadcast((network.tables, network.squares))
-
-        def learn(batches, shared=shared):
-            tables, squares = shared.value
-            own = Network(known.value, [t.copy() for t in tables], [s.copy() for s in squares])
-            for batch in blocks(batches, "text"):
-                own.learn(Words.of(batch.column("text")), times)
-            for k, table in enumerate(own.tables):
-                learned = (own.squares[k] - squares[k])[:, None]
-                for start in range(0, len(table), PART):
-                    part = slice(start, start + PART)
-                    rows = np.append(table[part] * learned[part], learned[part], 1)
-                    yield pa.record_batch([pa.array([k], pa.int32()), [start], [rows.tobytes()]], ["number", "start", "rows"])
-
-        some = texts.where(F.pmod(F.xxhash64("text"), F.lit(8)).between(first, last)).coalesce(context.defaultParallelism)
-        network = _averaged(network, some.mapInArrow(learn, "number int, start long, rows binary"))
-        shared.unpersist()
-    return network
+    out = network.copy()
+    for row in dealt.mapInArrow(add, "number int, start long, rows binary").collect():
+        values = np.frombuffer(row.rows, np.float32).reshape(-1, out.tables[row.number].shape[1] + 1)
+        moved = np.flatnonzero(values[:, -1] > 0)
+        out.tables[row.number][row.start + moved] = values[moved, :-1] / values[moved, -1:]
+    return out
+
+
+def trained(texts: DataFrame, counts: np.ndarray) -> Network:
+    """A network that has learned every text; ``counts`` are those of the codes."""
+    network = _started(texts, counts)
+    shared = texts.sparkSession.sparkContext.broadcast(network)
+
+    def learn(batches):
+        own = shared.value.copy()
+        for batch in blocks(batches, "text"):
+            own.over(sequence(Words.of(batch.column("text")))[0], True)
+        for k, table in enumerate(own.tables):
+            learned = (own.squares[k] - shared.value.squares[k])[:, None]
+            for start in range(0, len(table), PART):
+                part = slice(start, start + PART)
+                rows = np.append(table[part] * learned[part], learned[part], 1)
+                yield pa.record_batch([pa.array([k], pa.int32()), [start], [rows.tobytes()]], ["number", "start", "rows"])
+
+    tasks = texts.coalesce(int(counts.sum()) // TASK_WORDS + 1)
+    return _averaged(network, tasks.mapInArrow(learn, "number int, start long, rows binary"))
 
 
 def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -272,27 +216,35 @@ def pseudo_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     mean_log_prob. Texts that are null or without words have a log_prob of 0 and no mean. Ids may
     be null or repeat; other columns are not read.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind, context = docs.schema[id_col].dataType.simpleString(), docs.sparkSession.sparkContext
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counts = stored(word_counts(source.select("text")), "word_counts")
-    total, rare = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("n") < LEAST, F.col("n"))), F.lit(0))).first()
-    often = counts.where(F.col("n") >= LEAST).toArrow()
-    vocabulary = Vocabulary.of(often.column("word").to_numpy().view(np.uint64), often.column("n").to_numpy(), rare)
-    network = source.sparkSession.sparkContext.broadcast(trained(source.select("text"), vocabulary, total))
+    by_code = np.zeros(OUTSIDE, np.int64)
+    for row in counts.groupBy("code").agg(F.sum("n").alias("n")).collect():
+        by_code[row.code] = row.n
+    often = F.col("n") >= F.lit(int(by_code.sum()) / LISTED)
+    listed = counts.where(often).select("word", "n").toArrow().sort_by("word")
+    known = context.broadcast((listed.column("word").to_numpy(), np.log(listed.column("n").to_numpy())))
+    network = context.broadcast(trained(source.select("text"), by_code))
 
     def score(batches):
+        listed_words, log_n = known.value
+        log_code = np.log(np.maximum(by_code, 1))
         for batch in blocks(batches, "text"):
             words = Words.of(batch.column("text"))
-            log_p, classes = network.value.score(words)
-            is_rare = classes == RARE
-            log_p[is_rare] -= np.log(max(rare, 1))  # the word's own count is multiplied in below
+            places, at = sequence(words)
+            hashes = words.hashes().view(np.int64)
+            found = np.minimum(np.searchsorted(listed_words, hashes), max(len(listed_words) - 1, 0))
+            is_rare = listed_words[found] != hashes if len(listed_words) else np.ones(len(hashes), bool)
+            log_p = network.value.over(places, False)[at] - log_code[places[at]]
+            log_p[~is_rare] += log_n[found[~is_rare]]  # the other words' own counts are multiplied in below
             sums, cuts = np.append(0, np.cumsum(log_p)), np.append(0, np.cumsum(is_rare))[words.first]
-            unknown = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words.hashes()[is_rare].view(np.int64))
-            yield pa.record_batch([batch.column("id"), np.diff(words.first), np.diff(sums[words.first]), unknown], ["id", "n_words", "log_prob", "rare"])
+            rare = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), hashes[is_rare])
+            yield pa.record_batch([batch.column("id"), np.diff(words.first), np.diff(sums[words.first]), rare], ["id", "n_words", "log_prob", "rare"])
 
     scored = source.mapInArrow(score, f"id {kind}, n_words long, log_prob double, rare array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    repeated = counts.where((F.col("n") > 1) & (F.col("n") < LEAST))
+    repeated = counts.where(~often & (F.col("n") > 1)).select("word", "n")
     shares = scored.select("row", F.explode("rare").alias("word")).join(repeated, "word").groupBy("row").agg(F.sum(F.log("n")).alias("share"))
     log_prob = F.col("log_prob") + F.coalesce("share", F.lit(0.0))
     mean = F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words"))

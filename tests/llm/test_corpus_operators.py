@@ -234,14 +234,24 @@ def test_every_word_is_scored_by_its_neighbours(spark):
 
 
 def test_probabilities_sum_to_one():
-    """The words that may stand between four given ones, under a network with random weights."""
+    """The codes that may stand between four given ones, under a network with random weights."""
     random = np.random.default_rng(5)
-    vocabulary = language_model.Vocabulary.of(np.arange(600, dtype=np.uint64), random.integers(10, 10**5, 600), 70)
-    network = language_model.Network(vocabulary)
-    network.tables[2] += random.normal(size=network.tables[2].shape)
-    found = [network.run(np.array([3, 0, own, 1, 99]), False)[0] for own in range(1, 602)]
+    network = language_model.Network(random.integers(0, 10**5, language_model.OUTSIDE))
+    for table in network.tables[2:]:
+        table += random.normal(size=table.shape)
+    found = [network.run(np.array([3, language_model.OUTSIDE, own, 1, 99]), False)[0] for own in range(language_model.OUTSIDE)]
     assert abs(np.exp(found).sum() - 1) < 1e-4
 
 
+def test_word_counts_share_out_a_code(spark, monkeypatch):
+    """Words listed in memory and words joined in Spark get the same scores."""
+    random_ = random.Random(3)
+    docs = documents(spark, [" ".join(f"w{int(random_.paretovariate(0.4)) % 9000}" for _ in range(60)) for _ in range(80)])
+    one = {r.doc_id: r.log_prob for r in language_model.pseudo_likelihood(docs).collect()}
+    monkeypatch.setattr(language_model, "LISTED", 50)
+    other = {r.doc_id: r.log_prob for r in language_model.pseudo_likelihood(docs).collect()}
+    assert one.keys() == other.keys() and all(abs(one[k] - other[k]) < 1e-3 for k in one)
+
+
 def test_tokenizer_folder_is_named_by_the_environment():
     assert os.path.isfile(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS))
