@@ -68,14 +68,16 @@ def start_events(raw: DataFrame) -> DataFrame:
 
 
 
-def session_events(raw: DataFrame) -> DataFrame:
+def session_events(raw: DataFrame, with_keys=with_session_keys) -> DataFrame:
     """Distinct, prepared events of known sessions, hash-partitioned once on (id, do).
 
+    ``with_keys`` adds ``id`` and ``do`` by the study's naming scheme.
+
     The copies of a row carry the same observation, so removing them per (id, do, seq)
     equals removing them per seq, and every later window or aggregate keyed by the
     session (plus further columns) reuses this one partitioning without a new shuffle.
     """
-    keyed = with_session_keys(raw).where(F.col("id").isNotNull() & F.col("do").isNotNull())
+    keyed = with_keys(raw).where(F.col("id").isNotNull() & F.col("do").isNotNull())
     distinct = keyed.repartition(*KEYS).dropDuplicates([*KEYS, "seq"])
     return with_offsets(with_labels(distinct))
 

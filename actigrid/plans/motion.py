@@ -22,6 +22,7 @@ FEATURES = [f"{kind}_{c}" for kind in ("mean", "sd") for c in (*AXES, "mag")]
 # A step is a peak of squared acceleration above this (in g squared), the highest within the reach.
 PEAK_ENERGY, PEAK_REACH_US = 1.44, 250_000
 FOLDS = 5
+HOUR_US = 3_600_000_000
 # Shallow trees with well-filled leaves carry over to other participants.
 TREE_DEPTH, LEAST_WINDOWS = 4, 20
 
@@ -42,6 +43,75 @@ def sample_feature_windows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cutoffs(windows: DataFrame) -> DataFrame:
+    """How well each threshold of ``movement`` finds the windows that are ``active``.
+
+    One row per distinct movement, as ``cutoff``: windows that move at least as much are called
+    active. ``best`` marks the cutoff with the greatest sum of sensitivity and specificity, the
+    smallest of them if several are equal. Windows are counted per movement value before the
+    running totals, so these see as many rows as there are values, not windows.
+    """
+    counts = windows.groupBy(F.col("movement").alias("cutoff")).agg(
+        F.count_if("active").alias("active"), F.count_if(~F.col("active")).alias("resting")
+    )
+    above, every = Window.orderBy(F.desc("cutoff")), Window.partitionBy()
+    totals = counts.select(
+        "cutoff", F.sum("active").over(above).alias("active_found"), F.sum("resting").over(above).alias("false_alarms"),
+        F.sum("active").over(every).alias("all_active"), F.sum("resting").over(every).alias("all_resting"),
+    )
+    # Both shares over their common denominator: whole numbers, so equal sums are seen as equal.
+    whole = [F.col(c).cast("decimal(18,0)") for c in ("active_found", "all_resting", "false_alarms", "all_active")]
+    gain = F.when((F.col("all_active") > 0) & (F.col("all_resting") > 0), whole[0] * whole[1] - whole[2] * whole[3])
+    first = F.min_by("cutoff", F.struct(-F.col("gain"), "cutoff")).over(every)
+    return totals.withColumn("gain", gain).select(
+        "cutoff", "active_found", "false_alarms",
+        F.try_divide("active_found", "all_active").alias("sensitivity"), (1 - F.try_divide("false_alarms", "all_resting")).alias("specificity"),
+        (F.col("gain").isNotNull() & (F.col("cutoff") == first)).alias("best"),
+    )
+
+
+def movement_cutoffs(spark: SparkSession, root: str) -> DataFrame:
+    """How well each movement threshold separates active from sedentary windows of the samples."""
+    windows = sample_feature_windows(spark, root).where("sd_mag IS NOT NULL AND posture IS NOT NULL AND posture <> 'private/not coded'")
+    return cutoffs(windows.select(F.round("sd_mag", 4).alias("movement"), (~F.col("posture").rlike("^(sitting|lying|kneeling)")).alias("active")))
+
+
+def sample_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample file: sampling step, missing samples, longest gap, null axes, and the seconds that
+    hold samples but none exactly on the second, whose steps a training set leaves out.
+
+    Times are compared within hours first, and hours are then linked by their last times, so a long
+    file spreads over many tasks.
+    """
+    rows = merge.samples(spark, root).withColumn("us", F.timestamp_diff("MICROSECOND", epoch_zero(), F.col("ts")))
+    files = rows.groupBy("file_name", *KEYS).agg(
+        F.count(F.lit(1)).alias("samples"), F.count_if(F.greatest(*[F.col(c).isNull() for c in AXES])).alias("null_axes"),
+        F.count_if(F.col("us").isNull()).alias("unreadable"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    )
+    hour = ["file_name", "hour"]
+    times = rows.where(F.col("us").isNotNull()).select("file_name", F.floor(F.col("us") / HOUR_US).alias("hour"), "us")
+    times = times.withColumn("before", F.lag("us").over(Window.partitionBy(*hour).orderBy("us"))).where("before IS NULL OR before < us")
+    second, earlier = F.floor(F.col("us") / 1_000_000), F.floor(F.col("before") / 1_000_000)
+    inexact = (F.col("us") % 1_000_000 != 0) & (F.col("before").isNull() | (second > earlier))
+    gaps = times.groupBy(*hour, (F.col("us") - F.col("before")).alias("gap")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(inexact).alias("inexact"), F.min("us").alias("first"), F.max("us").alias("last")
+    )
+    last = F.max("last").over(Window.partitionBy("file_name").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1))
+    gaps = gaps.withColumn("gap", F.coalesce("gap", F.col("first") - last)).groupBy("file_name", "gap").agg(F.sum("n").alias("n"), F.sum("inexact").alias("inexact"))
+    steps = gaps.groupBy(F.col("file_name").alias("_file")).agg(
+        F.max_by("gap", F.when(F.col("gap").isNotNull(), F.struct("n", -F.col("gap")))).alias("step"), F.max("gap").alias("longest"),
+        F.sum("n").alias("times"), F.sum("inexact").alias("inexact"),
+    )
+    span = F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("last_ts"))
+    expected = F.expr("(2 * span + step) div (2 * step)") + 1  # the nearest whole number of steps, halves up
+    return files.join(steps, F.col("file_name").eqNullSafe(F.col("_file")), "left").withColumn("span", span).select(
+        "file_name", *KEYS, "samples", "null_axes", "unreadable", "first_ts", "last_ts",
+        (F.col("step") / 1e6).alias("step_s"), (F.col("longest") / 1e6).alias("longest_gap_s"),
+        F.when(F.col("step").isNotNull(), F.greatest(expected - F.col("times"), F.lit(0))).cast("bigint").alias("missing"),
+        F.coalesce("inexact", F.lit(0)).cast("bigint").alias("inexact_seconds"),
+    )
+
+
 def step_detector_error(spark: SparkSession, root: str) -> DataFrame:
     """Per session, peaks of the acceleration against the coded steps of the same codable seconds."""
     energy = F.round(sum(F.col(c) * F.col(c) for c in AXES), 6)
@@ -87,3 +157,28 @@ def posture_classifier(spark: SparkSession, root: str) -> DataFrame:
     tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, minInstancesPerNode=LEAST_WINDOWS, seed=1)
     judged = [name.transform(tree.fit(rows.where(F.col("fold") != f)).transform(rows.where(F.col("fold") == f))) for f in held_out]
     return reduce(DataFrame.unionByName, [df.select(*columns, "predicted") for df in judged])
+
+
+# Independent SQL statement (DuckDB dialect) of the audit of sample files: gaps between all times of a file at once.
+SAMPLE_FILE_AUDIT_SQL = """
+WITH s AS (
+  SELECT *, CAST(try_strptime(trim(sample_time), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) AS TIMESTAMP) AS ts FROM accel_samples
+),
+t AS (SELECT DISTINCT file_name, ts, epoch_us(ts) AS us FROM s WHERE ts IS NOT NULL),
+g AS (SELECT file_name, us - lag(us) OVER (PARTITION BY file_name ORDER BY us) AS gap FROM t),
+c AS (SELECT file_name, gap, count(*) AS n FROM g WHERE gap IS NOT NULL GROUP BY ALL),
+m AS (SELECT file_name, gap AS step, max(gap) OVER (PARTITION BY file_name) AS longest FROM c
+      QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY n DESC, gap) = 1),
+x AS (SELECT file_name, date_trunc('second', ts) AS sec, bool_or(ts = date_trunc('second', ts)) AS exact FROM t GROUP BY ALL),
+i AS (SELECT file_name, count(*) FILTER (NOT exact) AS inexact FROM x GROUP BY ALL),
+f AS (
+  SELECT file_name, count(*) AS samples, count(*) FILTER (x IS NULL OR y IS NULL OR z IS NULL) AS null_axes,
+         count(*) FILTER (ts IS NULL) AS unreadable, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT ts) AS times
+  FROM s GROUP BY file_name
+)
+SELECT f.file_name, TRY_CAST(nullif(regexp_extract(f.file_name, 'P([0-9]+)', 1), '') AS BIGINT) AS id,
+       TRY_CAST(nullif(regexp_extract(f.file_name, '_S([0-9]+)', 1), '') AS BIGINT) AS "do",
+       samples, null_axes, unreadable, first_ts, last_ts, step / 1e6 AS step_s, longest / 1e6 AS longest_gap_s,
+       greatest((2 * (epoch_us(last_ts) - epoch_us(first_ts)) + step) // (2 * step) + 1 - times, 0) AS missing, coalesce(inexact, 0) AS inexact_seconds
+FROM f LEFT JOIN m ON f.file_name IS NOT DISTINCT FROM m.file_name LEFT JOIN i ON f.file_name IS NOT DISTINCT FROM i.file_name
+"""

@@ -149,6 +149,28 @@ def mismatch_samples(spark: SparkSession, root: str) -> DataFrame:
     return top.select("column_name", *SECOND_KEYS, "c_value", "t_value")
 
 
+def episodes(differences: DataFrame) -> DataFrame:
+    """Seconds that differ in the same way, joined to stretches without a break.
+
+    ``differences`` has column_name, id, do, ts and both values; repeated rows count once.
+    """
+    same = ["column_name", *KEYS, "c_value", "t_value"]
+    at = differences.select(*same, epoch_seconds("ts").alias("t")).distinct()
+    # Within a stretch, seconds and row numbers rise together.
+    stretch = F.col("t") - F.row_number().over(Window.partitionBy(*same).orderBy("t"))
+    found = at.withColumn("_stretch", stretch).groupBy(*same, "_stretch").agg(F.min("t").alias("from"), F.max("t").alias("to"))
+    return found.select(
+        "column_name", *KEYS, from_epoch_seconds("from").alias("from_ts"), from_epoch_seconds("to").alias("to_ts"),
+        "c_value", "t_value", (F.col("to") - F.col("from") + 1).alias("seconds"),
+    )
+
+
+def disagreement_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every stretch of time in which timeline and ground truth disagree in the same way: a work
+    list for whoever settles the codes."""
+    return episodes(_compared_long(_pairs(spark, root)).where(~F.col("c_value").eqNullSafe(F.col("t_value"))))
+
+
 def _session_rows(spark: SparkSession, root: str, c: DataFrame | None = None) -> DataFrame:
     c = (candidate_runs(spark, root) if c is None else c).groupBy(*KEYS).agg(F.sum(_length()).alias("c_rows"))
     t = truth(spark, root).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("t_rows"))

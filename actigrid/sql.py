@@ -5,7 +5,7 @@ Each statement lives beside its job's code; this module only gathers them by job
 
 from __future__ import annotations
 
-from actigrid.plans import absolute, devices, ingest, merge, profile, relative, steps, truth
+from actigrid.plans import absolute, devices, ingest, merge, motion, profile, relative, release, steps, truth
 
 
 def _offset(column: str) -> str:
@@ -127,5 +127,7 @@ def oracle_statements() -> dict[str, str]:
             "THEN 'EX-' || replace(replace(lower(trim(regexp_replace(e.modifier_1, '\\s+', ' ', 'g'))), ' ', '-'), '/', '-') "
             "ELSE c.code END AS activity_type",
         ).replace("SELECT e.seq, e.label, ", "SELECT e.seq, "),
+        "sample_file_audit": motion.SAMPLE_FILE_AUDIT_SQL,
+        "release_timeline": release.RELEASE_TIMELINE_SQL.format(timeline=_two_track(relative.TWO_TRACK_TIMELINE_SQL)),
         "count_steps_per_second": steps.COUNT_STEPS_PER_SECOND_SQL,
     }

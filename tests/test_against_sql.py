@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from actigrid.plans import devices, ingest, profile, relative, truth
+from actigrid.plans import devices, ingest, motion, profile, relative, truth
 from actigrid.sql import oracle_statements
 
 JOBS = {
@@ -40,6 +40,7 @@ JOBS = {
     "code_postures": relative.code_postures,
     "refine_exercise": relative.refine_exercise,
     "gap_distribution": truth.gap_distribution,
+    "sample_file_audit": motion.sample_file_audit,
 }
 TABLES = [
     "behavior_events", "session_log", "step_events", "session_cuts", "coded_seconds", "device_a_epochs",
@@ -117,6 +118,7 @@ LARGE_JOBS = {
     "encode_truth_classes": "truth",
     "incomplete_rows": "truth",
     "absolute_timeline": "absolute",
+    "release_timeline": "release",
 }
 
 
