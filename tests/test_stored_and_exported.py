@@ -138,6 +138,12 @@ def test_several_tasks_expand_a_timeline(spark):
     assert len(made) > 2 and max(made) < 150_000 and sum(made) == 200_001
 
 
+def test_sessions_with_equal_bounds_are_spread_over_tasks(spark):
+    ticks = explode_runs(spark.range(200).selectExpr("id", "0L AS start", "999L AS end"))
+    made = [r["count"] for r in ticks.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(made) < 100_000 and sum(made) == 200_000
+
+
 def test_lines_are_numbered_across_pieces(spark, tmp_path):
     (tmp_path / "b").mkdir()
     body = [f"2024-01-01 09:{k // 2:02d}:{k % 2 * 30:02d};{k};0" for k in range(60)]
