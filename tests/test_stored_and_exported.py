@@ -144,6 +144,14 @@ def test_sessions_with_equal_bounds_are_spread_over_tasks(spark):
     assert max(made) < 100_000 and sum(made) == 200_000
 
 
+def test_ordered_seconds_sort_runs_only(spark, two_sessions):
+    runs = relative.timeline_runs(spark, two_sessions)
+    plan = relative.timeline_seconds(runs, in_order=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("posexplode") < plan.index("Sort [")  # the plan's last step comes first
+    keys = [(r.id, r.do, r.tick) for r in relative.timeline_seconds(runs, in_order=True).collect()]
+    assert keys == sorted(keys) and len(keys) == 70
+
+
 def test_lines_are_numbered_across_pieces(spark, tmp_path):
     (tmp_path / "b").mkdir()
     body = [f"2024-01-01 09:{k // 2:02d}:{k % 2 * 30:02d};{k};0" for k in range(60)]
