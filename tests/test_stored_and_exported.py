@@ -144,6 +144,13 @@ def test_sessions_with_equal_bounds_are_spread_over_tasks(spark):
     assert max(made) < 100_000 and sum(made) == 200_000
 
 
+def test_stored_timeline_takes_few_bytes(spark, two_sessions, tmp_path):
+    events = spark.createDataFrame([event(1, "STU_1_1_FINAL", "SB-Sitting", "0:00:00", 200_000.0)], EVENTS_SCHEMA)
+    refresh.refresh_timeline(spark, two_sessions, str(tmp_path / "store"), events)
+    assert refresh.stored_timeline(spark, str(tmp_path / "store")).count() == 200_001
+    assert sum(f.stat().st_size for f in (tmp_path / "store" / "seconds").glob("*.parquet")) < 200_000
+
+
 def test_ordered_seconds_sort_runs_only(spark, two_sessions):
     runs = relative.timeline_runs(spark, two_sessions)
     plan = relative.timeline_seconds(runs, in_order=True)._jdf.queryExecution().optimizedPlan().toString()
