@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from actigrid.functions import epoch_seconds, parse_iso_datetime, participant_from_file, snap_to_epoch_ts
 from actigrid.plans.common import table
+from actigrid.session import materialize
 
 EPOCH_S = 30
 # Epochs by which a device's clock may be off.
@@ -95,14 +96,15 @@ def snap_to_epoch(spark: SparkSession, root: str) -> DataFrame:
 def align(a: DataFrame, b: DataFrame, snap: bool = True, a_origin: tuple = (), b_origin: tuple = ()) -> DataFrame:
     """Pair the two devices' epochs on participant and (snapped) time; every pair is a row.
 
-    ``a_origin`` and ``b_origin`` are further columns to keep from either side.
+    ``a_origin`` and ``b_origin`` are further columns to keep from either side. Epochs compress so well
+    that Spark takes millions of them for a small table to broadcast, so they are joined by sorting.
     """
     def key(df):
         return snap_to_epoch_ts(F.col("epoch_ts"), EPOCH_S) if snap else F.col("epoch_ts")
 
     left = a.select("participant", key(a).alias("epoch_ts"), "cycle_a", *a_origin)
     right = b.select("participant", key(b).alias("epoch_ts"), "cycle_b", *b_origin)
-    j = left.join(right, ["participant", "epoch_ts"], "inner")
+    j = left.hint("merge").join(right, ["participant", "epoch_ts"], "inner")
     return j.where(F.col("cycle_a").isNotNull() & F.col("cycle_b").isNotNull()).select(
         "participant", "epoch_ts", "cycle_a", "cycle_b", *a_origin, *b_origin
     )
@@ -129,46 +131,33 @@ def pair_sources(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _positions(df: DataFrame, group: list[str], order: list[str], bucket: F.Column, name: str) -> DataFrame:
-    """Add ``name``: the 1-based row number within ``group`` by ``order``, computed in two
-    levels so that no task holds a whole group. ``bucket`` must grow with the order
-    (for instance the day of the time column): rows are counted per (group, bucket),
-    the counts are prefix-summed per group (a small window over buckets), and rows are
-    numbered within their (group, bucket) and shifted by that offset."""
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    wb = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_cnt").over(wb), F.lit(0)).alias("_offset"))
-    w = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    numbered = b.join(offsets, [*group, "_bucket"], "inner")
-    return numbered.withColumn(name, (F.col("_offset") + F.row_number().over(w)).cast("bigint")).drop("_bucket", "_offset")
-
-
 def bouts(aligned: DataFrame, min_rows: int = MIN_BOUT) -> DataFrame:
     """Runs of at least ``min_rows`` consecutive positive rows per participant and device.
 
     Rows are numbered per participant by (epoch_ts, cycle_a, cycle_b) as ``pos``; rows
     that tie are identical, so the numbering is deterministic in every column used.
     A run is a gaps-and-islands group: pos minus the row's rank among positive rows.
-    Both numberings are two-level (per participant-day, then offset), so a participant
-    with a large share of all epochs is still spread over many tasks.
+    Rows are numbered and ranked within a participant's day and moved on by the totals of
+    the days before, so a participant with a large share of all epochs is still spread
+    over many tasks. ``aligned`` is read twice.
     """
-    day = F.floor(epoch_seconds("epoch_ts") / 86400)
-    numbered = _positions(aligned, ["participant"], ["epoch_ts", "cycle_a", "cycle_b"], day, "pos")
-    per_device = numbered.select(
-        "participant", "pos", "epoch_ts",
-        F.explode(F.array(
-            F.struct(F.lit("a").alias("device"), F.col("cycle_a").alias("value")),
-            F.struct(F.lit("b").alias("device"), F.col("cycle_b").alias("value")),
-        )).alias("_d"),
-    ).select("participant", "pos", "epoch_ts", "_d.device", "_d.value").where(F.col("value") > 0)
-    ranked = _positions(per_device, ["participant", "device"], ["pos"], F.floor(epoch_seconds("epoch_ts") / 86400), "_rank")
-    islands = ranked.withColumn("_island", F.col("pos") - F.col("_rank"))
+    days = aligned.withColumn("_day", F.floor(epoch_seconds("epoch_ts") / 86400))
+    on = {d: (F.col(f"cycle_{d}") > 0).cast("bigint") for d in ("a", "b")}
+    counted = {"pos": F.lit(1), **on}
+    earlier = Window.partitionBy("participant").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    totals = days.groupBy("participant", "_day").agg(*[F.sum(c).alias(name) for name, c in counted.items()])
+    before = totals.select("participant", "_day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in counted])
+    w = Window.partitionBy("participant", "_day").orderBy("epoch_ts", "cycle_a", "cycle_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = days.select("participant", "_day", *[(c > 0).alias(f"_on_{d}") for d, c in on.items()], *[F.sum(c).over(w).alias(name) for name, c in counted.items()])
+    numbered = numbered.join(before, ["participant", "_day"]).withColumns({c: F.col(c) + F.col(f"_before_{c}") for c in counted})
+    # Each positive row once per device, with its island: the rows before it on which the device was still.
+    per_device = F.array(*[F.when(F.col(f"_on_{d}"), F.struct(F.lit(d).alias("device"), (F.col("pos") - F.col(d)).alias("island"))) for d in on])
     return (
-        islands.groupBy("participant", "device", "_island")
+        numbered.select("participant", "pos", F.explode(per_device).alias("_d")).where(F.col("_d").isNotNull())
+        .groupBy("participant", "_d.device", "_d.island")
         .agg(F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"), F.count(F.lit(1)).cast("bigint").alias("n"))
         .where(F.col("n") >= min_rows)
-        .drop("_island")
+        .drop("island")
     )
 
 
@@ -200,8 +189,11 @@ def match_bouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agreement(aligned: DataFrame) -> DataFrame:
-    """Per participant with aligned rows: bouts per device, matched and one-sided bouts, seconds."""
-    b = bouts(aligned)
+    """Per participant with aligned rows: bouts per device, matched and one-sided bouts, seconds.
+
+    The aligned rows and their bouts are read several times, so both are stored first."""
+    aligned = materialize(aligned)
+    b = materialize(bouts(aligned))
     m = match(b)
     counts = b.groupBy("participant").agg(
         F.count_if(F.col("device") == "a").alias("bouts_a"), F.count_if(F.col("device") == "b").alias("bouts_b")
@@ -249,7 +241,7 @@ def device_clock_lag(spark: SparkSession, root: str) -> DataFrame:
     a, b = counted(ingest_device_a(spark, root), "cycle_a", "a"), counted(ingest_device_b(spark, root), "cycle_b", "b")
     lags = F.explode(F.sequence(F.lit(-MOST_LAG).cast("bigint"), F.lit(MOST_LAG).cast("bigint"))).alias("lag")
     moved = b.select("participant", "epoch", "b_on", "b_off", lags).withColumn("epoch", F.col("epoch") + F.col("lag"))
-    pairs = a.join(moved, ["participant", "epoch"]).select(
+    pairs = a.hint("merge").join(moved, ["participant", "epoch"]).select(
         "participant", "lag", ((F.col("a_on") + F.col("a_off")) * (F.col("b_on") + F.col("b_off"))).alias("pairs"),
         (F.col("a_on") * F.col("b_on") + F.col("a_off") * F.col("b_off")).alias("agreeing"),
     )

@@ -1,10 +1,10 @@
-"""Labels join the samples without passing through the driver, and layouts are counted from runs. All rows are invented."""
+"""Labels join the samples, and the devices' epochs each other, without passing through the driver, and layouts are counted from runs. All rows are invented."""
 
 from __future__ import annotations
 
 from test_stored_and_exported import rows_of, two_sessions  # a fixture
 
-from actigrid.plans import exports, merge, relative
+from actigrid.plans import devices, exports, merge, relative
 
 __all__ = ["two_sessions"]
 
@@ -15,6 +15,12 @@ def test_labelled_seconds_are_not_broadcast(spark, small):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_aligned_epochs_are_not_broadcast(spark, small):
+    plan = devices.align_devices(spark, small)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "epoch_ts" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_layouts_from_runs_equal_those_from_seconds(spark, two_sessions, tmp_path):
     runs, seconds = relative.timeline_runs(spark, two_sessions), relative.two_track_timeline(spark, two_sessions)
     got = exports.write_layouts(runs, str(tmp_path / "runs"))

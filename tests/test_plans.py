@@ -14,7 +14,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [relative.two_track_timeline, truth.truth_timeline, merge.merged_truth, merge.label_samples,
-     devices.device_agreement, reconcile.column_agreement, profile.duration_histogram],
+     devices.device_agreement, devices.detect_bouts, reconcile.column_agreement, profile.duration_histogram],
 )
 def test_no_python_and_no_cartesian(spark, small, job):
     plan = _plan(job(spark, small))
