@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import functions as F
 from test_stored_and_exported import rows_of, two_sessions  # a fixture
 
+from actigrid.functions import floor_to_second
 from actigrid.plans import devices, exports, merge, relative
 
 __all__ = ["two_sessions"]
@@ -21,6 +25,16 @@ def test_aligned_epochs_are_not_broadcast(spark, small):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_samples_are_labelled_from_runs(spark, small):
+    got = merge.label_samples(spark, small)
+    assert not re.search(r"\b_lo#", got._jdf.queryExecution().optimizedPlan().toString())  # no run is cut into its seconds
+    seconds = merge.merged_full(spark, small).select("id", "do", F.col("ts").alias("second"), "posture", "activity_type", "steps")
+    samples = merge.samples(spark, small).withColumn("second", floor_to_second("ts"))
+    step = F.when(F.col("ts") == F.col("second"), F.col("steps")).otherwise(0)
+    wanted = samples.join(seconds, ["id", "do", "second"]).select("id", "do", "ts", "x", "y", "z", "posture", "activity_type", step.alias("step"))
+    assert got.count() and rows_of(got) == rows_of(wanted)
+
+
 def test_layouts_from_runs_equal_those_from_seconds(spark, two_sessions, tmp_path):
     runs, seconds = relative.timeline_runs(spark, two_sessions), relative.two_track_timeline(spark, two_sessions)
     got = exports.write_layouts(runs, str(tmp_path / "runs"))
