@@ -30,16 +30,35 @@ TREE_DEPTH, LEAST_WINDOWS = 4, 20
 def sample_feature_windows(spark: SparkSession, root: str) -> DataFrame:
     """Means and deviations of the labelled samples in ten-second windows, with the commonest
     posture and the steps of each."""
-    size = F.sqrt(sum(F.col(c) * F.col(c) for c in AXES))
-    rows = merge.training_set(spark, root).select(
-        *KEYS, from_epoch_seconds(F.floor(epoch_seconds("ts") / WINDOW_S) * WINDOW_S).alias("window_start"),
-        *AXES, size.alias("mag"), "posture", "step",
+    windows = feature_windows(merge.training_samples(spark, root, WINDOW_S))
+    return windows.withColumn("block", from_epoch_seconds(F.col("block") * WINDOW_S)).withColumnRenamed("block", "window_start")
+
+
+def feature_windows(samples: DataFrame) -> DataFrame:
+    """Features of the samples of each session and ``block``.
+
+    Samples are summed up per posture first, in numbers only, which needs no sorting; a window's few
+    postures are then put together. Its deviation is that inside the postures and that of their means.
+    """
+    window, values = [*KEYS, "block"], [*AXES, "mag"]
+    samples = samples.withColumn("mag", F.sqrt(sum(F.col(c) * F.col(c) for c in AXES)))
+    parts = samples.groupBy(*window, "posture").agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("step").alias("step"),
+        *[f(c).alias(f"{kind}_{c}") for c in values for kind, f in (("n", F.count), ("sum", F.sum), ("var", F.var_pop))],
     )
-    return rows.groupBy(*KEYS, "window_start").agg(
-        F.count(F.lit(1)).cast("bigint").alias("samples"),
-        *[F.avg(c).alias(f"mean_{c}") for c in AXES], *[F.stddev_samp(c).alias(f"sd_{c}") for c in AXES],
-        F.avg("mag").alias("mean_mag"), F.stddev_samp("mag").alias("sd_mag"),
-        F.mode("posture", True).alias("posture"), F.sum("step").cast("bigint").alias("step"),
+    whole = Window.partitionBy(*window)
+    parts = parts.withColumns({f"mean_{c}": F.try_divide(F.sum(f"sum_{c}").over(whole), F.sum(f"n_{c}").over(whole)) for c in values})
+
+    def deviation(c: str) -> F.Column:
+        apart = F.try_divide(f"sum_{c}", f"n_{c}") - F.col(f"mean_{c}")
+        return F.sqrt(F.try_divide(F.sum(F.col(f"n_{c}") * (F.col(f"var_{c}") + apart * apart)), F.sum(f"n_{c}") - 1))
+
+    commonest = F.when(F.col("posture").isNotNull(), F.struct(-F.col("samples"), "posture"))
+    return parts.groupBy(*window).agg(
+        F.sum("samples").cast("bigint").alias("samples"),
+        *[F.first(f"mean_{c}").alias(f"mean_{c}") for c in AXES], *[deviation(c).alias(f"sd_{c}") for c in AXES],
+        F.first("mean_mag").alias("mean_mag"), deviation("mag").alias("sd_mag"),
+        F.min_by("posture", commonest).alias("posture"), F.sum("step").cast("bigint").alias("step"),
     )
 
 
